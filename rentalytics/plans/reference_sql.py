@@ -1,0 +1,24 @@
+"""SQL statements of some reports, for checking the Spark jobs against another engine.
+
+Each ``sql/<report>.sql`` states what the report returns for its example parameters in
+plain SQL over the tables registered as views under their own names. The statements
+are written for DuckDB and are used only to check results, never to compute them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in available()}
