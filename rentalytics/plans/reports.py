@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import daily, payments
+from ..operators import accounts, daily, fleet, payments, subscriptions, summary
 from ..sources.tables import Tables
 
 EXAMPLE_RANGE = ("2025-01-01", "2025-03-31")
@@ -89,3 +89,146 @@ def daily_bookings_series(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
 def daily_earnings_series(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
                           days=14) -> DataFrame:
     return daily.daily_earnings_series(tables(spark, base), as_of, days)
+
+
+# --- All-time KPIs and sales figures -------------------------------------------------
+
+
+
+EXAMPLE_NOW_UTC = "2025-06-30 19:00:00"
+EXAMPLE_PERIODS = [("Q1", "2025-01-01", "2025-03-31"), ("March", "2025-03-01", "2025-03-31"),
+                   ("Empty", "2025-04-10", "2025-04-01")]
+
+
+def booking_totals(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return summary.booking_totals(t.payment, t.car_bookings)
+
+
+def role_totals(spark: SparkSession, base: str) -> DataFrame:
+    return summary.role_totals(tables(spark, base).user_roles)
+
+
+def pending_amount(spark: SparkSession, base: str) -> DataFrame:
+    return summary.pending_amount(tables(spark, base).payment)
+
+
+def deleted_totals(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return summary.deleted_totals(t.deleted_accounts, t.user_roles)
+
+
+def dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
+    return summary.dashboard_summary(tables(spark, base))
+
+
+def period_sales(spark: SparkSession, base: str, periods=None) -> DataFrame:
+    return summary.period_sales(tables(spark, base), periods or EXAMPLE_PERIODS)
+
+
+def overall_totals(spark: SparkSession, base: str) -> DataFrame:
+    return summary.overall_totals(tables(spark, base))
+
+
+def sales_report(spark: SparkSession, base: str, now_utc=EXAMPLE_NOW_UTC, zone=None) -> DataFrame:
+    from ..settings import REPORT_ZONE
+
+    return summary.sales_report(tables(spark, base), now_utc, zone or REPORT_ZONE)
+
+
+def sales_report_backfill(spark: SparkSession, base: str, start=EXAMPLE_RANGE[0],
+                          end=EXAMPLE_RANGE[1]) -> DataFrame:
+    return summary.sales_report_backfill(tables(spark, base), start, end)
+
+
+def completed_booking_sample(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    return summary.completed_booking_sample(tables(spark, base).car_bookings, n)
+
+
+# --- Cash position ----------------------------------------------------------------------
+
+def latest_tracker(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.latest_tracker(tables(spark, base).payment_tracker)
+
+
+def payout_balance(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return accounts.payout_balance(t.payment, t.payment_tracker)
+
+
+def subscription_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.subscription_revenue(tables(spark, base).subscriptions)
+
+
+def ledger_totals(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.ledger_totals(tables(spark, base).account_transactions)
+
+
+def account_summary(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_summary(tables(spark, base))
+
+
+def recent_transactions(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    return accounts.recent_transactions(tables(spark, base).account_transactions, n)
+
+
+# --- Subscriptions ---------------------------------------------------------------------
+
+def billable_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    return subscriptions.billable_subscriptions(tables(spark, base).subscriptions)
+
+
+def subscription_list(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return subscriptions.subscription_list(t.subscriptions, t.users)
+
+
+def subscription_status_class(spark: SparkSession, base: str) -> DataFrame:
+    return subscriptions.subscription_status_class(subscription_list(spark, base))
+
+
+def subscription_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return subscriptions.subscription_kpis(subscription_list(spark, base))
+
+
+# --- Fleet and listings ----------------------------------------------------------------
+
+def vendor_fleet(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.vendor_fleet(t.users, t.user_roles, t.vendor_cars)
+
+
+def listing_history_counts(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.listing_history_counts(tables(spark, base).vendor_car_listings)
+
+
+def best_listing(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    return fleet.best_listing(tables(spark, base).vendor_car_listings, as_of)
+
+
+def latest_subscription(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.latest_subscription(tables(spark, base).subscriptions)
+
+
+def car_listing_status(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.car_listing_status(t.vendor_cars, t.vendor_car_listings, as_of)
+
+
+def subscription_date_status(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    return fleet.subscription_date_status(tables(spark, base).subscriptions, as_of)
+
+
+def vendor_listings(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    return fleet.vendor_listings(tables(spark, base), as_of)
+
+
+def car_presence_segments(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    rows = fleet.vendor_listings(tables(spark, base), as_of, ordered=False)
+    return fleet.car_presence_segments(rows)
+
+
+def filter_vendor_listings(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF, segment="HasCar",
+                           listing="Active", subscription=None, search=" qa ") -> DataFrame:
+    rows = fleet.vendor_listings(tables(spark, base), as_of, ordered=False)
+    return fleet.filter_vendor_listings(rows, segment, listing, subscription, search)
