@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import accounts, daily, fleet, payments, subscriptions, summary
+from ..operators import accounts, daily, fleet, payments, payouts, statements, subscriptions, summary
+from ..sources import gateway
 from ..sources.tables import Tables
 
 EXAMPLE_RANGE = ("2025-01-01", "2025-03-31")
@@ -232,3 +233,90 @@ def filter_vendor_listings(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
                            listing="Active", subscription=None, search=" qa ") -> DataFrame:
     rows = fleet.vendor_listings(tables(spark, base), as_of, ordered=False)
     return fleet.filter_vendor_listings(rows, segment, listing, subscription, search)
+
+
+# --- Payout ledger and its reports -----------------------------------------------------
+
+
+EXAMPLE_PAYOUT_FILTERS = dict(vendor="motors", start="2025-01-01", end="2025-06-30", paid="Pending",
+                              delivery="Home Delivery")
+
+
+def gateway_attempts(spark: SparkSession, base: str) -> DataFrame:
+    return gateway.gateway_attempts(tables(spark, base).gateway_responses)
+
+
+def gateway_amounts(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return payouts.gateway_amounts(t.payment, t.gateway_responses)
+
+
+def payout_base(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.payout_base(tables(spark, base)).select(*payouts.PAYOUT_BASE_COLUMNS)
+
+
+def ledger(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.payout_ledger(tables(spark, base))
+
+
+def payout_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return ledger(spark, base)
+
+
+def settlement_amounts(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.settlement_amounts(ledger(spark, base))
+
+
+def advance_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.advance_reconciliation(ledger(spark, base))
+
+
+def filter_payouts(spark: SparkSession, base: str, **filters) -> DataFrame:
+    chosen = filters or EXAMPLE_PAYOUT_FILTERS
+    return payouts.filter_payouts(ledger(spark, base), **chosen).select(*payouts.FILTERED_COLUMNS)
+
+
+def payout_kpis(spark: SparkSession, base: str, **filters) -> DataFrame:
+    chosen = filters or EXAMPLE_PAYOUT_FILTERS
+    return payouts.payout_kpis(payouts.filter_payouts(ledger(spark, base), **chosen))
+
+
+def payout_proposals(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.payout_proposals(ledger(spark, base))
+
+
+def vendor_payout_summary(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.vendor_payout_summary(ledger(spark, base))
+
+
+def gateway_mismatch_report(spark: SparkSession, base: str) -> DataFrame:
+    return payouts.gateway_mismatch_report(ledger(spark, base))
+
+
+def payment_statement(spark: SparkSession, base: str, **filters) -> DataFrame:
+    return statements.payment_statement(payouts.filter_payouts(ledger(spark, base), **filters))
+
+
+def vendor_trip_statement(spark: SparkSession, base: str, vendor=None, vendor_id: int = 1,
+                          referral: str = "", start=None, end=None) -> DataFrame:
+    """Trips of one vendor; by default the vendor whose id is ``vendor_id``.
+
+    When no name is given, the vendor's display name is looked up in ``users`` (one
+    row) and matched the same way a typed name would be.
+    """
+    t = tables(spark, base)
+    if vendor is None:
+        from pyspark.sql import functions as F
+
+        row = t.users.filter(F.col("id") == vendor_id).select("name").limit(1).collect()
+        name = row[0]["name"] if row and row[0]["name"] is not None else f"Vendor #{vendor_id}"
+        vendor = name
+    return statements.vendor_trip_statement(payouts.payout_ledger(t), vendor, referral, start, end)
+
+
+def formatted_payout_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return statements.formatted_payout_ledger(ledger(spark, base))
+
+
+def booking_status_domain(spark: SparkSession, base: str) -> DataFrame:
+    return statements.booking_status_domain(ledger(spark, base))
