@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import accounts, daily, fleet, payments, payouts, statements, subscriptions, summary
+from ..operators import (accounts, changes, daily, fleet, payments, payouts, statements,
+                         subscriptions, summary)
+from ..session import job_folder
+from . import jobs
 from ..sources import gateway
 from ..sources.tables import Tables
 
@@ -320,3 +323,72 @@ def formatted_payout_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 def booking_status_domain(spark: SparkSession, base: str) -> DataFrame:
     return statements.booking_status_domain(ledger(spark, base))
+
+
+# --- Jobs that write, run into a fresh folder under the shared work root ------------------
+
+
+EXAMPLE_NOW = "2025-06-30 12:00:00"
+
+
+def sales_report_output(spark: SparkSession, base: str, now_utc=EXAMPLE_NOW_UTC) -> DataFrame:
+    return jobs.run_sales_report(spark, base, job_folder(spark, "sales_report", fresh=True), now_utc)
+
+
+def sales_report_backfill_output(spark: SparkSession, base: str, start=EXAMPLE_RANGE[0],
+                                 end=EXAMPLE_RANGE[1]) -> DataFrame:
+    return jobs.sales_report_backfill(spark, base, job_folder(spark, "sales_report_days", fresh=True),
+                                      start, end)
+
+
+def day_wise_backfill(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    return jobs.day_wise_backfill(spark, base, job_folder(spark, "day_wise", fresh=True), start, end)
+
+
+def publish_payout_ledger(spark: SparkSession, base: str, day="2025-06-30") -> DataFrame:
+    out = jobs.publish_payout_ledger(spark, base, job_folder(spark, "payout_ledger_files", fresh=True), day)
+    return out.select("payment_id", "booking_id", "vendor_id", "gateway_payment_amount", "amount",
+                      "paid_amount", "profit")
+
+
+def set_listing_end_dates(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF, now=EXAMPLE_NOW) -> DataFrame:
+    out = jobs.apply_listing_end_dates(spark, base, job_folder(spark, "listing_end_dates", fresh=True),
+                                       as_of, now)
+    return out["vendor_car_listings"]
+
+
+def reactivate_cars(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF, now=EXAMPLE_NOW) -> DataFrame:
+    out = jobs.apply_listing_end_dates(spark, base, job_folder(spark, "listing_end_dates", fresh=True),
+                                       as_of, now)
+    return out["vendor_cars"]
+
+
+def set_subscription_end_dates(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
+                               now=EXAMPLE_NOW) -> DataFrame:
+    out = jobs.apply_subscription_end_dates(
+        spark, base, job_folder(spark, "subscription_end_dates", fresh=True), as_of, now)
+    return out["subscriptions"]
+
+
+def append_transactions(spark: SparkSession, base: str, now=EXAMPLE_NOW) -> DataFrame:
+    out = jobs.apply_new_transactions(spark, base, job_folder(spark, "new_transactions", fresh=True), now)
+    return out["account_transactions"]
+
+
+def soft_delete_transactions(spark: SparkSession, base: str, now=EXAMPLE_NOW) -> DataFrame:
+    out = jobs.apply_transaction_deletes(spark, base, job_folder(spark, "transaction_deletes", fresh=True),
+                                         now)
+    return out["account_transactions"]
+
+
+def resolve_payees(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.resolve_payout_requests(spark, base, job_folder(spark, "payout_requests", fresh=True))["commands"]
+
+
+def upsert_payouts(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.apply_payouts(spark, base, job_folder(spark, "payouts", fresh=True))["payment_tracker"]
+
+
+def validate_commands(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return changes.validate_commands(t, payouts.payout_ledger(t))
