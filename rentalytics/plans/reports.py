@@ -392,3 +392,46 @@ def upsert_payouts(spark: SparkSession, base: str) -> DataFrame:
 def validate_commands(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return changes.validate_commands(t, payouts.payout_ledger(t))
+
+
+# --- Approximate figures and streams ------------------------------------------------------
+
+def approx_daily_paying_customers(spark: SparkSession, base: str, start="2024-01-01",
+                                  end="2026-06-30") -> DataFrame:
+    from ..operators import approx
+
+    t = tables(spark, base)
+    return approx.approx_daily_paying_customers(t.payment, t.car_bookings, start, end)
+
+
+def approx_vendor_payment_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators import approx
+
+    return approx.approx_vendor_payment_quantiles(tables(spark, base).payment)
+
+
+def approx_dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators import approx
+
+    return approx.approx_dashboard_summary(tables(spark, base))
+
+
+def payment_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the payment extract into a deduplicated table and read the table back."""
+    from ..streaming import payments as stream
+
+    root = job_folder(spark, "payment_ingest", fresh=True)
+    q = stream.ingest_payments(spark, base, f"{root}/table", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return stream.read_ingested(spark, f"{root}/table")
+
+
+def streaming_day_wise_analytics(spark: SparkSession, base: str, start="2024-01-01",
+                                 end="2026-06-30") -> DataFrame:
+    """Stream the payment extract through the day-wise updater and read the report."""
+    from ..streaming import payments as stream
+
+    root = job_folder(spark, "streaming_day_wise", fresh=True)
+    q = stream.streaming_day_wise_analytics(spark, base, base, root, start, end)
+    q.awaitTermination()
+    return stream.read_day_wise(spark, base, root, start, end)
