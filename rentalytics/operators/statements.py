@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (MONEY_OUT, display_timestamp, indian_rupees, label_with_phone,
+from ..functions.columns import (MONEY_OUT, display_timestamp, indian_rupees, js_trim, label_with_phone,
                                  sum_money)
 from ..settings import FIXED_BOOKING_STATUSES
 from .payouts import fee, payout_filter
@@ -70,7 +70,7 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
     """
     wanted = (vendor_name_col if vendor_name_col is not None
               else F.lit((vendor or "").strip().lower()))
-    rows = ledger.filter((F.lower(F.trim(F.col("vendor_name"))) == wanted)
+    rows = ledger.filter((F.lower(js_trim(F.col("vendor_name"))) == wanted)
                          & payout_filter(start=start, end=end))
     s, e = F.col("booking_start_date"), F.col("booking_end_date")
     hours = (F.timestamp_diff("MICROSECOND", s, e).cast("decimal(38,6)") / F.lit(3600000000))

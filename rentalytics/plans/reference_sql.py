@@ -7,6 +7,7 @@ are written for DuckDB and are used only to check results, never to compute them
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
@@ -16,8 +17,20 @@ def available() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
 
 
+_INCLUDE = re.compile(r"\{([a-z_]+)\}")
+
+
+def _body(name: str) -> str:
+    lines = (_SQL_DIR / f"{name}.sql").read_text().splitlines()
+    return "\n".join(line for line in lines if not line.startswith("--")).strip().rstrip(";")
+
+
 def statement(name: str) -> str:
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    """The statement, with ``{other}`` replaced by the statement of report ``other``."""
+    text = _body(name)
+    while _INCLUDE.search(text):
+        text = _INCLUDE.sub(lambda m: _body(m.group(1)), text)
+    return text
 
 
 def all_statements() -> dict[str, str]:
