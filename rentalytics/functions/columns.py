@@ -81,7 +81,7 @@ def utf16_length(c: str | Column) -> Column:
     return (F.octet_length(F.encode(col_(c), "UTF-16BE")) / 2).cast("bigint")
 
 
-def decimal_text_value(c: str | Column, scale: int = 6) -> Column:
+def decimal_text_value(c: str | Column, scale: int = 18) -> Column:
     """Value of a trimmed decimal-number text, else NULL (hex, words, blanks fail)."""
     t = js_trim(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(T.DecimalType(38, scale)))
