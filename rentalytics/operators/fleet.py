@@ -208,3 +208,46 @@ def filter_vendor_listings(listings: DataFrame, segment: str = "HasCar", listing
         cond = cond & text.contains(F.lit(term))
     return listings.filter(cond).select("vendor_id", "vendor_name", "car_id", "vehicle_number",
                                         "listing_status", "subscription_date_status")
+
+
+PAUSE_FIELDS = ["id", "listing_id", "start_date", "end_date"]
+
+
+def live_pauses(pause_listings: DataFrame, as_of) -> DataFrame:
+    """Live pauses (NULL row_status counts as live) ending on or after as_of.
+
+    Pauses that have not begun yet are included, and so are pauses of any listing of
+    the car; a pause ending on as_of is still active.
+    """
+    return pause_listings.filter(F.col("vendor_car_id").isNotNull() & is_live_or_unknown("row_status")
+                                 & (F.to_date("end_date") >= F.lit(as_date(as_of))))
+
+
+def active_pauses(vendor_cars: DataFrame, pause_listings: DataFrame, as_of) -> DataFrame:
+    """Per car: the number of active pauses and their (id, listing, start, end), by id.
+
+    Every car has a row; a car without active pauses has an empty list.
+    """
+    per_car = live_pauses(pause_listings, as_of).groupBy("vendor_car_id").agg(
+        F.count("*").alias("pause_count"),
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in PAUSE_FIELDS]))).alias("active_pause_listings"))
+    cars = vendor_cars.select(F.col("id").alias("vendor_car_id"))
+    joined = cars.join(per_car, "vendor_car_id", "left")
+    empty = F.array().cast(per_car.schema["active_pause_listings"].dataType)
+    return joined.select("vendor_car_id", F.coalesce("pause_count", F.lit(0)).cast("bigint").alias("pause_count"),
+                         F.coalesce("active_pause_listings", empty).alias("active_pause_listings"))
+
+
+def pause_details(fleet_rows: DataFrame, pause_listings: DataFrame, as_of) -> DataFrame:
+    """One row per active pause of a vendor's car, with the vendor's name, the car's
+    pause count and a car label (plate, else 'Car'). Flat rows, no per-car lists."""
+    pauses = live_pauses(pause_listings, as_of).select(
+        F.col("vendor_car_id").alias("car_id"), F.col("id").alias("pause_id"), "listing_id",
+        F.col("start_date").alias("pause_start_date"), F.col("end_date").alias("pause_end_date"))
+    counts = pauses.groupBy("car_id").agg(F.count("*").alias("car_pause_count"))
+    label = F.coalesce(F.nullif(F.col("vehicle_number"), F.lit("")), F.lit("Car"))
+    return (fleet_rows.filter(F.col("car_id").isNotNull()).join(pauses, "car_id", "inner")
+            .join(counts, "car_id", "inner")
+            .select("vendor_id", "vendor_name", "car_id", label.alias("car_label"),
+                    F.col("car_pause_count").cast("bigint").alias("car_pause_count"), "pause_id", "listing_id",
+                    "pause_start_date", "pause_end_date"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (MONEY_OUT, display_timestamp, indian_rupees, js_trim, label_with_phone,
                                  sum_money)
+from ..functions.frames import literal_frame
 from ..settings import FIXED_BOOKING_STATUSES
 from .payouts import fee, payout_filter
 
@@ -118,6 +119,6 @@ def booking_status_domain(ledger: DataFrame) -> DataFrame:
     """Booking statuses offered as filter choices: the ledger's non-empty ones plus the
     fixed five, compared exactly (case and spaces matter)."""
     spark = ledger.sparkSession
-    fixed = spark.createDataFrame([(s,) for s in FIXED_BOOKING_STATUSES], "booking_status string")
+    fixed = literal_frame(spark, [(s,) for s in FIXED_BOOKING_STATUSES], "booking_status string")
     seen = ledger.select("booking_status").filter(F.col("booking_status") != "")
     return seen.unionByName(fixed).distinct()

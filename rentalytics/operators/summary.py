@@ -19,6 +19,7 @@ from ..functions.columns import MONEY_OUT, as_date, sum_money, within_days, word
 from ..settings import (CUSTOMER_ROLE, MONTH_TO_DATE_LABEL, REPORT_ZONE, VENDOR_ROLE,
                         YESTERDAY_LABEL)
 from .combine import attach_constants, side_by_side
+from ..functions.frames import literal_frame
 from .daily import calendar
 from .payments import booking_payments, created_payments, primary_role
 
@@ -97,7 +98,7 @@ def daily_sales_facts(t, start, end) -> DataFrame:
 
 def periods_frame(spark, periods) -> DataFrame:
     rows = [(str(label), as_date(lo), as_date(hi)) for label, lo, hi in periods]
-    return spark.createDataFrame(rows, "label string, from_date date, to_date date")
+    return literal_frame(spark, rows, "label string, from_date date, to_date date")
 
 
 def period_sales(t, periods) -> DataFrame:

@@ -12,6 +12,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.frames import literal_frame
+
 from ..functions.columns import as_date
 from ..operators import changes, daily, payouts, summary
 from ..settings import REPORT_HOUR, REPORT_ZONE
@@ -149,7 +151,7 @@ def read_day_wise_backfill(spark: SparkSession, root: str, start, end) -> DataFr
              "total_revenue decimal(38,2), total_profit decimal(38,2), deleted_users bigint, " \
              "deleted_vendors bigint"
     if not paths:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(*paths).filter(
         F.col("date").between(F.lit(lo), F.lit(hi)))
 

@@ -435,3 +435,28 @@ def streaming_day_wise_analytics(spark: SparkSession, base: str, start="2024-01-
     q = stream.streaming_day_wise_analytics(spark, base, base, root, start, end)
     q.awaitTermination()
     return stream.read_day_wise(spark, base, root, start, end)
+
+
+def active_pauses(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.active_pauses(t.vendor_cars, t.pause_listings, as_of)
+
+
+def pause_details(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    t = tables(spark, base)
+    rows = fleet.vendor_fleet(t.users, t.user_roles, t.vendor_cars)
+    return fleet.pause_details(rows, t.pause_listings, as_of)
+
+
+def load_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Land every extract into a fresh folder and report rows read, loaded and quarantined."""
+    from ..sources import landing
+
+    return landing.load_tables(spark, base, job_folder(spark, "landing", fresh=True))
+
+
+def missing_table_fallback(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard KPIs, degraded to zeros if one of their tables is absent."""
+    from . import fallback
+
+    return fallback.missing_table_fallback(spark, base, "dashboard_summary")

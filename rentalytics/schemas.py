@@ -71,6 +71,14 @@ SCHEMAS = {
     ),
 }
 
+# Pause periods of a car's listing. Not every extract carries this table; jobs that use
+# it read it when present and otherwise see no pauses.
+SCHEMAS["pause_listings"] = _schema(
+    ("id", T.LongType()), ("vendor_car_id", T.LongType()), ("listing_id", T.LongType()),
+    ("start_date", TS), ("end_date", TS), ("row_status", T.IntegerType()),
+)
+OPTIONAL_TABLES = {"pause_listings"}
+
 # Column that identifies a row, per table; tables without one keep repeated rows.
 KEYS = {
     "users": "id",
@@ -85,4 +93,5 @@ KEYS = {
     "change_requests": "seq",
 }
 
-TABLE_NAMES = list(SCHEMAS)
+TABLE_NAMES = [n for n in SCHEMAS if n not in OPTIONAL_TABLES]
+KEYS["pause_listings"] = "id"

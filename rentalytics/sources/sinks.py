@@ -103,4 +103,6 @@ def completed_partitions(spark: SparkSession, root: str, column: str) -> list[st
 
 
 def typed_empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
+    from ..functions.frames import literal_frame
+
+    return literal_frame(spark, [], SCHEMAS[table])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import SCHEMAS
+from ..schemas import OPTIONAL_TABLES, SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -25,7 +25,9 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
+    from ..functions.frames import literal_frame
+
+    return literal_frame(spark, [], SCHEMAS[name])
 
 
 def table_exists(spark: SparkSession, base: str, name: str) -> bool:
@@ -57,7 +59,10 @@ class Tables:
         if name not in self._frames:
             if self.base is None:
                 raise KeyError(f"table {name} was not given")
-            self._frames[name] = load_table(self.spark, self.base, name)
+            if name in OPTIONAL_TABLES and not table_exists(self.spark, self.base, name):
+                self._frames[name] = empty_table(self.spark, name)
+            else:
+                self._frames[name] = load_table(self.spark, self.base, name)
         return self._frames[name]
 
     def has(self, name: str) -> bool:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.frames import literal_frame
+
 from ..functions.columns import within_days
 from ..operators import daily
 from ..operators.payments import successful_payments
@@ -105,7 +107,7 @@ def read_day_wise(spark: SparkSession, base: str, root: str, start, end) -> Data
     try:
         figures = spark.read.schema(schema).parquet(f"{root}/daily")
     except Exception:
-        figures = spark.createDataFrame([], schema)
+        figures = literal_frame(spark, [], schema)
     signups = daily.daily_registrations(t.users, t.user_roles, start, end)
     deletions = daily.daily_deletions(t.deleted_accounts, t.user_roles, start, end)
     spine = daily.calendar(spark, start, end, "day")
