@@ -460,3 +460,14 @@ def missing_table_fallback(spark: SparkSession, base: str) -> DataFrame:
     from . import fallback
 
     return fallback.missing_table_fallback(spark, base, "dashboard_summary")
+
+
+def change_request_stream_apply(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
+                                now=EXAMPLE_NOW) -> DataFrame:
+    """Stream the queued requests through the change applier; return every decision."""
+    from ..streaming import changes as change_stream
+
+    root = job_folder(spark, "change_stream", fresh=True)
+    q = change_stream.start_change_stream(spark, base, base, root, as_of, now)
+    q.awaitTermination()
+    return change_stream.read_decisions(spark, root)

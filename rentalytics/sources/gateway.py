@@ -7,25 +7,19 @@ instead of being fetched per row while a report runs.
 Parsing the JSON text is the one step done in Python: Spark's JSON readers rewrite
 numbers (``2473.20`` becomes ``2473.2``) and cannot tell a JSON null from an absent
 key in one pass, while ids and amounts must be compared and reported exactly as the
-gateway wrote them. The helper runs as an Arrow-batched pandas UDF on the executors;
-exploding, ranking and joining stay in Spark.
+gateway wrote them. The helper runs on the executors over Arrow batches
+(``mapInArrow``) and emits flat attempt rows; ranking and joining stay in Spark.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ATTEMPT_TYPE = T.ArrayType(T.StructType([
-    T.StructField(name, T.StringType(), True)
-    for name in ("cf_payment_id", "nested_payment_id", "payment_status", "amount_text", "amount_kind")
-]))
-
-
 def _reject_constant(token):
     raise ValueError(f"not JSON: {token}")
 
@@ -71,9 +65,41 @@ def parse_reply(body):
     return attempts
 
 
-@F.pandas_udf(ATTEMPT_TYPE)
-def parse_replies(bodies: pd.Series) -> pd.Series:
-    return bodies.map(parse_reply)
+# The executors' Python workers may not have this package installed; shipping this
+# module's code with the task (by value) keeps the helper self-contained.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
+ATTEMPT_FIELDS = ["cf_payment_id", "nested_payment_id", "payment_status", "amount_text", "amount_kind"]
+ATTEMPT_ROWS = T.StructType(
+    [T.StructField("order_id", T.StringType(), True), T.StructField("position", T.IntegerType(), True)]
+    + [T.StructField(name, T.StringType(), True) for name in ATTEMPT_FIELDS])
+
+
+def explode_replies(batches):
+    """Arrow batches of (order_id, body) in, one Arrow row per attempt out."""
+    import pyarrow as pa
+
+    for batch in batches:
+        orders = batch.column("order_id").to_pylist()
+        bodies = batch.column("body").to_pylist()
+        out = {name: [] for name in ATTEMPT_ROWS.names}
+        for order_id, body in zip(orders, bodies):
+            attempts = parse_reply(body)
+            if not attempts:
+                continue
+            for position, attempt in enumerate(attempts):
+                out["order_id"].append(order_id)
+                out["position"].append(position)
+                for name in ATTEMPT_FIELDS:
+                    out[name].append(attempt[name])
+        arrays = [pa.array(out["order_id"], pa.string()), pa.array(out["position"], pa.int32())]
+        arrays += [pa.array(out[name], pa.string()) for name in ATTEMPT_FIELDS]
+        yield pa.RecordBatch.from_arrays(arrays, names=ATTEMPT_ROWS.names)
 
 
 def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> DataFrame:
@@ -84,15 +110,14 @@ def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> D
     """
     ok = gateway_responses.filter(F.col("http_status").between(200, 299)
                                   & F.col("order_id").isNotNull() & F.col("body").isNotNull())
-    parsed = ok.select("order_id", parse_replies("body").alias("attempts"))
-    flat = parsed.select("order_id", F.posexplode("attempts").alias("position", "a"))
-    cols = [
-        "order_id", F.col("position").cast("int").alias("position"),
-        F.col("a.cf_payment_id").alias("cf_payment_id"),
-        F.col("a.nested_payment_id").alias("nested_payment_id"),
-        F.col("a.payment_status").alias("payment_status"),
-        F.col("a.amount_text").alias("amount_text"),
-    ]
+    replies = ok.select("order_id", "body")
+    # Parsing is Python work; when the extract arrives as fewer splits than there are
+    # cores (one small file), spread it first. Large extracts already have enough splits.
+    cores = replies.sparkSession.sparkContext.defaultParallelism
+    if replies.rdd.getNumPartitions() < cores:
+        replies = replies.repartition(cores)
+    flat = replies.mapInArrow(explode_replies, ATTEMPT_ROWS)
+    cols = ["order_id", "position", "cf_payment_id", "nested_payment_id", "payment_status", "amount_text"]
     if with_kind:
-        cols.append(F.col("a.amount_kind").alias("amount_kind"))
+        cols.append("amount_kind")
     return flat.select(*cols)
