@@ -53,12 +53,7 @@ def read_payout_ledger_day(spark: SparkSession, root: str, day, schema=None, for
     version = sinks.committed_version(spark, root, f"day={d}")
     if version is None:
         raise FileNotFoundError(f"no published ledger for {d}")
-    reader = spark.read.format(form)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if form == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(f"{root}/day={d}/{version}/{form}")
+    return sinks.read_form(spark, f"{root}/day={d}/{version}/{form}", form, schema)
 
 
 # --- Sales report ----------------------------------------------------------------------------

@@ -45,7 +45,7 @@ def typed_with_reason(raw: DataFrame, name: str) -> DataFrame:
     # The reason reads the typed key and the raw values side by side.
     exprs = []
     if key:
-        exprs.append((F.col(key).isNull(), "no_key"))
+        exprs.append((F.col(f"__raw_{key}").isNull(), "no_key"))
     for f in schema.fields:
         if raw.schema[f.name].dataType != f.dataType:
             exprs.append((F.col(f"__raw_{f.name}").isNotNull() & F.col(f.name).isNull(), f"bad_{f.name}"))

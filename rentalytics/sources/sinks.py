@@ -86,11 +86,30 @@ def read_published(spark: SparkSession, root: str, name: str, key: str = "curren
     return reader.load(f"{root}/{key}/{version}/{name}")
 
 
+# Text forms keep microseconds and surrounding spaces, and CSV writes NULL as \N so that
+# it stays distinct from an empty string; both forms read back to the same rows.
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+CSV_OPTIONS = {"header": "true", "timestampNTZFormat": _MICROS, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "nullValue": "\\N"}
+JSON_OPTIONS = {"timestampNTZFormat": _MICROS, "ignoreNullFields": "false"}
+
+
 def write_forms(df: DataFrame, folder: str) -> None:
     """The same rows as Parquet, as CSV with a header, and as JSON keeping NULL fields."""
     write_table(df, f"{folder}/parquet", "parquet")
-    write_table(df, f"{folder}/csv", "csv", header="true")
-    write_table(df, f"{folder}/json", "json", ignoreNullFields="false")
+    write_table(df, f"{folder}/csv", "csv", **CSV_OPTIONS)
+    write_table(df, f"{folder}/json", "json", **JSON_OPTIONS)
+
+
+def read_form(spark: SparkSession, path: str, form: str, schema=None) -> DataFrame:
+    """Read back one form written by ``write_forms`` with the same options."""
+    reader = spark.read.format(form)
+    if schema is not None:
+        reader = reader.schema(schema)
+    options = CSV_OPTIONS if form == "csv" else JSON_OPTIONS if form == "json" else {}
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load(path)
 
 
 def completed_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
