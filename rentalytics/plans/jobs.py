@@ -207,3 +207,20 @@ def apply_payouts(spark: SparkSession, base: str, root: str) -> dict:
     sinks.publish(spark, root, {"payment_tracker": trackers, "rejected": rejected}, key="payouts")
     return {n: sinks.read_published(spark, root, n, key="payouts")
             for n in ("payment_tracker", "rejected")}
+
+
+# --- Statement exports -------------------------------------------------------------------
+
+def export_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> str:
+    """Write a statement as one dated CSV file with a header row, committed whole.
+
+    The statement's row order (details in trip order, total last) is kept by writing a
+    single ordered file; statements are per-operator exports of bounded size.
+    """
+    d = as_date(day).isoformat()
+    key = f"{name}/day={d}"
+    version = sinks.new_version()
+    path = f"{root}/{key}/{version}"
+    sinks.write_table(statement.coalesce(1), path, "csv", **sinks.CSV_OPTIONS)
+    sinks.touch(spark, f"{root}/_commits/{key}/{version}")
+    return path

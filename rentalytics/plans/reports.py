@@ -471,3 +471,19 @@ def change_request_stream_apply(spark: SparkSession, base: str, as_of=EXAMPLE_AS
     q = change_stream.start_change_stream(spark, base, base, root, as_of, now)
     q.awaitTermination()
     return change_stream.read_decisions(spark, root)
+
+
+def payment_statement_export(spark: SparkSession, base: str, day="2025-06-30", **filters) -> DataFrame:
+    """The settlement statement, also exported as a dated CSV file under the work folder."""
+    statement = payment_statement(spark, base, **filters)
+    jobs.export_statement(spark, statement, job_folder(spark, "statements", fresh=True),
+                          "payment_statement", day)
+    return statement
+
+
+def vendor_trip_statement_export(spark: SparkSession, base: str, day="2025-06-30", **kwargs) -> DataFrame:
+    """The vendor's trip statement, also exported as a dated CSV file under the work folder."""
+    statement = vendor_trip_statement(spark, base, **kwargs)
+    jobs.export_statement(spark, statement, job_folder(spark, "statements", fresh=True),
+                          "vendor_trip_statement", day)
+    return statement
