@@ -21,6 +21,17 @@ from ..sources import sinks
 from ..sources.tables import Tables
 
 
+# --- Clean payment snapshot ---------------------------------------------------------------
+
+def write_clean_payments(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Publish the payment extract with exact repeated rows removed, one row per id."""
+    from ..operators.payments import dedupe_payments
+
+    clean = dedupe_payments(Tables(spark, base).payment)
+    sinks.publish(spark, root, {"payment": clean}, key="clean_payments")
+    return sinks.read_published(spark, root, "payment", key="clean_payments")
+
+
 # --- Payout ledger -------------------------------------------------------------------------
 
 def build_payout_ledger(spark: SparkSession, base: str, root: str) -> DataFrame:

@@ -39,6 +39,11 @@ def dedupe_payments(spark: SparkSession, base: str) -> DataFrame:
     return payments.dedupe_payments(tables(spark, base).payment)
 
 
+def clean_payment_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Write the deduplicated payment snapshot as a table and read it back."""
+    return jobs.write_clean_payments(spark, base, job_folder(spark, "clean_payments", fresh=True))
+
+
 def paid_bookings(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return payments.paid_bookings(t.payment, t.car_bookings)
