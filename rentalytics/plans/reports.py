@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (accounts, changes, daily, fleet, payments, payouts, statements,
+from ..operators import (accounts, approx, changes, daily, fleet, payments, payouts, statements,
                          subscriptions, summary)
 from ..session import job_folder
-from . import jobs
-from ..sources import gateway
+from ..settings import REPORT_ZONE
+from ..sources import gateway, landing
 from ..sources.tables import Tables
+from ..streaming import changes as change_stream
+from ..streaming import payments as payment_stream
+from . import fallback, jobs
 
 EXAMPLE_RANGE = ("2025-01-01", "2025-03-31")
 EXAMPLE_AS_OF = "2025-06-30"
@@ -140,8 +143,6 @@ def overall_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, base: str, now_utc=EXAMPLE_NOW_UTC, zone=None) -> DataFrame:
-    from ..settings import REPORT_ZONE
-
     return summary.sales_report(tables(spark, base), now_utc, zone or REPORT_ZONE)
 
 
@@ -403,43 +404,33 @@ def validate_commands(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_paying_customers(spark: SparkSession, base: str, start="2024-01-01",
                                   end="2026-06-30") -> DataFrame:
-    from ..operators import approx
-
     t = tables(spark, base)
     return approx.approx_daily_paying_customers(t.payment, t.car_bookings, start, end)
 
 
 def approx_vendor_payment_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    from ..operators import approx
-
     return approx.approx_vendor_payment_quantiles(tables(spark, base).payment)
 
 
 def approx_dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
-    from ..operators import approx
-
     return approx.approx_dashboard_summary(tables(spark, base))
 
 
 def payment_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the payment extract into a deduplicated table and read the table back."""
-    from ..streaming import payments as stream
-
     root = job_folder(spark, "payment_ingest", fresh=True)
-    q = stream.ingest_payments(spark, base, f"{root}/table", f"{root}/_checkpoint")
+    q = payment_stream.ingest_payments(spark, base, f"{root}/table", f"{root}/_checkpoint")
     q.awaitTermination()
-    return stream.read_ingested(spark, f"{root}/table")
+    return payment_stream.read_ingested(spark, f"{root}/table")
 
 
 def streaming_day_wise_analytics(spark: SparkSession, base: str, start="2024-01-01",
                                  end="2026-06-30") -> DataFrame:
     """Stream the payment extract through the day-wise updater and read the report."""
-    from ..streaming import payments as stream
-
     root = job_folder(spark, "streaming_day_wise", fresh=True)
-    q = stream.streaming_day_wise_analytics(spark, base, base, root, start, end)
+    q = payment_stream.streaming_day_wise_analytics(spark, base, base, root, start, end)
     q.awaitTermination()
-    return stream.read_day_wise(spark, base, root, start, end)
+    return payment_stream.read_day_wise(spark, base, root, start, end)
 
 
 def active_pauses(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
@@ -455,23 +446,17 @@ def pause_details(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFr
 
 def load_tables(spark: SparkSession, base: str) -> DataFrame:
     """Land every extract into a fresh folder and report rows read, loaded and quarantined."""
-    from ..sources import landing
-
     return landing.load_tables(spark, base, job_folder(spark, "landing", fresh=True))
 
 
 def missing_table_fallback(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard KPIs, degraded to zeros if one of their tables is absent."""
-    from . import fallback
-
     return fallback.missing_table_fallback(spark, base, "dashboard_summary")
 
 
 def change_request_stream_apply(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
                                 now=EXAMPLE_NOW) -> DataFrame:
     """Stream the queued requests through the change applier; return every decision."""
-    from ..streaming import changes as change_stream
-
     root = job_folder(spark, "change_stream", fresh=True)
     q = change_stream.start_change_stream(spark, base, base, root, as_of, now)
     q.awaitTermination()
