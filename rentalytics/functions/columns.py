@@ -57,7 +57,8 @@ def as_timestamp(value) -> _dt.datetime:
 
 
 def ts_lit(value) -> Column:
-    return F.lit(as_timestamp(value)).cast(T.TimestampNTZType())
+    """A TIMESTAMP_NTZ literal, built from ISO text so no time zone is involved."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def within_days(c: str | Column, start, end) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (MONEY_OUT, display_timestamp, indian_rupees, js_trim, label_with_phone,
-                                 sum_money)
+                                 sum_money, ts_lit)
 from ..functions.frames import literal_frame
 from ..settings import FIXED_BOOKING_STATUSES
 from .payouts import fee, payout_filter
@@ -24,7 +24,7 @@ STATEMENT_AMOUNTS = ["overall_total", "advance_amount_paid", "customer_paid_vend
 
 
 def _trip_order():
-    return F.coalesce(F.col("booking_start_date"), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.coalesce(F.col("booking_start_date"), ts_lit(EPOCH))
 
 
 def payment_statement(filtered_ledger: DataFrame) -> DataFrame:

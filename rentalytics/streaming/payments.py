@@ -16,6 +16,7 @@ from ..functions.columns import within_days
 from ..operators import daily
 from ..operators.payments import successful_payments
 from ..schemas import SCHEMAS
+from ..sources import sinks
 from ..sources.tables import Tables
 
 
@@ -55,11 +56,12 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 class DayWiseUpdater:
     """foreachBatch handler that keeps per-day booking figures current.
 
-    Each batch of successful payments is joined to the booking snapshot, stored under
-    its own batch folder partitioned by booking-creation day (a retried batch rewrites
-    the same folder), and only the days it touches are recomputed from every stored
-    payment of those days, with repeated payment ids counted once. A late payment
-    therefore updates the day its booking was created.
+    Each batch of successful payments is joined to the booking snapshot and stored
+    under its own batch folder, partitioned by the booking-creation month (a retried
+    batch rewrites the same folder). Only the months the batch touches are then
+    recomputed from every stored payment of those months, with repeated payment ids
+    counted once, and replaced in the per-day table. A late payment therefore updates
+    the day its booking was created.
     """
 
     def __init__(self, t: Tables, root: str, start, end):
@@ -71,21 +73,22 @@ class DayWiseUpdater:
             F.col("id").alias("booking_id"), "price", F.to_date("created_on").alias("day"))
         fresh = successful_payments(batch).select(
             F.col("id").alias("payment_id"), "booking_id", "amount").join(bookings, "booking_id", "inner")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/payments/batch_id={batch_id}")
-        # The touched days are bounded by the report's calendar, not by the data.
-        days = [r["day"] for r in spark.read.parquet(f"{self.root}/payments/batch_id={batch_id}")
-                .select("day").distinct().collect()]
-        if not days:
+        fresh = fresh.withColumn("month", F.date_format("day", "yyyy-MM"))
+        batch_path = f"{self.root}/payments/batch_id={batch_id}"
+        fresh.write.mode("overwrite").partitionBy("month").parquet(batch_path)
+        # The touched months are bounded by the report's calendar, not by the data.
+        months = [r["month"] for r in spark.read.parquet(batch_path).select("month").distinct().collect()]
+        if not months:
             return
-        stored = spark.read.parquet(f"{self.root}/payments").filter(F.col("day").isin(days))
-        per_booking = stored.dropDuplicates(["payment_id"]).groupBy("day", "booking_id").agg(
+        stored = spark.read.parquet(f"{self.root}/payments").filter(F.col("month").isin(months))
+        per_booking = stored.dropDuplicates(["payment_id"]).groupBy("month", "day", "booking_id").agg(
             F.sum("amount").alias("revenue"), F.first("price").alias("price"))
-        per_day = per_booking.groupBy("day").agg(
+        per_day = per_booking.groupBy("month", "day").agg(
             F.count("*").alias("total_bookings"),
             F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
             F.coalesce(F.sum(F.coalesce("price", F.lit(0))), F.lit(0)).cast("decimal(38,2)").alias("total_profit"))
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.root}/daily"))
+        (per_day.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(f"{self.root}/daily"))
 
 
 def streaming_day_wise_analytics(spark: SparkSession, base: str, source: str, root: str, start, end,
@@ -103,10 +106,11 @@ def streaming_day_wise_analytics(spark: SparkSession, base: str, source: str, ro
 def read_day_wise(spark: SparkSession, base: str, root: str, start, end) -> DataFrame:
     """The day-wise report from the streamed booking figures and the current snapshots."""
     t = Tables(spark, base)
-    schema = ("total_bookings bigint, total_revenue decimal(38,2), total_profit decimal(38,2), day date")
-    try:
-        figures = spark.read.schema(schema).parquet(f"{root}/daily")
-    except Exception:
+    schema = "day date, total_bookings bigint, total_revenue decimal(38,2), total_profit decimal(38,2)"
+    if sinks.path_exists(spark, f"{root}/daily"):
+        figures = spark.read.parquet(f"{root}/daily").select("day", "total_bookings", "total_revenue",
+                                                              "total_profit")
+    else:
         figures = literal_frame(spark, [], schema)
     signups = daily.daily_registrations(t.users, t.user_roles, start, end)
     deletions = daily.daily_deletions(t.deleted_accounts, t.user_roles, start, end)
