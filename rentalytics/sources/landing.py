@@ -28,7 +28,7 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     reader = spark.read.schema(text)
     if fmt == "csv":
-        return reader.option("header", "true").csv(f"{base.rstrip('/')}/{name}.csv")
+        return reader.option("header", "true").option("multiLine", "true").csv(f"{base.rstrip('/')}/{name}.csv")
     return reader.json(f"{base.rstrip('/')}/{name}.json")
 
 
@@ -42,7 +42,7 @@ def typed_with_reason(raw: DataFrame, name: str) -> DataFrame:
         same = raw.schema[f.name].dataType == f.dataType
         cast_cols.append((src if same else src.try_cast(f.dataType)).alias(f.name))
     typed = raw.select(*cast_cols, *[F.col(f.name).alias(f"__raw_{f.name}") for f in schema.fields])
-    # The reason reads the typed key and the raw values side by side.
+    # A missing key, then the first column whose raw value did not take its type.
     exprs = []
     if key:
         exprs.append((F.col(f"__raw_{key}").isNull(), "no_key"))
@@ -56,7 +56,7 @@ def typed_with_reason(raw: DataFrame, name: str) -> DataFrame:
 
 
 def land_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet"):
-    """(loaded, quarantined) frames of one table; quarantined keeps raw text and reason."""
+    """(raw, loaded, quarantined) frames of one table; quarantined keeps raw text and reason."""
     raw = read_raw(spark, base, name, fmt)
     checked = typed_with_reason(raw, name)
     cols = [f.name for f in SCHEMAS[name].fields]
@@ -87,12 +87,12 @@ def load_tables(spark: SparkSession, base: str, root: str, fmt: str = "parquet",
     for name in names:
         loaded = spark.read.parquet(f"{root}/tables/{version}/{name}")
         quarantined = spark.read.parquet(f"{root}/tables/{version}/quarantine/{name}")
-        row = sidebyside_counts(raws[name], loaded, quarantined, name)
+        row = table_counts(raws[name], loaded, quarantined, name)
         stats.append(row)
     return reduce(lambda a, b: a.unionByName(b), stats)
 
 
-def sidebyside_counts(raw: DataFrame, loaded: DataFrame, quarantined: DataFrame, name: str) -> DataFrame:
+def table_counts(raw: DataFrame, loaded: DataFrame, quarantined: DataFrame, name: str) -> DataFrame:
     from ..operators.combine import side_by_side
 
     row = side_by_side(raw.agg(F.count("*").alias("rows_read")),

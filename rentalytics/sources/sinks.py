@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,15 +58,28 @@ def new_version() -> str:
 
 
 def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame], key: str = "current",
-            fmt: str = "parquet", version: str | None = None) -> str:
+            fmt: str = "parquet", version: str | None = None, concurrent_writes: int = 4) -> str:
     """Write several frames as one version and commit it; returns the version name.
 
     Layout: ``root/<key>/<version>/<frame name>`` for data and
-    ``root/_commits/<key>/<version>`` for the marker written after all data.
+    ``root/_commits/<key>/<version>`` for the marker written after all data. The frames
+    are independent, so up to ``concurrent_writes`` of them are written as concurrent
+    Spark jobs; the marker is created only after every write has succeeded.
     """
     version = version or new_version()
-    for name, df in frames.items():
+    items = list(frames.items())
+
+    def write(item):
+        name, df = item
         write_table(df, f"{root}/{key}/{version}/{name}", fmt)
+
+    if concurrent_writes > 1 and len(items) > 1:
+        with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+            for _ in pool.map(write, items):
+                pass
+    else:
+        for item in items:
+            write(item)
     touch(spark, f"{root}/_commits/{key}/{version}")
     return version
 
