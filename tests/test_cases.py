@@ -1,4 +1,7 @@
-"""Worked cases on small rows built here, including odd ones (NULLs, repeats, ties)."""
+"""Worked cases on small rows built here, including odd ones (NULLs, repeats, ties).
+
+Every row, name, phone number and gateway reply in this file is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -159,6 +159,7 @@ def test_change_stream_matches_bulk_jobs(spark, sf0001):
 
 
 def test_pauses_from_a_pause_table(spark):
+    # Pause, car, vendor and role rows made up for the test.
     pauses = spark.createDataFrame(
         [(1, 10, 100, dt.datetime(2025, 7, 20), dt.datetime(2025, 7, 25), 0),
          (2, 10, 101, dt.datetime(2025, 7, 1), dt.datetime(2025, 7, 15, 9), None),
