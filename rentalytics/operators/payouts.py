@@ -137,10 +137,15 @@ LEDGER_COLUMNS = [
 ]
 
 
-def payout_ledger(t, keep_order_keys: bool = False) -> DataFrame:
-    """The vendor payout ledger: payout base plus the gateway amount and recomputed profit."""
+def payout_ledger(t, keep_order_keys: bool = False, amounts: DataFrame | None = None) -> DataFrame:
+    """The vendor payout ledger: payout base plus the gateway amount and recomputed profit.
+
+    ``amounts`` may pass gateway amounts already computed for (at least) the successful
+    payments, so that a job needing them for other payments too parses replies once.
+    """
     base = payout_base(t)
-    amounts = gateway_amounts(t.payment, t.gateway_responses, only_successful=True)
+    if amounts is None:
+        amounts = gateway_amounts(t.payment, t.gateway_responses, only_successful=True)
     joined = base.join(amounts, "payment_id", "left")
     g = F.col("gateway_payment_amount")
     out = joined.select(

@@ -396,8 +396,7 @@ def upsert_payouts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_commands(spark: SparkSession, base: str) -> DataFrame:
-    t = tables(spark, base)
-    return changes.validate_commands(t, payouts.payout_ledger(t))
+    return changes.validate_commands(tables(spark, base))
 
 
 # --- Approximate figures and streams ------------------------------------------------------

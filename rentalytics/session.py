@@ -16,11 +16,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "rentalytics",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and no web UI."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """A session with adaptive execution, skew-join splitting and no web UI.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs the tasks;
+    it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     cores = os.cpu_count() or 8
     builder = (
         builder.config("spark.ui.enabled", "false")

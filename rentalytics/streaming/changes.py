@@ -53,10 +53,12 @@ class ChangeApplier:
         subs, _ = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
         ledger, _ = changes.append_transactions(t.account_transactions, requests, self.now)
         ledger, _ = changes.soft_delete_transactions(ledger, requests, self.now)
-        trackers, _ = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests)
-        payout_ledger = payouts.payout_ledger(t)
+        amounts = payouts.gateway_amounts(t.payment, t.gateway_responses)
+        trackers, _ = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
+                                             amounts)
+        payout_ledger = payouts.payout_ledger(t, amounts=amounts)
         commands, _ = changes.resolve_payees(payout_ledger, requests)
-        decisions = changes.validate_commands(t.replace(change_requests=requests), payout_ledger)
+        decisions = changes.validate_commands(t.replace(change_requests=requests), payout_ledger, amounts)
         frames = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                   "account_transactions": ledger, "payment_tracker": trackers,
                   "payout_commands": commands, "decisions": decisions}

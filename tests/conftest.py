@@ -15,7 +15,8 @@ def data_root() -> str:
 def spark():
     from rentalytics.session import build_session
 
-    session = build_session(master="local[8]", app_name="rentalytics-tests", shuffle_partitions=8)
+    session = build_session(master="local[8]", app_name="rentalytics-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
