@@ -16,7 +16,7 @@ def spark():
     from rentalytics.session import build_session
 
     session = build_session(master="local[8]", app_name="rentalytics-tests", shuffle_partitions=8,
-                            driver_memory="8g")
+                            driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
