@@ -24,6 +24,27 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def load_table_jdbc(spark: SparkSession, url: str, name: str, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int | None = None, properties: dict | None = None) -> DataFrame:
+    """Read one table from a database with its declared columns and types.
+
+    With a numeric ``partition_column`` (normally ``id``) and its bounds, the read is
+    split into ``num_partitions`` range queries that run in parallel; without one the
+    whole table comes through a single connection, which only suits small tables.
+    """
+    schema = SCHEMAS[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 8)))
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     from ..functions.frames import literal_frame
 
