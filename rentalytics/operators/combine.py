@@ -28,3 +28,23 @@ def attach_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     key = "__one_row_key"
     return rows.withColumn(key, F.lit(1)).join(
         F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner").drop(key)
+
+
+# Buckets over which rows with a NULL lookup key are spread.
+NULL_KEY_BUCKETS = 64
+
+
+def left_lookup(left: DataFrame, right: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING (key), with NULL keys spread over many tasks.
+
+    A NULL key never matches, but a plain shuffle join still sends every such row to the
+    same partition; when a third of the rows lack the key (payments without a booking or
+    vendor, vendors without cars) that one task would carry them all. The join also
+    matches on a salt that is 0 for real keys and a hash bucket of ``spread_by`` for NULL
+    keys, so those rows scatter while every real key still meets its lookup row.
+    """
+    salt = "__null_key_spread"
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_KEY_BUCKETS)) + 1
+    spread = left.withColumn(salt, F.when(F.col(key).isNull(), bucket).otherwise(F.lit(0)))
+    lookup = right.withColumn(salt, F.lit(0).cast("bigint"))
+    return spread.join(lookup, [key, salt], "left").drop(salt)

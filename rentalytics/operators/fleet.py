@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, is_live_or_unknown, word_is
 from ..settings import VENDOR_ROLE
+from .combine import left_lookup
 
 LISTING_COLUMNS = ["id", "start_listing_date", "end_listing_date", "is_cancelled", "created_on",
                    "row_status"]
@@ -154,8 +155,9 @@ def vendor_listings(t, as_of, ordered: bool = True) -> DataFrame:
         F.col("amount").alias("subscription_amount"),
         F.col("status").alias("subscription_status_value"),
         F.col("row_status").alias("s_row_status"))
-    joined = (fleet.join(counts, "car_id", "left").join(best, "car_id", "left")
-              .join(subs, "vendor_id", "left"))
+    joined = left_lookup(fleet, counts, "car_id", ["vendor_id"])
+    joined = left_lookup(joined, best, "car_id", ["vendor_id"])
+    joined = joined.join(subs, "vendor_id", "left")
     out = joined.select(
         "vendor_id", "vendor_name", "raw_name", "vendor_phone_number", "car_id", "car_row_status",
         "vehicle_number", "car_brand_id", "car_model_id",

@@ -21,6 +21,7 @@ from ..settings import (ADVANCE_RATE, DELIVERY_NOT_SET, DELIVERY_TYPES, PLATFORM
                         REMAINING_RATE)
 from ..sources.gateway import gateway_attempts
 from .accounts import latest_tracker
+from .combine import left_lookup
 from .payments import dedupe_payments, successful_payments
 
 
@@ -65,7 +66,7 @@ def gateway_amounts(payment: DataFrame, gateway_responses: DataFrame,
     pays = pays.select(F.col("id").alias("payment_id"), "gateway_order_id", "gateway_payment_id")
     attempts = gateway_attempts(gateway_responses, with_kind=True).withColumnRenamed(
         "order_id", "gateway_order_id")
-    joined = pays.join(attempts, "gateway_order_id", "left")
+    joined = left_lookup(pays, attempts, "gateway_order_id", ["payment_id"])
     gid = F.col("gateway_payment_id")
     id_match = (gid.isNotNull() & (gid != "")
                 & ((F.col("cf_payment_id") == gid) | (F.col("nested_payment_id") == gid)))
@@ -102,8 +103,10 @@ def payout_base(t) -> DataFrame:
         "payment_id", F.col("id").alias("payment_tracker_id"), F.col("payto").alias("payment_payto"),
         F.col("amount_paid").alias("paid_amount"), F.col("profit").alias("stored_profit"),
         F.col("notes").alias("payment_notes"))
-    joined = (pay.join(bookings, "booking_id", "left").join(vendors, "vendor_id", "left")
-              .join(customers, "user_id", "left").join(trackers, "payment_id", "left"))
+    joined = left_lookup(pay, bookings, "booking_id", ["payment_id"])
+    joined = left_lookup(joined, vendors, "vendor_id", ["payment_id"])
+    joined = left_lookup(joined, customers, "user_id", ["payment_id"])
+    joined = joined.join(trackers, "payment_id", "left")
     total = F.coalesce(F.col("price"), F.lit(0)).cast(MONEY_OUT)
     return joined.select(
         "payment_id", "booking_id", "vendor_id", "user_id", "gateway_order_id", "gateway_payment_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_OUT, display_name, is_live, js_trim, sum_money
+from .combine import left_lookup
 
 
 def billable_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def subscription_list(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """Billable subscriptions with the vendor's display name, newest first."""
     subs = billable_subscriptions(subscriptions)
     vendors = users.select(F.col("id").alias("vendor_id"), F.col("name").alias("vendor_name_raw"))
-    joined = subs.join(vendors, "vendor_id", "left")
+    joined = left_lookup(subs, vendors, "vendor_id", ["id"])
     return joined.select(
         "id", "vendor_id",
         display_name("vendor_name_raw", "vendor_id", "Vendor", "Unknown vendor").alias("vendor_name"),
