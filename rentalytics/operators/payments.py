@@ -35,6 +35,11 @@ def created_payments(payment: DataFrame) -> DataFrame:
     return dedupe_payments(kept)
 
 
+def in_date_range(df: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows whose timestamp falls on whole days from start to end inclusive."""
+    return df.filter(within_days(column, start, end))
+
+
 def payments_in_date_range(payment: DataFrame, start, end) -> DataFrame:
     """Payments created on whole days from start to end inclusive, any status."""
     return dedupe_payments(payment.filter(within_days("created_on", start, end)))
