@@ -61,3 +61,18 @@ def test_account_summary_is_built_from_its_parts(spark, sf001):
     ledger = accounts.ledger_totals(t.account_transactions).collect()[0]
     assert row["total_profit"] == balance["total_profit"] and row["money_added"] == ledger["money_added"]
     assert row["overall_total"] == row["total"] - row["expense"]
+
+
+def test_sales_backfill_equals_each_morning_run(spark, sf001):
+    import datetime as dt
+
+    t = Tables(spark, sf001)
+    back = {(r["report_day"], r["label"]): r.asDict() for r in
+            summary.sales_report_backfill(t, "2025-02-27", "2025-03-02").collect()}
+    assert len(back) == 8
+    day = dt.date(2025, 2, 27)
+    while day <= dt.date(2025, 3, 2):
+        for row in summary.period_sales(t, summary.sales_periods(day)).collect():
+            got = back[(day, row["label"])]
+            assert {k: got[k] for k in row.asDict()} == row.asDict(), (day, row["label"])
+        day += dt.timedelta(days=1)
