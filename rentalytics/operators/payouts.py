@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.columns import DECIMAL_TEXT, MONEY_OUT, as_date, display_name, js_trim, sum_money
 from ..settings import (ADVANCE_RATE, DELIVERY_NOT_SET, DELIVERY_TYPES, PLATFORM_FEE,
                         REMAINING_RATE)
-from ..sources.gateway import gateway_attempts
+from ..sources.gateway import reply_attempts
 from .accounts import latest_tracker
 from .combine import left_lookup
 from .payments import dedupe_payments, successful_payments
@@ -53,31 +53,43 @@ def attempt_amount(kind, text) -> F.Column:
             .when((kind == "text") & t.rlike(DECIMAL_TEXT), value.cast(MONEY_OUT)))
 
 
-def gateway_amounts(payment: DataFrame, gateway_responses: DataFrame,
-                    only_successful: bool = False) -> DataFrame:
-    """The gateway amount of each payment, chosen among its order's attempts.
+def chosen_attempt_amount(attempts, gateway_payment_id) -> F.Column:
+    """Amount of the attempt chosen for a payment among its order's attempts.
 
     In array order: the first attempt whose top-level or nested payment id equals the
     payment's non-empty gateway_payment_id; else the first with status exactly
     'SUCCESS'; else the first. Its amount is taken as it is, with no second choice.
-    The pick is a min over (tier, position), a plain aggregate per payment.
+    The choice is the minimum of (tier, position) over the array, evaluated per row.
     """
-    pays = successful_payments(payment) if only_successful else dedupe_payments(payment)
-    pays = pays.select(F.col("id").alias("payment_id"), "gateway_order_id", "gateway_payment_id")
-    attempts = gateway_attempts(gateway_responses, with_kind=True).withColumnRenamed(
-        "order_id", "gateway_order_id")
-    joined = left_lookup(pays, attempts, "gateway_order_id", ["payment_id"])
-    gid = F.col("gateway_payment_id")
-    id_match = (gid.isNotNull() & (gid != "")
-                & ((F.col("cf_payment_id") == gid) | (F.col("nested_payment_id") == gid)))
-    tier = (F.when(F.coalesce(id_match, F.lit(False)), 0)
-            .when(F.coalesce(F.col("payment_status") == "SUCCESS", F.lit(False)), 1)
-            .otherwise(2))
-    picked = joined.groupBy("payment_id").agg(
-        F.min(F.struct(tier.alias("tier"), F.col("position"), F.col("amount_kind"),
-                       F.col("amount_text"))).alias("p"))
-    return picked.select("payment_id", F.when(F.col("p.position").isNotNull(), attempt_amount(
-        F.col("p.amount_kind"), F.col("p.amount_text"))).alias("gateway_payment_amount"))
+    gid = gateway_payment_id
+
+    def ranked(a, i):
+        match = gid.isNotNull() & (gid != "") & ((a["cf_payment_id"] == gid) | (a["nested_payment_id"] == gid))
+        tier = (F.when(F.coalesce(match, F.lit(False)), 0)
+                .when(F.coalesce(a["payment_status"] == "SUCCESS", F.lit(False)), 1).otherwise(2))
+        return F.struct(tier.alias("tier"), i.alias("position"), a["amount_kind"].alias("kind"),
+                        a["amount_text"].alias("text"))
+
+    best = F.array_min(F.transform(attempts, ranked))
+    return F.when(best.isNotNull(), attempt_amount(best["kind"], best["text"]))
+
+
+def with_gateway_amount(payments_df: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add ``gateway_payment_amount`` to rows carrying payment_id, gateway_order_id and
+    gateway_payment_id, by a one-to-one lookup of their order's reply."""
+    joined = left_lookup(payments_df, replies.withColumnRenamed("order_id", "gateway_order_id"),
+                         "gateway_order_id", ["payment_id"])
+    return joined.withColumn("gateway_payment_amount",
+                             chosen_attempt_amount(F.col("attempts"), F.col("gateway_payment_id"))).drop("attempts")
+
+
+def gateway_amounts(payment: DataFrame, gateway_responses: DataFrame,
+                    replies: DataFrame | None = None) -> DataFrame:
+    """The gateway amount of every payment (any status; copies once), NULL without one."""
+    replies = replies if replies is not None else reply_attempts(gateway_responses)
+    pays = dedupe_payments(payment).select(F.col("id").alias("payment_id"), "gateway_order_id",
+                                           "gateway_payment_id")
+    return with_gateway_amount(pays, replies).select("payment_id", "gateway_payment_amount")
 
 
 def payout_base(t) -> DataFrame:
@@ -140,16 +152,14 @@ LEDGER_COLUMNS = [
 ]
 
 
-def payout_ledger(t, keep_order_keys: bool = False, amounts: DataFrame | None = None) -> DataFrame:
+def payout_ledger(t, keep_order_keys: bool = False, replies: DataFrame | None = None) -> DataFrame:
     """The vendor payout ledger: payout base plus the gateway amount and recomputed profit.
 
-    ``amounts`` may pass gateway amounts already computed for (at least) the successful
-    payments, so that a job needing them for other payments too parses replies once.
+    ``replies`` may pass parsed gateway replies (``reply_attempts``) shared with other
+    parts of the same job, so that replies are parsed once.
     """
-    base = payout_base(t)
-    if amounts is None:
-        amounts = gateway_amounts(t.payment, t.gateway_responses, only_successful=True)
-    joined = base.join(amounts, "payment_id", "left")
+    replies = replies if replies is not None else reply_attempts(t.gateway_responses)
+    joined = with_gateway_amount(payout_base(t), replies)
     g = F.col("gateway_payment_amount")
     out = joined.select(
         *[c for c in LEDGER_COLUMNS if c not in ("amount", "paid_amount", "profit", "gateway_payment_amount")],

@@ -8,7 +8,8 @@ Parsing the JSON text is the one step done in Python: Spark's JSON readers rewri
 numbers (``2473.20`` becomes ``2473.2``) and cannot tell a JSON null from an absent
 key in one pass, while ids and amounts must be compared and reported exactly as the
 gateway wrote them. The helper runs on the executors over Arrow batches
-(``mapInArrow``) and emits flat attempt rows; ranking and joining stay in Spark.
+(``mapInArrow``) and returns each reply's attempts as an array; choosing an attempt,
+exploding and joining stay in Spark.
 """
 
 from __future__ import annotations
@@ -75,38 +76,41 @@ except (ImportError, AttributeError):
     pass
 
 ATTEMPT_FIELDS = ["cf_payment_id", "nested_payment_id", "payment_status", "amount_text", "amount_kind"]
-ATTEMPT_ROWS = T.StructType(
-    [T.StructField("order_id", T.StringType(), True), T.StructField("position", T.IntegerType(), True)]
-    + [T.StructField(name, T.StringType(), True) for name in ATTEMPT_FIELDS])
+ATTEMPT_STRUCT = T.StructType([T.StructField(name, T.StringType(), True) for name in ATTEMPT_FIELDS])
+REPLY_ATTEMPTS = T.StructType([T.StructField("order_id", T.StringType(), True),
+                               T.StructField("attempts", T.ArrayType(ATTEMPT_STRUCT, True), True)])
 
 
-def explode_replies(batches):
-    """Arrow batches of (order_id, body) in, one Arrow row per attempt out."""
+def parse_reply_batches(batches):
+    """Arrow batches of (order_id, body) in; (order_id, attempts) out for usable replies."""
     import pyarrow as pa
 
     for batch in batches:
         orders = batch.column("order_id").to_pylist()
         bodies = batch.column("body").to_pylist()
-        out = {name: [] for name in ATTEMPT_ROWS.names}
+        kept, offsets = [], [0]
+        fields = {name: [] for name in ATTEMPT_FIELDS}
         for order_id, body in zip(orders, bodies):
             attempts = parse_reply(body)
             if not attempts:
                 continue
-            for position, attempt in enumerate(attempts):
-                out["order_id"].append(order_id)
-                out["position"].append(position)
+            kept.append(order_id)
+            for attempt in attempts:
                 for name in ATTEMPT_FIELDS:
-                    out[name].append(attempt[name])
-        arrays = [pa.array(out["order_id"], pa.string()), pa.array(out["position"], pa.int32())]
-        arrays += [pa.array(out[name], pa.string()) for name in ATTEMPT_FIELDS]
-        yield pa.RecordBatch.from_arrays(arrays, names=ATTEMPT_ROWS.names)
+                    fields[name].append(attempt[name])
+            offsets.append(offsets[-1] + len(attempts))
+        structs = pa.StructArray.from_arrays([pa.array(fields[n], pa.string()) for n in ATTEMPT_FIELDS],
+                                             names=ATTEMPT_FIELDS)
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
+        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), lists], names=["order_id", "attempts"])
 
 
-def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> DataFrame:
-    """One row per attempt of every usable reply, with its 0-based position.
+def reply_attempts(gateway_responses: DataFrame) -> DataFrame:
+    """One row per usable reply: its order_id and its attempts, in reply order.
 
     A reply is usable when its http_status is 2xx and its body is a non-empty JSON array
-    of objects; other replies (errors, malformed text, ``[]``, a lone object) give no rows.
+    of objects; other replies (errors, malformed text, ``[]``, a lone object) are dropped.
+    The attempts of one order stay together in one row, as they arrived.
     """
     ok = gateway_responses.filter(F.col("http_status").between(200, 299)
                                   & F.col("order_id").isNotNull() & F.col("body").isNotNull())
@@ -116,8 +120,15 @@ def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> D
     cores = replies.sparkSession.sparkContext.defaultParallelism
     if replies.rdd.getNumPartitions() < cores:
         replies = replies.repartition(cores)
-    flat = replies.mapInArrow(explode_replies, ATTEMPT_ROWS)
-    cols = ["order_id", "position", "cf_payment_id", "nested_payment_id", "payment_status", "amount_text"]
+    return replies.mapInArrow(parse_reply_batches, REPLY_ATTEMPTS)
+
+
+def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> DataFrame:
+    """One row per attempt of every usable reply, with its 0-based position."""
+    flat = reply_attempts(gateway_responses).select(
+        "order_id", F.posexplode("attempts").alias("position", "a"))
+    cols = ["order_id", F.col("position").cast("int").alias("position"),
+            *[F.col(f"a.{n}").alias(n) for n in ATTEMPT_FIELDS if n != "amount_kind"]]
     if with_kind:
-        cols.append("amount_kind")
+        cols.append(F.col("a.amount_kind").alias("amount_kind"))
     return flat.select(*cols)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import changes, payouts
 from ..schemas import SCHEMAS
 from ..sources import sinks
+from ..sources.gateway import reply_attempts
 from ..sources.tables import Tables
 
 STATE_TABLES = ["vendor_car_listings", "vendor_cars", "subscriptions", "account_transactions",
@@ -53,12 +54,12 @@ class ChangeApplier:
         subs, _ = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
         ledger, _ = changes.append_transactions(t.account_transactions, requests, self.now)
         ledger, _ = changes.soft_delete_transactions(ledger, requests, self.now)
-        amounts = payouts.gateway_amounts(t.payment, t.gateway_responses)
+        replies = reply_attempts(t.gateway_responses)
         trackers, _ = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
-                                             amounts)
-        payout_ledger = payouts.payout_ledger(t, amounts=amounts)
+                                             replies)
+        payout_ledger = payouts.payout_ledger(t, replies=replies)
         commands, _ = changes.resolve_payees(payout_ledger, requests)
-        decisions = changes.validate_commands(t.replace(change_requests=requests), payout_ledger, amounts)
+        decisions = changes.validate_commands(t.replace(change_requests=requests), payout_ledger, replies)
         frames = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                   "account_transactions": ledger, "payment_tracker": trackers,
                   "payout_commands": commands, "decisions": decisions}
