@@ -39,6 +39,17 @@ def current_tables(spark: SparkSession, base: str, root: str, before_batch: int)
                         for n in STATE_TABLES})
 
 
+def applied_decisions(requests: DataFrame, rejected: list[DataFrame]) -> DataFrame:
+    """Each request's outcome as applied: accepted, or its step's first failing reason."""
+    from functools import reduce
+
+    reasons = reduce(lambda a, b: a.unionByName(b), [r.select("seq", "reason") for r in rejected])
+    known = F.coalesce(F.col("kind").isin(*changes.KINDS), F.lit(False))
+    out = requests.select("seq", "kind").join(reasons, "seq", "left").withColumn(
+        "reason", F.when(~known, F.lit("unknown_kind")).otherwise(F.col("reason")))
+    return out.select("seq", "kind", F.col("reason").isNull().alias("accepted"), "reason")
+
+
 class ChangeApplier:
     """foreachBatch handler applying one micro-batch of change requests."""
 
@@ -49,17 +60,17 @@ class ChangeApplier:
         spark = batch.sparkSession
         t = current_tables(spark, self.base, self.root, batch_id)
         requests = batch.select(*[f.name for f in SCHEMAS["change_requests"].fields])
-        listings, edited, _ = changes.set_listing_end_dates(t.vendor_car_listings, requests, self.as_of, self.now)
+        listings, edited, r1 = changes.set_listing_end_dates(t.vendor_car_listings, requests, self.as_of, self.now)
         cars = changes.reactivate_cars(t.vendor_cars, edited, self.now)
-        subs, _ = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
-        ledger, _ = changes.append_transactions(t.account_transactions, requests, self.now)
-        ledger, _ = changes.soft_delete_transactions(ledger, requests, self.now)
+        subs, r2 = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
+        created = "__created_seq"
+        ledger, r3 = changes.append_transactions(t.account_transactions, requests, self.now, created)
+        ledger, r4 = changes.soft_delete_transactions(ledger, requests, self.now, created)
         replies = reply_attempts(t.gateway_responses)
-        trackers, _ = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
-                                             replies)
-        payout_ledger = payouts.payout_ledger(t, replies=replies)
-        commands, _ = changes.resolve_payees(payout_ledger, requests)
-        decisions = changes.validate_commands(t.replace(change_requests=requests), payout_ledger, replies)
+        trackers, r5 = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
+                                              replies)
+        commands, r6 = changes.resolve_payees(payouts.payout_ledger(t, replies=replies), requests)
+        decisions = applied_decisions(requests, [r1, r2, r3, r4, r5, r6])
         frames = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                   "account_transactions": ledger, "payment_tracker": trackers,
                   "payout_commands": commands, "decisions": decisions}

@@ -176,3 +176,29 @@ def test_pauses_from_a_pause_table(spark):
     roles = spark.createDataFrame([(1, 2, 0)], SCHEMAS["user_roles"])
     rows = fleet.pause_details(fleet.vendor_fleet(users, roles, cars), pauses, "2025-07-15").collect()
     assert sorted((r["pause_id"], r["car_label"], r["car_pause_count"]) for r in rows) == [(1, "KA01", 2), (2, "KA01", 2)]
+
+
+def test_change_stream_orders_appends_and_deletes_within_a_batch(spark, sf0001):
+    # Requests made up for the test: an append, a delete of its new id before and after it.
+    ledger = Tables(spark, sf0001).account_transactions
+    top = ledger.agg({"id": "max"}).collect()[0][0]
+    src, root = scratch(), scratch()
+    rows = [(10, "delete_transaction", None, str(top + 20)), (20, "new_transaction", "EXPENSE", None),
+            (30, "delete_transaction", None, str(top + 20)), (40, "bogus", None, None)]
+    cols = [f.name for f in SCHEMAS["change_requests"].fields]
+    data = []
+    for seq, kind, ttype, target in rows:
+        r = dict.fromkeys(cols)
+        r.update(seq=seq, kind=kind, received_on=dt.datetime(2025, 6, 1), target_id=target, transaction_type=ttype,
+                 amount="10" if kind == "new_transaction" else None)
+        data.append(r)
+    pq.write_table(pa.Table.from_pylist(data, schema=pa.schema(
+        [(c, pa.int64() if c == "seq" else pa.timestamp("us") if c == "received_on" else pa.string()) for c in cols])),
+        os.path.join(src, "change_requests.parquet"))
+    q = change_stream.start_change_stream(spark, sf0001, src, root, "2025-06-30", "2025-06-30 12:00:00")
+    q.awaitTermination()
+    got = {r["seq"]: r["reason"] for r in change_stream.read_decisions(spark, root).collect()}
+    assert got == {10: "not_found", 20: None, 30: None, 40: "unknown_kind"}
+    state = change_stream.read_state(spark, root, "account_transactions")
+    assert state.filter(f"id = {top + 20}").collect()[0]["row_status"] == 1
+    assert "__created_seq" not in state.columns
