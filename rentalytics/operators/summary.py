@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_OUT, as_date, sum_money, within_days, word_is
@@ -184,14 +184,11 @@ def sales_report_backfill(t, start, end) -> DataFrame:
     """
     first, last = as_date(start), as_date(end)
     lo = min(first - _dt.timedelta(days=1), first.replace(day=1))
-    facts = daily_sales_facts(t, lo, last)
-    spine = calendar(t.spark, lo, last, "day")
-    dense = spine.join(facts, "day", "left").select(
-        "day", *[F.coalesce(c, F.lit(0)).alias(c)
-                 for c in ("new_users", "new_vendors", "bookings", "revenue")])
-    from pyspark.sql import Window
-
     measures = ["new_users", "new_vendors", "bookings", "revenue"]
+    facts = daily_sales_facts(t, lo, last)
+    dense = calendar(t.spark, lo, last, "day").join(facts, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in measures])
+    # Running sums within each month: a window partitioned by month over at most 31 days.
     month = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     # The previous day's figures, by joining the calendar to itself shifted one day.
@@ -202,19 +199,20 @@ def sales_report_backfill(t, start, end) -> DataFrame:
     ).join(yesterday, "day", "left").filter(
         (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
 
-    def rows(prefix: str, label: str, lo_col):
+    def rows(prefix: str, label: str, from_date, to_date):
         return enriched.select(
             F.col("day").alias("report_day"), F.lit(label).alias("label"),
-            lo_col.alias("from_date"),
-            (F.date_sub("day", 1) if prefix == "y_" else F.col("day")).alias("to_date"),
-            F.coalesce(F.col(f"{prefix}new_users"), F.lit(0)).cast("bigint").alias("total_new_users"),
-            F.coalesce(F.col(f"{prefix}new_vendors"), F.lit(0)).cast("bigint").alias("total_new_vendors"),
-            F.coalesce(F.col(f"{prefix}bookings"), F.lit(0)).cast("bigint").alias("total_bookings"),
-            F.coalesce(F.col(f"{prefix}revenue"), F.lit(0)).cast(MONEY_OUT).alias("total_revenue"),
+            from_date.alias("from_date"), to_date.alias("to_date"),
+            *[F.coalesce(F.col(f"{prefix}{c}"), F.lit(0)).cast(dtype).alias(out)
+              for c, out, dtype in (("new_users", "total_new_users", "bigint"),
+                                    ("new_vendors", "total_new_vendors", "bigint"),
+                                    ("bookings", "total_bookings", "bigint"),
+                                    ("revenue", "total_revenue", MONEY_OUT))],
         )
 
-    return rows("y_", YESTERDAY_LABEL, F.date_sub("day", 1)).unionByName(
-        rows("mtd_", MONTH_TO_DATE_LABEL, F.trunc("day", "month")))
+    yesterday_rows = rows("y_", YESTERDAY_LABEL, F.date_sub("day", 1), F.date_sub("day", 1))
+    month_rows = rows("mtd_", MONTH_TO_DATE_LABEL, F.trunc("day", "month"), F.col("day"))
+    return yesterday_rows.unionByName(month_rows)
 
 
 def completed_booking_sample(car_bookings: DataFrame, n: int = 3) -> DataFrame:
