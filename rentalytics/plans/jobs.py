@@ -121,17 +121,19 @@ def month_starts(start, end) -> list[_dt.date]:
     return months
 
 
-def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end) -> DataFrame:
+def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end,
+                      refresh: bool = False) -> DataFrame:
     """Backfill the day-wise report into one folder per calendar month, resumably.
 
     Months whose folder finished writing are kept. The missing months are computed in
     one pass over the tables; the (small, one row per day) result is checkpointed to
     the shared checkpoint folder so the month writes do not recompute it, and each
     month is then written whole. A stopped run leaves months without a success marker,
-    and the next run recomputes exactly those.
+    and the next run recomputes exactly those. ``refresh`` recomputes every month of
+    the range, e.g. after late payments changed earlier booking days.
     """
     lo, hi = as_date(start), as_date(end)
-    done = set(sinks.completed_partitions(spark, root, "month"))
+    done = set() if refresh else set(sinks.completed_partitions(spark, root, "month"))
     todo = [m for m in month_starts(lo, hi) if m.strftime("%Y-%m") not in done]
     if todo:
         from ..session import work_root

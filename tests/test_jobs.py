@@ -74,6 +74,8 @@ def test_day_wise_backfill_resumes(spark, sf0001):
     assert sorted(os.listdir(f"{root}/month=2025-01")) == jan_files
     again = jobs.day_wise_backfill(spark, sf0001, root, "2025-01-01", "2025-03-31")
     assert same_bag(spark_rows(again), spark_rows(want))
+    refreshed = jobs.day_wise_backfill(spark, sf0001, root, "2025-01-01", "2025-03-31", refresh=True)
+    assert same_bag(spark_rows(refreshed), spark_rows(want))
 
 
 def test_published_ledger_reads_back_in_every_form(spark, sf0001):
