@@ -226,18 +226,26 @@ def live_pauses(pause_listings: DataFrame, as_of) -> DataFrame:
 
 
 def active_pauses(vendor_cars: DataFrame, pause_listings: DataFrame, as_of) -> DataFrame:
-    """Per car: the number of active pauses and their (id, listing, start, end), by id.
+    """Per car, its active pauses in long form: one row per pause with the car's count.
 
-    Every car has a row; a car without active pauses has an empty list.
+    Every car appears; a car without active pauses has one row with pause_count 0 and
+    no pause. Rows are not gathered into per-car lists, so a car with very many pauses
+    never has to fit in one task; sort by (vendor_car_id, pause_id) to read each car's
+    list in id order.
     """
-    per_car = live_pauses(pause_listings, as_of).groupBy("vendor_car_id").agg(
-        F.count("*").alias("pause_count"),
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in PAUSE_FIELDS]))).alias("active_pause_listings"))
-    cars = vendor_cars.select(F.col("id").alias("vendor_car_id"))
-    joined = cars.join(per_car, "vendor_car_id", "left")
-    empty = F.array().cast(per_car.schema["active_pause_listings"].dataType)
-    return joined.select("vendor_car_id", F.coalesce("pause_count", F.lit(0)).cast("bigint").alias("pause_count"),
-                         F.coalesce("active_pause_listings", empty).alias("active_pause_listings"))
+    pauses = live_pauses(pause_listings, as_of).select(
+        "vendor_car_id", F.col("id").alias("pause_id"), "listing_id",
+        F.col("start_date").alias("pause_start_date"), F.col("end_date").alias("pause_end_date"))
+    counts = pauses.groupBy("vendor_car_id").agg(F.count("*").alias("pause_count"))
+    cars = vendor_cars.select(F.col("id").alias("vendor_car_id")).filter(F.col("vendor_car_id").isNotNull())
+    with_pauses = cars.join(counts, "vendor_car_id", "inner").join(pauses, "vendor_car_id", "inner")
+    without = cars.join(counts, "vendor_car_id", "left_anti").select(
+        "vendor_car_id", F.lit(0).cast("bigint").alias("pause_count"),
+        F.lit(None).cast("bigint").alias("pause_id"), F.lit(None).cast("bigint").alias("listing_id"),
+        F.lit(None).cast("timestamp_ntz").alias("pause_start_date"),
+        F.lit(None).cast("timestamp_ntz").alias("pause_end_date"))
+    cols = ["vendor_car_id", "pause_count", "pause_id", "listing_id", "pause_start_date", "pause_end_date"]
+    return with_pauses.select(*cols).unionByName(without.select(*cols))
 
 
 def pause_details(fleet_rows: DataFrame, pause_listings: DataFrame, as_of) -> DataFrame:

@@ -225,15 +225,16 @@ def apply_payouts(spark: SparkSession, base: str, root: str) -> dict:
 # --- Statement exports -------------------------------------------------------------------
 
 def export_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> str:
-    """Write a statement as one dated CSV file with a header row, committed whole.
+    """Write a statement as dated CSV with a header row, committed whole.
 
-    The statement's row order (details in trip order, total last) is kept by writing a
-    single ordered file; statements are per-operator exports of bounded size.
+    The statement is globally ordered (details in trip order, total last), so Spark
+    writes it as range-ordered part files: reading them in name order gives the rows in
+    statement order, and no single task has to hold the whole statement.
     """
     d = as_date(day).isoformat()
     key = f"{name}/day={d}"
     version = sinks.new_version()
     path = f"{root}/{key}/{version}"
-    sinks.write_table(statement.coalesce(1), path, "csv", **sinks.CSV_OPTIONS)
+    sinks.write_table(statement, path, "csv", **sinks.CSV_OPTIONS)
     sinks.touch(spark, f"{root}/_commits/{key}/{version}")
     return path

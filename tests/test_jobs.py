@@ -171,9 +171,10 @@ def test_pauses_from_a_pause_table(spark):
                                  SCHEMAS["vendor_cars"])
     from rentalytics.operators import fleet
 
-    got = {r["vendor_car_id"]: [p["id"] for p in r["active_pause_listings"]]
-           for r in fleet.active_pauses(cars, pauses, "2025-07-15").collect()}
-    assert got == {10: [1, 2], 11: []}
+    got = {}
+    for r in fleet.active_pauses(cars, pauses, "2025-07-15").collect():
+        got.setdefault(r["vendor_car_id"], []).append((r["pause_id"], r["pause_count"]))
+    assert {k: sorted(v, key=str) for k, v in got.items()} == {10: [(1, 2), (2, 2)], 11: [(None, 0)]}
     users = spark.createDataFrame([(1, "V", None, None, 0)], SCHEMAS["users"])
     roles = spark.createDataFrame([(1, 2, 0)], SCHEMAS["user_roles"])
     rows = fleet.pause_details(fleet.vendor_fleet(users, roles, cars), pauses, "2025-07-15").collect()
