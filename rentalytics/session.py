@@ -38,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "rentalytics",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Streaming de-duplication keeps every seen payment id: keep that state on disk.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     return builder.getOrCreate()
 
