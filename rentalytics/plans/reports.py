@@ -1,7 +1,7 @@
 """Runnable reports over a folder of marketplace tables.
 
 Each function takes a session and the folder that holds one ``<table>.parquet`` per
-table, and returns the report as a DataFrame. Parameters default to the reference
+table, and returns the report as a DataFrame. Parameters default to an example
 run of the report (its example dates); callers pass their own.
 """
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from rentalytics.operators import daily
-from rentalytics.plans import reference_sql, reports
+from rentalytics.plans import reports, sql_statements
 from rentalytics.sources.tables import Tables
 
 from helpers import diff, duck_rows, same_bag, spark_rows
@@ -13,7 +13,7 @@ from helpers import diff, duck_rows, same_bag, spark_rows
 def test_day_wise_matches_sql(spark, sf001):
     df = reports.day_wise_analytics(spark, sf001)
     got = spark_rows(df)
-    want = duck_rows(sf001, reference_sql.statement("day_wise_analytics"))
+    want = duck_rows(sf001, sql_statements.statement("day_wise_analytics"))
     assert len(got) == 90
     assert same_bag(got, want), diff(got, want)
     assert any(r[1] for r in got) and any(r[2] for r in got)
