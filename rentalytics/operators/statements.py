@@ -27,6 +27,16 @@ def _trip_order():
     return F.coalesce(F.col("booking_start_date"), ts_lit(EPOCH))
 
 
+def _details_then_total(details: DataFrame, total: DataFrame) -> DataFrame:
+    """Detail lines sorted by trip start then payment id, followed by the total line.
+
+    Only the details are range-sorted; the one-row total is appended after them, and a
+    union keeps its inputs' partitions in order, so the total line comes last.
+    """
+    ordered = details.orderBy("_trip", "payment_id").drop("_trip")
+    return ordered.unionByName(total.drop("_trip"))
+
+
 def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
     """Settlement statement: one line per payment in trip order, then a total line.
 
@@ -58,8 +68,7 @@ def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
           ("from_date", "to_date", "vendor_name", "customer_name", "payment_status")],
         *STATEMENT_AMOUNTS, F.lit(True).alias("is_total"),
         F.lit(None).cast("timestamp_ntz").alias("_trip"))
-    out = details.unionByName(total)
-    return out.orderBy("is_total", "_trip", "payment_id").drop("_trip")
+    return _details_then_total(details, total)
 
 
 def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral: str = "",
@@ -96,7 +105,7 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
         F.lit(None).cast("string").alias("referral"), F.lit(None).cast("string").alias("trip_status"),
         "total_cash", F.lit(None).cast("string").alias("remark"), F.lit(True).alias("is_total"),
         F.lit(None).cast("timestamp_ntz").alias("_trip"))
-    return details.unionByName(total).orderBy("is_total", "_trip", "payment_id").drop("_trip")
+    return _details_then_total(details, total)
 
 
 def formatted_payout_ledger(ledger: DataFrame) -> DataFrame:

@@ -76,3 +76,17 @@ def test_sales_backfill_equals_each_morning_run(spark, sf001):
             got = back[(day, row["label"])]
             assert {k: got[k] for k in row.asDict()} == row.asDict(), (day, row["label"])
         day += dt.timedelta(days=1)
+
+
+def test_statement_rows_come_in_trip_order_with_the_total_last(spark, sf001):
+    import datetime as dt
+
+    from rentalytics.operators import statements
+
+    ledger = payouts.payout_ledger(Tables(spark, sf001))
+    starts = {r["payment_id"]: r["booking_start_date"] or dt.datetime(1970, 1, 1)
+              for r in ledger.select("payment_id", "booking_start_date").collect()}
+    rows = statements.payment_statement(ledger).collect()
+    assert rows[-1]["is_total"] and not any(r["is_total"] for r in rows[:-1])
+    ids = [r["payment_id"] for r in rows[:-1]]
+    assert ids == sorted(starts, key=lambda p: (starts[p], p))
