@@ -207,7 +207,7 @@ def apply_transaction_deletes(spark: SparkSession, base: str, root: str, now) ->
 
 def resolve_payout_requests(spark: SparkSession, base: str, root: str) -> dict:
     t = Tables(spark, base)
-    commands, rejected = changes.resolve_payees(payouts.payout_ledger(t), t.change_requests)
+    commands, rejected = changes.resolve_payees(payouts.payout_base(t), t.change_requests)
     sinks.publish(spark, root, {"commands": commands, "rejected": rejected}, key="payout_requests")
     return {n: sinks.read_published(spark, root, n, key="payout_requests")
             for n in ("commands", "rejected")}

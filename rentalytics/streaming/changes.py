@@ -69,7 +69,7 @@ class ChangeApplier:
         replies = reply_attempts(t.gateway_responses)
         trackers, r5 = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
                                               replies)
-        commands, r6 = changes.resolve_payees(payouts.payout_ledger(t, replies=replies), requests)
+        commands, r6 = changes.resolve_payees(payouts.payout_base(t), requests)
         decisions = applied_decisions(requests, [r1, r2, r3, r4, r5, r6])
         frames = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                   "account_transactions": ledger, "payment_tracker": trackers,
