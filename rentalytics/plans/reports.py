@@ -272,6 +272,11 @@ def payout_ledger(spark: SparkSession, base: str) -> DataFrame:
     return ledger(spark, base)
 
 
+def payout_ledger_table(spark: SparkSession, base: str) -> DataFrame:
+    """Build the payout ledger, publish it as a table for later jobs, and read it back."""
+    return jobs.build_payout_ledger(spark, base, job_folder(spark, "payout_ledger", fresh=True))
+
+
 def settlement_amounts(spark: SparkSession, base: str) -> DataFrame:
     return payouts.settlement_amounts(ledger(spark, base))
 
