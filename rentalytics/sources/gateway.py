@@ -1,13 +1,13 @@
-"""Landed payment-gateway replies, flattened to one row per payment attempt.
+"""Landed payment-gateway replies, parsed into the payment attempts of each order.
 
 The gateway answers a lookup by order id with a JSON array of attempts. Replies are
 landed beside the other tables (``gateway_responses``: order_id, http_status, body)
 instead of being fetched per row while a report runs.
 
-Parsing the JSON text is the one step done in Python: Spark's JSON readers rewrite
-numbers (``2473.20`` becomes ``2473.2``) and cannot tell a JSON null from an absent
-key in one pass, while ids and amounts must be compared and reported exactly as the
-gateway wrote them. The helper runs on the executors over Arrow batches
+Parsing the JSON text is the one step done in Python: ids and amounts must be compared
+and reported exactly as the gateway wrote them, and both of Spark's readers rewrite
+numbers (``2473.20`` becomes ``2473.2``); ``from_json`` also cannot tell a JSON null
+from an absent amount. The helper runs on the executors over Arrow batches
 (``mapInArrow``) and returns each reply's attempts as an array; choosing an attempt,
 exploding and joining stay in Spark.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def _reject_constant(token):
     raise ValueError(f"not JSON: {token}")
 
