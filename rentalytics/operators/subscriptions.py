@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY_OUT, display_name, is_live, js_trim, sum_money
+from ..functions.columns import display_name, is_live, js_trim, sum_money
 from .combine import left_lookup
 
 

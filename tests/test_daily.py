@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from rentalytics.operators import daily
 from rentalytics.plans import reports, sql_statements

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 import tempfile
-from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
