@@ -53,8 +53,11 @@ def work_root(spark: SparkSession) -> str:
     folder, so that later calls in the same session share it.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        # Named in the configuration but not yet registered with the context.
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or registered
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
