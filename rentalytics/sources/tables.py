@@ -14,13 +14,29 @@ from ..schemas import OPTIONAL_TABLES, SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
+    """Where a table lives under ``base``: ``<name>.parquet`` (a file or folder)."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def resolve_table_path(spark: SparkSession, base: str, name: str) -> str:
+    """``<name>.parquet`` when present, else a folder named ``<name>`` (many part files)."""
+    path = table_path(base, name)
+    if _path_exists(spark, path):
+        return path
+    folder = f"{base.rstrip('/')}/{name}"
+    return folder if _path_exists(spark, folder) else path
+
+
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared columns and types, in declared order."""
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base, name))
+    df = spark.read.schema(schema).parquet(resolve_table_path(spark, base, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -52,10 +68,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, base: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return _path_exists(spark, resolve_table_path(spark, base, name))
 
 
 class Tables:

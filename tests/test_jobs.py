@@ -204,3 +204,15 @@ def test_change_stream_orders_appends_and_deletes_within_a_batch(spark, sf0001):
     state = change_stream.read_state(spark, root, "account_transactions")
     assert state.filter(f"id = {top + 20}").collect()[0]["row_status"] == 1
     assert "__created_seq" not in state.columns
+
+
+def test_tables_read_from_a_folder_of_part_files(spark, sf0001):
+    folder = scratch()
+    table = pq.read_table(os.path.join(sf0001, "payment.parquet"))
+    os.makedirs(os.path.join(folder, "payment"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "payment", "part-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "payment", "part-1.parquet"))
+    t = Tables(spark, folder)
+    assert t.has("payment") and not t.has("users")
+    assert t.payment.count() == table.num_rows
