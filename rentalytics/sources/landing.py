@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from ..schemas import KEYS, SCHEMAS, TABLE_NAMES
 from . import sinks
-from .tables import table_path
+from .tables import resolve_table_path
 
 
 def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(table_path(base, name))
+        return spark.read.schema(schema).parquet(resolve_table_path(spark, base, name))
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     reader = spark.read.schema(text)
     if fmt == "csv":
