@@ -2,9 +2,11 @@
 
 The request table is read as a file stream. Each micro-batch is applied to the current
 snapshots of the tables it changes, in seq order, with the same rules as the bulk jobs
-(``operators.changes``); the next snapshots and the batch's decisions are then
-published together as one version named after the batch. A retried batch rewrites the
-same version, and the checkpoint keeps committed batches from being applied twice.
+(``operators.changes``); the next snapshots of the tables the batch touches and the
+batch's decisions are then published together as one version named after the batch.
+A small manifest per version says where each table's current snapshot lives, so tables
+a batch does not touch are not rewritten. A retried batch rewrites the same version,
+and the checkpoint keeps committed batches from being applied twice.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from ..operators import changes, payouts
 from ..schemas import SCHEMAS
 from ..sources import sinks
 from ..sources.gateway import reply_attempts
-from ..sources.tables import Tables
+from ..functions.frames import literal_frame
+from ..sources.tables import Tables, resolve_table_path
 
 STATE_TABLES = ["vendor_car_listings", "vendor_cars", "subscriptions", "account_transactions",
                 "payment_tracker"]
@@ -27,16 +30,38 @@ def batch_version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+# Which request kinds change which snapshot.
+TOUCHED_BY = {
+    "vendor_car_listings": {"listing_end_date"},
+    "vendor_cars": {"listing_end_date"},
+    "subscriptions": {"subscription_end_date"},
+    "account_transactions": {"new_transaction", "delete_transaction"},
+    "payment_tracker": {"payout"},
+}
+MANIFEST_SCHEMA = "name string, path string"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    return [v for v in sinks.list_names(spark, f"{root}/_commits/{STATE_KEY}") if not v.startswith(".")]
+
+
+def manifest(spark: SparkSession, root: str, version: str) -> dict[str, str]:
+    """Where each state table's snapshot of a version lives (a handful of rows)."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/{STATE_KEY}/{version}/_manifest").collect()
+    return {r["name"]: r["path"] for r in rows}
+
+
+def current_paths(spark: SparkSession, root: str, before_batch: int) -> dict[str, str]:
+    """Snapshot paths as of the last batch committed before ``before_batch``; empty at start."""
+    done = [v for v in committed_versions(spark, root) if v < batch_version(before_batch)]
+    return manifest(spark, root, done[-1]) if done else {}
+
+
 def current_tables(spark: SparkSession, base: str, root: str, before_batch: int) -> Tables:
     """Snapshots as of the last batch committed before ``before_batch`` (else the extracts)."""
     t = Tables(spark, base)
-    done = [v for v in sinks.list_names(spark, f"{root}/_commits/{STATE_KEY}")
-            if not v.startswith(".") and v < batch_version(before_batch)]
-    if not done:
-        return t
-    version = done[-1]
-    return t.replace(**{n: spark.read.schema(SCHEMAS[n]).parquet(f"{root}/{STATE_KEY}/{version}/{n}")
-                        for n in STATE_TABLES})
+    paths = current_paths(spark, root, before_batch)
+    return t.replace(**{n: spark.read.schema(SCHEMAS[n]).parquet(p) for n, p in paths.items()})
 
 
 def applied_decisions(requests: DataFrame, rejected: list[DataFrame]) -> DataFrame:
@@ -60,6 +85,8 @@ class ChangeApplier:
         spark = batch.sparkSession
         t = current_tables(spark, self.base, self.root, batch_id)
         requests = batch.select(*[f.name for f in SCHEMAS["change_requests"].fields])
+        # The kinds present in this batch (at most a handful of values).
+        kinds = {r["kind"] for r in requests.select("kind").distinct().collect()}
         listings, edited, r1 = changes.set_listing_end_dates(t.vendor_car_listings, requests, self.as_of, self.now)
         cars = changes.reactivate_cars(t.vendor_cars, edited, self.now)
         subs, r2 = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
@@ -71,12 +98,21 @@ class ChangeApplier:
                                               replies)
         commands, r6 = changes.resolve_payees(payouts.payout_base(t), requests)
         decisions = applied_decisions(requests, [r1, r2, r3, r4, r5, r6])
-        frames = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
-                  "account_transactions": ledger, "payment_tracker": trackers,
-                  "payout_commands": commands, "decisions": decisions}
+        snapshots = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
+                     "account_transactions": ledger, "payment_tracker": trackers}
         version = batch_version(batch_id)
-        for name, df in frames.items():
-            sinks.write_table(df, f"{self.root}/{STATE_KEY}/{version}/{name}")
+        folder = f"{self.root}/{STATE_KEY}/{version}"
+        paths = current_paths(spark, self.root, batch_id)
+        for name, df in snapshots.items():
+            if TOUCHED_BY[name] & kinds:
+                sinks.write_table(df, f"{folder}/{name}")
+                paths[name] = f"{folder}/{name}"
+            elif name not in paths:
+                paths[name] = resolve_table_path(spark, self.base, name)
+        for name, df in (("payout_commands", commands), ("decisions", decisions)):
+            sinks.write_table(df, f"{folder}/{name}")
+        sinks.write_table(literal_frame(spark, sorted(paths.items()), MANIFEST_SCHEMA), f"{folder}/_manifest",
+                          "json")
         marker = f"{self.root}/_commits/{STATE_KEY}/{version}"
         if not sinks.path_exists(spark, marker):
             sinks.touch(spark, marker)
@@ -110,4 +146,8 @@ def read_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return sinks.read_published(spark, root, name, key=STATE_KEY)
+    """The current snapshot of one state table after the last committed batch."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed batch under {root}")
+    return spark.read.schema(SCHEMAS[name]).parquet(manifest(spark, root, versions[-1])[name])

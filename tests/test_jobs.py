@@ -216,3 +216,27 @@ def test_tables_read_from_a_folder_of_part_files(spark, sf0001):
     t = Tables(spark, folder)
     assert t.has("payment") and not t.has("users")
     assert t.payment.count() == table.num_rows
+
+
+def test_change_stream_over_two_batches_equals_bulk_jobs(spark, sf001):
+    from rentalytics.operators import changes
+
+    requests = pq.read_table(os.path.join(sf001, "change_requests.parquet")).sort_by("seq")
+    half = requests.num_rows // 2
+    src, root = scratch(), scratch()
+    pq.write_table(requests.slice(0, half), os.path.join(src, "part-0.parquet"))
+    pq.write_table(requests.slice(half), os.path.join(src, "part-1.parquet"))
+    q = change_stream.start_change_stream(spark, sf001, src, root, "2025-06-30", "2025-06-30 12:00:00",
+                                          file_glob=None, max_files_per_trigger=1)
+    q.awaitTermination()
+    assert len(change_stream.committed_versions(spark, root)) == 2
+    t = Tables(spark, sf001)
+    listings, edited, _ = changes.set_listing_end_dates(t.vendor_car_listings, t.change_requests, "2025-06-30",
+                                                        "2025-06-30 12:00:00")
+    subs, _ = changes.set_subscription_end_dates(t.subscriptions, t.change_requests, "2025-06-30",
+                                                 "2025-06-30 12:00:00")
+    assert same_bag(spark_rows(change_stream.read_state(spark, root, "vendor_car_listings")), spark_rows(listings))
+    assert same_bag(spark_rows(change_stream.read_state(spark, root, "subscriptions")), spark_rows(subs))
+    cars = changes.reactivate_cars(t.vendor_cars, edited, "2025-06-30 12:00:00")
+    assert same_bag(spark_rows(change_stream.read_state(spark, root, "vendor_cars")), spark_rows(cars))
+    assert change_stream.read_decisions(spark, root).count() == requests.num_rows
