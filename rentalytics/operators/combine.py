@@ -23,11 +23,13 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 def attach_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame to every row of ``rows``.
 
-    The one-row side has a proven size of one row, so it is broadcast.
+    The one row is packed into a struct and read as a scalar subquery: Spark computes
+    it once and hands the value to every task, with no join of any kind.
     """
-    key = "__one_row_key"
-    return rows.withColumn(key, F.lit(1)).join(
-        F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner").drop(key)
+    packed = "__constants"
+    value = one_row.select(F.struct(*one_row.columns).alias(packed)).scalar()
+    return rows.withColumn(packed, value).select(
+        *rows.columns, *[F.col(f"{packed}.{c}").alias(c) for c in one_row.columns])
 
 
 # Buckets over which rows with a NULL lookup key are spread.

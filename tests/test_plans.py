@@ -79,3 +79,29 @@ def test_quantiles_are_actual_amounts_near_their_rank(spark, sf001):
             ranks = [i for i, x in enumerate(values) if x == v]
             tol = max(1, 0.01 * n)
             assert ranks and min(abs(r - frac * n) for r in ranks) <= tol + 1
+
+
+READ_ONLY_REPORTS = [
+    "successful_payments", "payments_in_date_range", "dedupe_payments", "paid_bookings", "primary_role",
+    "daily_registrations", "daily_booking_revenue", "daily_deletions", "fill_days", "day_wise_analytics",
+    "day_wise_totals", "day_wise_preset", "daily_bookings_series", "daily_earnings_series", "booking_totals",
+    "role_totals", "pending_amount", "deleted_totals", "dashboard_summary", "period_sales", "overall_totals",
+    "sales_report", "sales_report_backfill", "completed_booking_sample", "latest_tracker", "payout_balance",
+    "subscription_revenue", "ledger_totals", "account_summary", "recent_transactions", "billable_subscriptions",
+    "subscription_list", "subscription_status_class", "subscription_kpis", "vendor_fleet",
+    "listing_history_counts", "best_listing", "latest_subscription", "car_listing_status",
+    "subscription_date_status", "vendor_listings", "car_presence_segments", "filter_vendor_listings",
+    "gateway_attempts", "gateway_amounts", "payout_base", "payout_ledger", "settlement_amounts",
+    "advance_reconciliation", "filter_payouts", "payout_kpis", "payout_proposals", "vendor_payout_summary",
+    "gateway_mismatch_report", "payment_statement", "formatted_payout_ledger", "booking_status_domain",
+    "validate_commands", "approx_daily_paying_customers", "approx_vendor_payment_quantiles",
+    "approx_dashboard_summary", "active_pauses", "pause_details", "missing_table_fallback",
+]
+
+
+def test_no_report_plans_a_cartesian_product(spark, sf0001):
+    from rentalytics.plans import reports
+
+    for name in READ_ONLY_REPORTS:
+        plan = plan_text(getattr(reports, name)(spark, sf0001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
