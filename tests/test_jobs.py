@@ -240,3 +240,20 @@ def test_change_stream_over_two_batches_equals_bulk_jobs(spark, sf001):
     cars = changes.reactivate_cars(t.vendor_cars, edited, "2025-06-30 12:00:00")
     assert same_bag(spark_rows(change_stream.read_state(spark, root, "vendor_cars")), spark_rows(cars))
     assert change_stream.read_decisions(spark, root).count() == requests.num_rows
+
+
+def test_landing_from_json_lines(spark):
+    src = scratch()
+    # Made-up ledger rows for the test: good, repeated, a bad amount and a missing id.
+    lines = [
+        '{"id": "1", "transaction_type": "EXPENSE", "amount": "10.50", "row_status": "0"}',
+        '{"id": "1", "transaction_type": "EXPENSE", "amount": "10.50", "row_status": "0"}',
+        '{"id": "2", "transaction_type": "EXPENSE", "amount": "ten", "row_status": "0"}',
+        '{"transaction_type": "MONEY_ADDED", "amount": "5", "row_status": "0"}',
+    ]
+    with open(os.path.join(src, "account_transactions.json"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    raw, loaded, quarantined = landing.land_table(spark, src, "account_transactions", "json")
+    assert raw.count() == 4
+    assert [(r["id"], str(r["amount"])) for r in loaded.collect()] == [(1, "10.50")]
+    assert sorted(r["reason"] for r in quarantined.collect()) == ["bad_amount", "no_key"]
