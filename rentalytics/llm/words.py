@@ -41,7 +41,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of an Arrow string array and its n+1 offsets into them; null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary())
+    texts = pc.fill_null(texts, b"") if texts.null_count else texts
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -68,16 +69,24 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each word's bytes: a polynomial from prefix sums, brought to a common power."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up = powers(_BASE, len(raw))
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(((_LOWER[raw] if lower else raw.astype(np.uint64)) + np.uint64(1)) * up, out=sums[1:])
-        down = powers(pow(_BASE, -1, 2**64), int(starts[-1]) + 1)
-        return mix((sums[ends] - sums[starts]) * down[starts])
+class Substrings:
+    """Hashes of any substrings of some bytes, from one pass of prefix sums."""
+
+    def __init__(self, raw: np.ndarray):
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        with np.errstate(over="ignore"):
+            np.cumsum((raw + np.uint64(1)) * powers(_BASE, len(raw)), out=self.sums[1:])
+        self.down = powers(pow(_BASE, -1, 2**64), len(raw) + 1)
+
+    def hashes(self, starts, ends) -> np.ndarray:
+        """A 64-bit hash of each raw[start:end], wherever it stands. Arguments: indexes or slices."""
+        with np.errstate(over="ignore"):
+            return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z taken as a-z."""
+    return Substrings(_LOWER[raw]).hashes(starts, ends)
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
