@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard, repeats
+from . import contamination, jaccard, language, packing, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out():
+    """Documents that no model learns from: a fifth of them, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def learning_labels(labels: DataFrame, column: str) -> DataFrame:
+    return labels.filter(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by a ranking learned from labelled pairs."""
+    docs = table(spark, folder, "documents")
+    model = quality.learn_quality(docs, learning_labels(table(spark, folder, "labels"), "quality"))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.CUT_SCORE).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document by a lexicon learned from labels."""
+    docs = table(spark, folder, "documents")
+    lexicon = toxicity.learn_lexicon(docs, learning_labels(table(spark, folder, "labels"), "toxic"))
+    scores = toxicity.score_toxicity(docs, lexicon)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document by string kernels learned from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    found = language.predict_language(docs, language.learn_languages(docs, learning_labels(docs, "lang")))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose five-word shingles overlap by 80 % or more."""
     return jaccard.similar_classes(table(spark, folder, "documents"))
@@ -21,3 +55,13 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice in the corpus."""
     left = repeats.remove_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, changed words included."""
+    return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents placed in sequences of 4096 tokens; the tokenizer is found through TOKENIZER_DIR."""
+    return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

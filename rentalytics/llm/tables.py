@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,15 +88,10 @@ def components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
-def rows_function(build: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """A function for mapInArrow that turns each batch into one batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield build(batch)
-
-    return run
+def drawn(labels: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows (doc_id, label) with a label, drawn by the hash of doc_id; one for each doc_id."""
+    one = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    return one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
 def ragged(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
