@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, jaccard, language, packing, quality, repeats, toxicity
+from ..functions.frames import literal_frame
+from . import contamination, jaccard, language, neighbours, packing, quality, repeats, sharding, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents placed in sequences of 4096 tokens; the tokenizer is found through TOKENIZER_DIR."""
     return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, none over 64 MiB of text."""
+    docs = table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("size"))
+    return sharding.assign_shards(docs, "doc_id", F.col("size"))
+
+
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by the longest host and path rule that fits their url."""
+    return urls.judge_urls(table(spark, folder, "pages"), literal_frame(spark, URL_RULES, "rule string, verdict string"))

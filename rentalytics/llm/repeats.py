@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .tables import stored, whole_groups
 from .words import SLICE_BYTES, Substrings, mix, slices, text_bytes
@@ -178,18 +179,22 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST_CONTEXTS, carry: str | None = None) -> DataFrame:
     """`docs` without every byte that lies in a string of `length` bytes starting anywhere else too.
 
     Texts are taken as UTF-8 bytes (null as empty) and strings never cross texts. Every occurrence
     goes, the first too, overlapping ones as well, judged on the texts as they came. Returns
     doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary: what is left,
     which may start or end inside a character). One row for each row given, repeated rows and
-    repeated doc_ids included; other columns are ignored.
+    repeated doc_ids included. Other columns are ignored, but for `carry`, which is handed on.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    carried = [F.col(carry).alias("carried")] if carry else []
+    texts = docs.select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(texts, length, most_contexts).groupBy("row").agg(F.collect_set(F.struct("start", "bytes")).alias("spans"))
-    joined = texts.join(spans, "row", "left").select("doc_id", "text", "spans")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(_removed, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = texts.join(spans, "row", "left").drop("row")
+    schema = joined.drop("text", "spans").schema
+    for name, kind in (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())):
+        schema = schema.add(name, kind)
+    left = joined.mapInArrow(_removed, schema)
+    return left.withColumnRenamed("carried", carry) if carry else left
