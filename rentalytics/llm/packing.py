@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,17 @@ STEPS = 200  # fillings tried for one sequence at most; the best of them is take
 KNOWN_WORDS = 500_000
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[np.r_[65:91, 97:123]] = True
+_MARK = np.zeros(256, bool)
+_MARK[33:127] = ~_LETTER[33:127]
+_MARK[ord("|")] = False  # part of the tokenizers' special words, such as <|endoftext|>
+
+
 class WordTokens:
-    """Token ids of texts by a tokenizer that never joins words across white space.
+    """Token ids of texts by a tokenizer that never joins letters with what follows them.
 
-    Each distinct word is tokenized once and remembered.
+    Each distinct word, and each run of marks behind one, is tokenized once and remembered.
     """
 
     def __init__(self, definition: str):
@@ -48,8 +56,8 @@ class WordTokens:
         self.first = np.array([0, 1], np.int64)  # entry 0 is the end of a text
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         place = len(self.first) - 1 + np.arange(len(found))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(ids) for ids in found])])
         words, places = np.concatenate([self.words, hashes]), np.concatenate([self.place, place])
@@ -61,7 +69,9 @@ class WordTokens:
         raw, offsets = text_bytes(column)
         for first, last in slices(offsets):
             part, at = raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-            starts, ends, bounds = word_spans(part, at)
+            marks = np.zeros(len(part), bool)
+            marks[1:] = _LETTER[part[:-1]] & _MARK[part[1:]]
+            starts, ends, bounds = word_spans(part, at, marks)
             hashes, one, word = np.unique(word_hashes(part, starts, ends), return_index=True, return_inverse=True)
             if len(self.words) > KNOWN_WORDS:
                 self.forget()
@@ -167,8 +177,8 @@ def _packed(capacity: int):
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Place all documents in sequences of at most `capacity` tokens.
 
-    `tokenizer` is the path of a tokenizer definition (JSON) that never joins words across white space. A
-    document's tokens end with END; a null or empty text has this one only. Documents longer than
+    `tokenizer` is the path of a tokenizer definition (JSON) that never joins letters with the white space or marks
+    behind them. A document's tokens end with END; a null or empty text has this one only. Documents longer than
     `capacity` are cut into full pieces and a rest. Returns doc_id, piece, start, length, ids_crc32,
     sequence_id and offset, one row for each piece. Repeated rows are placed as often as they
     occur; other columns are ignored.

@@ -58,12 +58,17 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the n+1 offsets of the texts into the words."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the n+1 offsets of the texts into the words.
+
+    Words are also cut before the bytes that `cuts` marks.
+    """
     inside = np.zeros(len(raw) + 2, bool)
     inside[1:-1] = ~_SPACES[raw]
     joined = inside[1:] & inside[:-1]  # bytes k-1 and k lie in one word
     joined[offsets] = False
+    if cuts is not None:
+        joined[:-1][cuts] = False
     starts = np.flatnonzero(inside[1:-1] & ~joined[:-1])
     ends = np.flatnonzero(inside[1:-1] & ~joined[1:]) + 1
     return starts, ends, np.searchsorted(starts, offsets)
