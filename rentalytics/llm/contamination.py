@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import in_batches, stored
 from .words import mix, slices, text_bytes, word_hashes, word_spans
 
 MASKS = ("11011011", "1101001101", "10110100011")
@@ -142,7 +142,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = STRETCH,
     items = benchmark.select("item_id", F.col("text").cast("string"))
     item_seeds = items.mapInArrow(_item_seeds, f"item {own}, item_at int, seed long").distinct()
     bits = spark.sparkContext.broadcast(seed_filter(item_seeds))
-    regions = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_regions(bits), f"doc_id {kind}, start long, words array<long>, hits array<struct<at:int,seed:long>>")
+    regions = in_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(_regions(bits), f"doc_id {kind}, start long, words array<long>, hits array<struct<at:int,seed:long>>")
     regions = stored(regions.withColumn("region", F.xxhash64("doc_id", "start", "words")), "regions")
     hits = regions.select("region", F.explode("hits").alias("hit")).select("region", "hit.*")
     hits = hits.join(item_seeds, "seed").select("region", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

@@ -24,24 +24,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import components, ragged, roots, stored, whole_groups
+from .tables import components, in_batches, ragged, roots, stored, whole_groups
 from .words import mix, shingle_sets
 
 COMMON_AT = 10  # texts that must hold a shingle before it counts as common
 COMMON_MOST = 1 << 18  # common shingles kept (the most frequent), which bounds their broadcast to 2 MB
+TOGETHER = 4 << 20  # shingles among which a scan task looks for repeated ones
 PART = 2048  # sets of one neighbourhood that one task compares with as many others
 LEAF = 48
 
 
 def _repeated(width: int):
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        values.sort()
+        values, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts + 1)], ["shingle", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            sets = [values for _, _, values, _ in shingle_sets(batch.column(0), width)]
-            values = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-            counts = np.diff(np.append(first, len(values)))
-            some = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(values[first[some]].view(np.int64)), pa.array(counts[some])], ["shingle", "n"])
+            for _, _, values, _ in shingle_sets(batch.column(0), width):
+                held.append(values)
+                if sum(map(len, held)) >= TOGETHER:
+                    yield counted(held)
+                    held = []
+        yield counted(held)
 
     return run
 
@@ -50,7 +58,7 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Shingles that many texts hold, most frequent last.
 
     Scan tasks report the shingles that they meet more than once, so a shingle is only missed
-    if it is in about as few texts as there are scan batches. The order is a matter of speed:
+    if it is in about as few texts as there are such lots. The order is a matter of speed:
     any order gives the same links.
     """
     found = texts.mapInArrow(_repeated(width), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -197,7 +205,7 @@ def similar_classes(docs: DataFrame, percent: int = 80, width: int = 5, part: in
     gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = in_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = spark.sparkContext.broadcast(common_shingles(texts.select("text"), width))
     every = stored(texts.mapInArrow(_described(width, percent, common), "doc_id long, n long, sum_a long, sum_b long, rare array<long>, often array<long>, point binary"), "shingles")
     content = ["sum_a", "sum_b", "n"]

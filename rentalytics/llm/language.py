@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import drawn
+from .tables import drawn, in_batches
 from .words import SLICE_BYTES, mix, slices, text_bytes
 
 SAMPLE = 3000  # labelled texts that a model is fitted on at most
@@ -93,7 +93,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Languages:
     """Fit on `labels` (doc_id, label: a language name); at most `sample` of them, drawn by hash."""
     known = drawn(labels, sample).select("doc_id", F.col("label").alias("lang"))
-    found = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "lang").mapInArrow(_sampled, "bits binary, lang string").toPandas()
+    found = in_batches(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "lang").mapInArrow(_sampled, "bits binary, lang string").toPandas()
     bits = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8)).reshape(-1, len(LENGTHS), BITS)
     return fit(bits, found["lang"].to_numpy())
 
@@ -116,4 +116,4 @@ def predict_language(docs: DataFrame, model: Languages) -> DataFrame:
 
     text = F.col("text").cast("string")
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select("doc_id", text.alias("text"), lettered).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return in_batches(docs).select("doc_id", text.alias("text"), lettered).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")

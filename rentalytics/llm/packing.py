@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import in_batches
 from .words import slices, text_bytes, word_hashes, word_spans
 
 CAPACITY = 4096
@@ -27,6 +28,7 @@ END = 1
 GROUP = 50_000  # pieces that one task packs together
 STEPS = 200  # fillings tried for one sequence at most; the best of them is taken
 KNOWN_WORDS = 500_000
+SLICE = 2 << 20  # bytes of text whose new words are learned together
 
 
 _LETTER = np.zeros(256, bool)
@@ -67,7 +69,7 @@ class WordTokens:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """First row, ids and offsets for each slice of the texts; every text ends with END."""
         raw, offsets = text_bytes(column)
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, SLICE):
             part, at = raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             marks = np.zeros(len(part), bool)
             marks[1:] = _LETTER[part[:-1]] & _MARK[part[1:]]
@@ -187,6 +189,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    pieces = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_pieces(definition, capacity), schema)
+    pieces = in_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(_pieces(definition, capacity), schema)
     groups = max(1, -(-docs.count() // GROUP))
     return pieces.repartition(groups, "doc_id", "piece", "ids_crc32").mapInArrow(_packed(capacity), f"{schema}, sequence_id long, offset long")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import stored, whole_groups
+from .tables import in_batches, stored, whole_groups
 from .words import SLICE_BYTES, Substrings, mix, slices, text_bytes
 
 ANCHOR = 32
@@ -189,7 +189,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST
     repeated doc_ids included. Other columns are ignored, but for `carry`, which is handed on.
     """
     carried = [F.col(carry).alias("carried")] if carry else []
-    texts = docs.select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = in_batches(docs).select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(texts, length, most_contexts).groupBy("row").agg(F.collect_set(F.struct("start", "bytes")).alias("spans"))
     joined = texts.join(spans, "row", "left").drop("row")

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from ..session import job_folder
 
 
+def in_batches(docs: DataFrame, size: str = "8m") -> DataFrame:
+    """`docs`, after telling its session to hand Python tasks at most about `size` bytes at once.
+
+    Long texts would else fill a worker's memory, as batches are mainly bounded by rows.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder of the shared work folder and read it back.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import drawn
+from .tables import drawn, in_batches
 
 SAMPLE = 20_000  # labelled texts that a lexicon is learned from at most
 CANDIDATES = 20_000  # stems considered at most, those of most toxic texts first
@@ -106,7 +106,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exce
     it, not texts, keeps other words of a much-copied toxic text out.
     """
     known = drawn(labels, sample).select("doc_id", (F.col("label") > 0).alias("toxic"))
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "toxic").dropDuplicates()
+    texts = in_batches(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "toxic").dropDuplicates()
     counts = texts.mapInArrow(_stems, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     able = counts.filter("toxic >= 3 and toxic > 9 * clean").orderBy(F.desc("toxic"), "stem").limit(CANDIDATES).toPandas()
     able = {s: (t, c) for s, t, c in able.itertuples(index=False)}
@@ -159,4 +159,4 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             scores = [r / (r + lexicon.cut) for r in rates]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())], ["doc_id", "score", "rate"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, score double, rate double")
+    return in_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, score double, rate double")
