@@ -30,6 +30,7 @@ from .words import SLICE_BYTES, Substrings, mix, slices, text_bytes
 
 ANCHOR = 32
 MOST_CONTEXTS = 20_000  # contexts of one anchor that one task merges; more are spread by string
+STRINGS = 500_000  # strings that a task compares at a time
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -84,33 +85,56 @@ def _samples(length: int):
     return run
 
 
-def _strings(table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each string in the contexts: the context's row, its place there, and a hash with its distance and anchor."""
-    raw, offsets = text_bytes(table.column("bytes").combine_chunks())
-    count, ahead = table.column("strings").to_numpy(), table.column("ahead").to_numpy()
-    row = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    at = offsets[row] + place
-    with np.errstate(over="ignore"):
-        distance = mix(table.column("anchor").to_numpy().view(np.uint64)[row] + (ahead[row] - place).astype(np.uint64))
-    return row, place, mix(Substrings(raw).hashes(at, at + length) ^ distance)
+def _strings(table: pa.Table, length: int, nearest: int, furthest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of each context whose distance to their sample is from `nearest` to less than `furthest`.
+
+    Returns the context's row, the string's place there, and a hash of content, distance and anchor.
+    """
+    strings, ahead = (table.column(k).to_numpy().astype(np.int64) for k in ("strings", "ahead"))
+    low, high = np.clip(ahead - furthest + 1, 0, strings), np.clip(ahead - nearest + 1, 0, strings)
+    row = np.repeat(np.arange(len(low), dtype=np.int32), high - low)
+    place = (np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)).astype(np.int32)
+    anchor = table.column("anchor").to_numpy().view(np.uint64)
+    found = []
+    for first in range(0, table.num_rows, 500):  # hashing takes much more room than its result
+        raw, offsets = text_bytes(table.column("bytes").slice(first, 500).combine_chunks())
+        own = slice(*np.searchsorted(row, [first, first + 500]))
+        at = offsets[row[own] - first] + place[own]
+        with np.errstate(over="ignore"):
+            distance = mix(anchor[row[own]] + (ahead[row[own]] - place[own]).astype(np.uint64))
+        found.append(mix(Substrings(raw).hashes(at, at + length) ^ distance))
+    return row, place, np.concatenate(found)
+
+
+def _lots(table: pa.Table, length: int) -> Iterator[tuple[pa.Table, int, int]]:
+    """Parts of a table of whole groups with about STRINGS strings: some groups, or of a large group some distances."""
+    anchor = table.column("anchor").to_numpy()
+    cuts = np.append(np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])), len(anchor))
+    total = np.concatenate([[0], np.cumsum(table.column("strings").to_numpy(), dtype=np.int64)])[cuts]
+    first = 0
+    while first < len(cuts) - 1:
+        last = max(first + 1, int(np.searchsorted(total, total[first] + STRINGS, "right")) - 1)
+        step = max(1, int(length * STRINGS / max(total[last] - total[first], STRINGS)))
+        for nearest in range(0, length, step):
+            yield table.slice(cuts[first], cuts[last] - cuts[first]), nearest, nearest + step
+        first = last
 
 
 def _merged(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            row, place, string = _strings(table, length)
+        for lot, nearest, furthest in (x for table in whole_groups(batches, "anchor") for x in _lots(table, length)):
+            row, place, string = _strings(lot, length, nearest, furthest)
             order = np.argsort(string, kind="stable")
-            same = string[order][1:] == string[order][:-1]
+            same = order[1:][string[order[1:]] == string[order[:-1]]], order[:-1][string[order[1:]] == string[order[:-1]]]
             twice = np.zeros(len(row), bool)
-            twice[order[1:][same]] = True
-            twice[order[:-1][same]] = True
-            twice &= (table.column("copies").to_numpy() == 1)[row]  # other contexts are known to be repeated
+            for rows in same:
+                twice[rows] = True
+            twice &= (lot.column("copies").to_numpy() == 1)[row]  # other contexts are known to be repeated
             at = np.flatnonzero(twice)
             new = np.flatnonzero(np.concatenate([[True], (row[at][1:] != row[at][:-1]) | (at[1:] != at[:-1] + 1)])) if len(at) else at
             one = at[new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(table.column("row").to_numpy()[row[one]]), pa.array(table.column("start").to_numpy()[row[one]] + place[one]), pa.array(np.diff(np.append(new, len(at))) + length - 1)],
+                [pa.array(lot.column("row").to_numpy()[row[one]]), pa.array(lot.column("start").to_numpy()[row[one]] + place[one]), pa.array(np.diff(np.append(new, len(at))) + length - 1)],
                 ["row", "start", "bytes"],
             )
 
@@ -122,7 +146,7 @@ def _spread(length: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 table = pa.Table.from_batches([batch.slice(at, 1000)])
-                row, place, string = _strings(table, length)
+                row, place, string = _strings(table, length, 0, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(string.view(np.int64)), pa.array(table.column("row").to_numpy()[row]), pa.array(table.column("start").to_numpy()[row] + place), pa.array(table.column("copies").to_numpy()[row])],
                     ["string", "row", "start", "copies"],
