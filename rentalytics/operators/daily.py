@@ -16,9 +16,6 @@ from ..functions.columns import MONEY_OUT, as_date, sum_money, within_days
 from ..settings import CUSTOMER_ROLE, DEFAULT_SERIES_DAYS, VENDOR_ROLE
 from .payments import booking_payments, primary_role, successful_payments
 
-# Calendars up to this many days are broadcast to the joins that align measures on them.
-BROADCAST_DAYS_LIMIT = 200_000
-
 DAY_WISE_MEASURES = [
     ("total_bookings", "bigint"),
     ("total_users", "bigint"),
@@ -42,20 +39,15 @@ def calendar(spark: SparkSession, start, end, name: str = "day") -> DataFrame:
         F.date_add(F.lit(lo), F.col("id").cast("int")).alias(name))
 
 
-def _maybe_broadcast(df: DataFrame, days: int) -> DataFrame:
-    return F.broadcast(df) if days <= BROADCAST_DAYS_LIMIT else df
-
-
 def fill_days(spark: SparkSession, daily: DataFrame, start, end, day_col: str = "day",
               zeros: dict[str, str] | None = None) -> DataFrame:
     """Align a sparse per-day frame on the dense calendar, with 0 for missing measures.
 
     ``zeros`` maps measure columns to their output type; days outside the range drop out.
     """
-    n = day_count(start, end)
     spine = calendar(spark, start, end, day_col)
     measures = zeros or {c: None for c in daily.columns if c != day_col}
-    joined = spine.join(_maybe_broadcast(daily, n), day_col, "left")
+    joined = spine.join(daily, day_col, "left")
     out = [F.col(day_col)]
     for c, dtype in measures.items():
         v = F.coalesce(F.col(c), F.lit(0))
@@ -111,15 +103,14 @@ def day_wise_analytics(t, start, end) -> DataFrame:
     ``t`` is a ``Tables`` catalog. One row per day from start to end; none if start > end.
     """
     spark = t.spark
-    n = day_count(start, end)
     revenue = daily_booking_revenue(t.payment, t.car_bookings, start, end)
     signups = daily_registrations(t.users, t.user_roles, start, end)
     deletions = daily_deletions(t.deleted_accounts, t.user_roles, start, end)
     spine = calendar(spark, start, end, "date")
     joined = (
-        spine.join(_maybe_broadcast(revenue.withColumnRenamed("day", "date"), n), "date", "left")
-        .join(_maybe_broadcast(signups.withColumnRenamed("day", "date"), n), "date", "left")
-        .join(_maybe_broadcast(deletions.withColumnRenamed("day", "date"), n), "date", "left")
+        spine.join(revenue.withColumnRenamed("day", "date"), "date", "left")
+        .join(signups.withColumnRenamed("day", "date"), "date", "left")
+        .join(deletions.withColumnRenamed("day", "date"), "date", "left")
     )
     return joined.select(
         "date",

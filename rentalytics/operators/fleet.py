@@ -42,7 +42,7 @@ def vendor_fleet(users: DataFrame, user_roles: DataFrame, vendor_cars: DataFrame
         "vendor_id", F.col("id").alias("car_id"), F.col("row_status").alias("car_row_status"),
         "vehicle_number", "car_brand_id", "car_model_id")
     with_cars = vendors.join(cars, "vendor_id", "inner")
-    without = vendors.join(cars.select("vendor_id"), "vendor_id", "left_anti")
+    without = vendors.join(cars.select("vendor_id").distinct(), "vendor_id", "left_anti")
     for c, dtype in (("car_id", "bigint"), ("car_row_status", "int"), ("vehicle_number", "string"),
                      ("car_brand_id", "bigint"), ("car_model_id", "bigint")):
         without = without.withColumn(c, F.lit(None).cast(dtype))

@@ -19,14 +19,16 @@ def dedupe_payments(payment: DataFrame) -> DataFrame:
     return payment.dropDuplicates(["id"])
 
 
+def _succeeded():
+    return (F.col("row_status") == 0) & F.col("status").isNotNull() & word_is("status", "SUCCESS")
+
+
 def successful_payments(payment: DataFrame) -> DataFrame:
     """Live payments whose status is SUCCESS, ignoring case and trailing spaces.
 
     A NULL row_status is not live. Each payment id appears once.
     """
-    kept = payment.filter((F.col("row_status") == 0) & F.col("status").isNotNull()
-                          & word_is("status", "SUCCESS"))
-    return dedupe_payments(kept)
+    return dedupe_payments(payment.filter(_succeeded()))
 
 
 def created_payments(payment: DataFrame) -> DataFrame:
@@ -66,17 +68,14 @@ def booking_payments(payment: DataFrame, car_bookings: DataFrame) -> DataFrame:
     """Per existing booking with at least one successful payment: its payment total.
 
     Columns: booking_id, user_id, price, created_on (of the booking), revenue.
-    Payments are reduced to one row per booking before the join, so the join sees at
-    most one row per booking on the payment side whatever the skew.
+    Payments meet their bookings first: a report over a date range filters the bookings,
+    and only payments of those are then freed of repeated rows and summed. Both steps
+    group by columns that include the join key, so they need no further shuffle.
     """
-    per_booking = (
-        successful_payments(payment)
-        .filter(F.col("booking_id").isNotNull())
-        .groupBy("booking_id")
-        .agg(F.sum("amount").alias("revenue"))
-    )
+    paid = payment.filter(_succeeded() & F.col("booking_id").isNotNull()).select("id", "booking_id", "amount")
     bookings = car_bookings.select(F.col("id").alias("booking_id"), "user_id", "price", "created_on")
-    return per_booking.join(bookings, "booking_id", "inner")
+    once = paid.join(bookings, "booking_id", "inner").distinct()
+    return once.groupBy("booking_id", "user_id", "price", "created_on").agg(F.sum("amount").alias("revenue"))
 
 
 def primary_role(user_roles: DataFrame) -> DataFrame:

@@ -83,9 +83,10 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
     rows = ledger.filter((F.lower(js_trim(F.col("vendor_name"))) == wanted)
                          & payout_filter(start=start, end=end))
     s, e = F.col("booking_start_date"), F.col("booking_end_date")
-    hours = (F.timestamp_diff("MICROSECOND", s, e).cast("decimal(38,6)") / F.lit(3600000000))
-    duration = F.when(s.isNotNull() & e.isNotNull(),
-                      F.greatest(F.lit(0).cast("decimal(38,6)"), hours).cast(MONEY_OUT))
+    # Whole hundredths of an hour, rounded half up once, from whole microseconds.
+    micros = F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", s, e))
+    hundredths = F.floor((micros + 18_000_000) / F.lit(36_000_000).cast("decimal(20,0)"))
+    duration = F.when(s.isNotNull() & e.isNotNull(), (hundredths.cast("decimal(20,0)") / 100).cast(MONEY_OUT))
     cash = (F.col("total_amount") + fee() - F.col("gateway_payment_amount")).cast(MONEY_OUT)
     details = rows.select(
         "payment_id",

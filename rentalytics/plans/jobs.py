@@ -139,10 +139,9 @@ def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end,
         from ..session import work_root
 
         work_root(spark)
-        span_lo = max(lo, todo[0])
-        last = todo[-1]
-        span_hi = min(hi, (last + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1))
-        report = daily.day_wise_analytics(Tables(spark, base), span_lo, span_hi)
+        # Whole months, whatever part of them is asked for: a marked month is complete.
+        span_hi = (todo[-1] + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1)
+        report = daily.day_wise_analytics(Tables(spark, base), todo[0], span_hi)
         report = report.withColumn("month", F.date_format("date", "yyyy-MM")).checkpoint()
         for m in todo:
             key = m.strftime("%Y-%m")

@@ -6,7 +6,6 @@ convenience for scripts and tests with the settings these jobs are tuned for.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,7 +18,8 @@ def build_session(master: str | None = None, app_name: str = "rentalytics",
                   shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with adaptive execution, skew-join splitting and no web UI.
 
-    ``driver_memory`` matters in local mode, where the driver JVM also runs the tasks;
+    The number of shuffle partitions stays as the cluster or the caller configured it
+    unless ``shuffle_partitions`` is given. ``driver_memory`` matters in local mode, where the driver JVM also runs the tasks;
     it only takes effect when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -27,11 +27,11 @@ def build_session(master: str | None = None, app_name: str = "rentalytics",
         builder = builder.master(master)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
-    cores = os.cpu_count() or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -31,7 +31,8 @@ def _as_text(value):
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        # JSON may escape half a surrogate pair, which no UTF-8 text can hold.
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return json.dumps(value, separators=(",", ":"))
 
 
@@ -115,13 +116,7 @@ def reply_attempts(gateway_responses: DataFrame) -> DataFrame:
     """
     ok = gateway_responses.filter(F.col("http_status").between(200, 299)
                                   & F.col("order_id").isNotNull() & F.col("body").isNotNull())
-    replies = ok.select("order_id", "body")
-    # Parsing is Python work; when the extract arrives as fewer splits than there are
-    # cores (one small file), spread it first. Large extracts already have enough splits.
-    cores = replies.sparkSession.sparkContext.defaultParallelism
-    if replies.rdd.getNumPartitions() < cores:
-        replies = replies.repartition(cores)
-    return replies.mapInArrow(parse_reply_batches, REPLY_ATTEMPTS)
+    return ok.select("order_id", "body").mapInArrow(parse_reply_batches, REPLY_ATTEMPTS)
 
 
 def gateway_attempts(gateway_responses: DataFrame, with_kind: bool = False) -> DataFrame:

@@ -33,6 +33,25 @@ def resolve_table_path(spark: SparkSession, base: str, name: str) -> str:
     return folder if _path_exists(spark, folder) else path
 
 
+def table_stream(spark: SparkSession, source: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files as they arrive, read with the declared schema.
+
+    ``source`` holds the table as ``<name>.parquet`` (a file or a folder of part files) or
+    as a folder ``<name>``; a folder with neither is taken as the table's own landing folder.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = resolve_table_path(spark, source, name)
+    if not _path_exists(spark, path):
+        return reader.parquet(source)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
+
+
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared columns and types, in declared order."""
     schema = SCHEMAS[name]

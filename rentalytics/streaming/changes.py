@@ -19,7 +19,7 @@ from ..schemas import SCHEMAS
 from ..sources import sinks
 from ..sources.gateway import reply_attempts
 from ..functions.frames import literal_frame
-from ..sources.tables import Tables, resolve_table_path
+from ..sources.tables import Tables, resolve_table_path, table_stream
 
 STATE_TABLES = ["vendor_car_listings", "vendor_cars", "subscriptions", "account_transactions",
                 "payment_tracker"]
@@ -119,14 +119,8 @@ class ChangeApplier:
 
 
 def start_change_stream(spark: SparkSession, base: str, source: str, root: str, as_of, now,
-                        file_glob: str | None = "change_requests.parquet", available_now: bool = True,
-                        max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(SCHEMAS["change_requests"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    stream = table_stream(spark, source, "change_requests", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(ChangeApplier(base, root, as_of, now)).option(
         "checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -30,13 +30,12 @@ def test_payment_ingest_survives_restarts(spark, sf0001):
     # Three arriving files; the third repeats rows of the first and carries old rows late.
     parts = [table.slice(0, n // 2), table.slice(n // 2), table.slice(0, n // 4)]
     pq.write_table(parts[0], os.path.join(source, "part-0.parquet"))
-    q = payment_stream.ingest_payments(spark, source, f"{out}/t", f"{out}/ck", file_glob=None)
+    q = payment_stream.ingest_payments(spark, source, f"{out}/t", f"{out}/ck")
     q.awaitTermination()
     first = payment_stream.read_ingested(spark, f"{out}/t").count()
     pq.write_table(parts[1], os.path.join(source, "part-1.parquet"))
     pq.write_table(parts[2], os.path.join(source, "part-2.parquet"))
-    q = payment_stream.ingest_payments(spark, source, f"{out}/t", f"{out}/ck", file_glob=None,
-                                       max_files_per_trigger=1)
+    q = payment_stream.ingest_payments(spark, source, f"{out}/t", f"{out}/ck",                                        max_files_per_trigger=1)
     q.awaitTermination()
     got = payment_stream.read_ingested(spark, f"{out}/t")
     distinct_ids = len(set(table.column("id").to_pylist()))
@@ -53,7 +52,7 @@ def test_streaming_day_wise_equals_batch(spark, sf0001):
     for i, part in enumerate([table.slice(n // 2), table.slice(0, n // 2), table.slice(0, n // 3)]):
         pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
     q = payment_stream.streaming_day_wise_analytics(spark, sf0001, source, root, "2024-01-01", "2026-06-30",
-                                                    file_glob=None, max_files_per_trigger=1)
+                                                    max_files_per_trigger=1)
     q.awaitTermination()
     got = payment_stream.read_day_wise(spark, sf0001, root, "2024-01-01", "2026-06-30")
     want = daily.day_wise_analytics(Tables(spark, sf0001), "2024-01-01", "2026-06-30")
@@ -227,7 +226,7 @@ def test_change_stream_over_two_batches_equals_bulk_jobs(spark, sf001):
     pq.write_table(requests.slice(0, half), os.path.join(src, "part-0.parquet"))
     pq.write_table(requests.slice(half), os.path.join(src, "part-1.parquet"))
     q = change_stream.start_change_stream(spark, sf001, src, root, "2025-06-30", "2025-06-30 12:00:00",
-                                          file_glob=None, max_files_per_trigger=1)
+                                          max_files_per_trigger=1)
     q.awaitTermination()
     assert len(change_stream.committed_versions(spark, root)) == 2
     t = Tables(spark, sf001)
@@ -257,3 +256,63 @@ def test_landing_from_json_lines(spark):
     assert raw.count() == 4
     assert [(r["id"], str(r["amount"])) for r in loaded.collect()] == [(1, "10.50")]
     assert sorted(r["reason"] for r in quarantined.collect()) == ["bad_amount", "no_key"]
+
+
+@pytest.mark.parametrize("layout", ["payment.parquet", "payment.parquet/part-0.parquet", "payment/part-0.parquet"])
+def test_payment_stream_reads_every_table_layout(spark, sf0001, layout):
+    source, out = scratch(), scratch()
+    table = pq.read_table(os.path.join(sf0001, "payment.parquet"))
+    os.makedirs(os.path.dirname(os.path.join(source, layout)), exist_ok=True)
+    pq.write_table(table, os.path.join(source, layout))
+    payment_stream.ingest_payments(spark, source, f"{out}/t", f"{out}/ck").awaitTermination()
+    assert payment_stream.read_ingested(spark, f"{out}/t").count() == len(set(table["id"].to_pylist()))
+
+
+def test_streamed_payments_wait_for_their_bookings(spark, sf0001):
+    """The first batch has no successful payment, the second one comes before half of the bookings."""
+    import pyarrow.compute as pc
+
+    base, source, root = scratch(), scratch(), scratch()
+    for name in ("users", "user_roles", "deleted_accounts"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), os.path.join(base, f"{name}.parquet"))
+    bookings = pq.read_table(os.path.join(sf0001, "car_bookings.parquet"))
+    payments = pq.read_table(os.path.join(sf0001, "payment.parquet"))
+    os.makedirs(f"{base}/car_bookings.parquet")
+    pq.write_table(bookings.slice(0, bookings.num_rows // 2), f"{base}/car_bookings.parquet/part-0.parquet")
+    failed = payments.filter(pc.equal(payments["status"], "FAILED"))
+    for part, rows in enumerate((failed, payments)):
+        pq.write_table(rows, os.path.join(source, f"part-{part}.parquet"))
+        payment_stream.streaming_day_wise_analytics(spark, base, source, root, "2024-01-01", "2026-06-30").awaitTermination()
+    pq.write_table(bookings.slice(bookings.num_rows // 2), f"{base}/car_bookings.parquet/part-1.parquet")
+    want = spark_rows(daily.day_wise_analytics(Tables(spark, sf0001), "2024-01-01", "2026-06-30"))
+    assert same_bag(spark_rows(payment_stream.read_day_wise(spark, base, root, "2024-01-01", "2026-06-30")), want)
+    pq.write_table(payments.slice(0, 5), os.path.join(source, "part-2.parquet"))
+    payment_stream.streaming_day_wise_analytics(spark, base, source, root, "2024-01-01", "2026-06-30").awaitTermination()
+    assert same_bag(spark_rows(payment_stream.read_day_wise(spark, base, root, "2024-01-01", "2026-06-30")), want)
+
+
+def test_backfill_of_part_of_a_month_is_completed_later(spark, sf0001):
+    root = scratch()
+    assert jobs.day_wise_backfill(spark, sf0001, root, "2025-01-01", "2025-01-15").count() == 15
+    later = jobs.day_wise_backfill(spark, sf0001, root, "2025-01-01", "2025-01-31")
+    assert same_bag(spark_rows(later), spark_rows(daily.day_wise_analytics(Tables(spark, sf0001), "2025-01-01", "2025-01-31")))
+
+
+def test_session_keeps_configured_shuffle_partitions(spark):
+    from rentalytics.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2000")
+        assert build_session().conf.get("spark.sql.shuffle.partitions") == "2000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_gateway_reply_with_half_a_surrogate_pair(spark):
+    """The reply is made up for the test."""
+    from rentalytics.sources.gateway import gateway_attempts
+
+    body = '[{"cf_payment_id": "a\\ud83d", "payment_status": "\\ud83d", "payment_amount": "1\\ude00"}]'
+    rows = gateway_attempts(spark.createDataFrame([("o", 200, body)], "order_id string, http_status int, body string")).collect()
+    assert [r["cf_payment_id"] for r in rows] == ["a\ufffd"]
