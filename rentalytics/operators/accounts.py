@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_OUT, is_live, sum_money, word_is
@@ -75,3 +75,29 @@ def recent_transactions(account_transactions: DataFrame, n: int = DEFAULT_RECENT
     live = account_transactions.filter(is_live("row_status"))
     return live.orderBy(F.col("transaction_date").desc_nulls_last(), F.col("id").desc()).limit(n).select(
         "id", "transaction_type", "amount", "notes", "transaction_date", "created_on")
+
+
+def cash_book(account_transactions: DataFrame) -> DataFrame:
+    """Every live ledger entry of the two cash types in date order, with the balance after it.
+
+    Rows are dealt over ranges of (date, id); each range's total opens the balance of the next, so
+    no task has to see the whole ledger. The ranges are checkpointed, as a second sampling could cut
+    them elsewhere: the session needs a checkpoint folder. Entries without a date come first.
+    """
+    added, spent = (word_is("transaction_type", w) for w in ("MONEY_ADDED", "EXPENSE"))
+    amount = F.coalesce("amount", F.lit(0)).cast(MONEY_OUT)
+    nothing = F.lit(0).cast(MONEY_OUT)
+    entries = account_transactions.filter(is_live("row_status") & (added | spent)).select(
+        "id", "transaction_date", "notes", F.when(added, amount).otherwise(nothing).alias("money_in"),
+        F.when(spent, amount).otherwise(nothing).alias("money_out"))
+    order = [F.col("transaction_date").asc_nulls_first(), F.col("id")]
+    ranged = entries.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    change = F.col("money_in") - F.col("money_out")
+    totals = ranged.groupBy("range").agg(F.sum(change).alias("total"))
+    # One row for each range: their number is that of the shuffle partitions.
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    opening = totals.select("range", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("opening"))
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    book = ranged.withColumn("moved", F.sum(change).over(within)).join(F.broadcast(opening), "range")
+    return book.orderBy(*order).select("id", "transaction_date", "notes", "money_in", "money_out",
+                                       (F.col("opening") + F.col("moved")).cast(MONEY_OUT).alias("balance"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_OUT, as_date, sum_money, within_days
-from ..settings import CUSTOMER_ROLE, DEFAULT_SERIES_DAYS, VENDOR_ROLE
-from .payments import booking_payments, primary_role, successful_payments
+from ..settings import CUSTOMER_ROLE, DEFAULT_SERIES_DAYS, REPORT_HOUR, VENDOR_ROLE
+from .payments import booking_payments, primary_role, successful_booking_payments, successful_payments
 
 DAY_WISE_MEASURES = [
     ("total_bookings", "bigint"),
@@ -204,3 +204,27 @@ def filled_payment_days(t, start, end) -> DataFrame:
     daily = payment_day_totals(t.payment, start, end)
     return fill_days(t.spark, daily, start, end, "day",
                      {"payments": "bigint", "amount": "decimal(38,2)"})
+
+
+def sales_report_restatement(t, start, end) -> DataFrame:
+    """Per booking day: bookings and revenue as next morning's sales report gave them, and as of now.
+
+    A payment was known to the report if it was made before REPORT_HOUR of the day after the
+    booking; one without a time counts only as of now. Dense: one row per day from start to end.
+    """
+    bookings = t.car_bookings.filter(within_days("created_on", start, end))
+    day = F.to_date("created_on")
+    reported_at = F.date_add(day, 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(REPORT_HOUR))
+    paid = successful_booking_payments(t.payment, bookings).withColumn(
+        "early", F.coalesce(F.col("paid_on") < reported_at, F.lit(False)))
+    per_booking = paid.groupBy("booking_id", day.alias("day")).agg(
+        F.max("early").alias("reported"), sum_money("amount").alias("revenue"),
+        sum_money(F.when(F.col("early"), F.col("amount"))).alias("early_revenue"))
+    days = per_booking.groupBy("day").agg(
+        F.count_if("reported").alias("reported_bookings"), sum_money("early_revenue").alias("reported_revenue"),
+        F.count("*").alias("current_bookings"), sum_money("revenue").alias("current_revenue"))
+    kinds = {"reported_bookings": "bigint", "reported_revenue": MONEY_OUT,
+             "current_bookings": "bigint", "current_revenue": MONEY_OUT}
+    return fill_days(t.spark, days, start, end, zeros=kinds).select(
+        "*", (F.col("current_bookings") - F.col("reported_bookings")).alias("bookings_change"),
+        (F.col("current_revenue") - F.col("reported_revenue")).cast(MONEY_OUT).alias("revenue_change"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, is_live_or_unknown, word_is
 from ..settings import VENDOR_ROLE
-from .combine import left_lookup
+from .combine import left_lookup, side_by_side
 
 LISTING_COLUMNS = ["id", "start_listing_date", "end_listing_date", "is_cancelled", "created_on",
                    "row_status"]
@@ -248,16 +248,72 @@ def active_pauses(vendor_cars: DataFrame, pause_listings: DataFrame, as_of) -> D
     return with_pauses.select(*cols).unionByName(without.select(*cols))
 
 
+def with_car_names(fleet_rows: DataFrame, car_brands: DataFrame, car_models: DataFrame) -> DataFrame:
+    """Add car_name, 'brand model', to rows with catalogue codes; NULL where neither has a name."""
+    brands = car_brands.select(F.col("id").alias("car_brand_id"), F.nullif(F.trim("brand"), F.lit("")).alias("brand"))
+    models = car_models.select(F.col("id").alias("car_model_id"),
+                               F.nullif(F.trim("model_name"), F.lit("")).alias("model_name"))
+    named = left_lookup(fleet_rows, brands, "car_brand_id", ["vendor_id", "car_id"])
+    named = left_lookup(named, models, "car_model_id", ["vendor_id", "car_id"])
+    name = F.nullif(F.concat_ws(" ", "brand", "model_name"), F.lit(""))
+    return named.select(*fleet_rows.columns, name.alias("car_name"))
+
+
 def pause_details(fleet_rows: DataFrame, pause_listings: DataFrame, as_of) -> DataFrame:
-    """One row per active pause of a vendor's car, with the vendor's name, the car's
-    pause count and a car label (plate, else 'Car'). Flat rows, no per-car lists."""
+    """One row per active pause of a vendor's car, with the vendor's name, the car's pause count
+    and a car label: its plate, else its name (where the rows have one), else 'Car'. Flat rows,
+    no per-car lists."""
     pauses = live_pauses(pause_listings, as_of).select(
         F.col("vendor_car_id").alias("car_id"), F.col("id").alias("pause_id"), "listing_id",
         F.col("start_date").alias("pause_start_date"), F.col("end_date").alias("pause_end_date"))
     counts = pauses.groupBy("car_id").agg(F.count("*").alias("car_pause_count"))
-    label = F.coalesce(F.nullif(F.col("vehicle_number"), F.lit("")), F.lit("Car"))
+    name = [F.col("car_name")] if "car_name" in fleet_rows.columns else []
+    label = F.coalesce(F.nullif(F.col("vehicle_number"), F.lit("")), *name, F.lit("Car"))
     return (fleet_rows.filter(F.col("car_id").isNotNull()).join(pauses, "car_id", "inner")
             .join(counts, "car_id", "inner")
             .select("vendor_id", "vendor_name", "car_id", label.alias("car_label"),
                     F.col("car_pause_count").cast("bigint").alias("car_pause_count"), "pause_id", "listing_id",
                     "pause_start_date", "pause_end_date"))
+
+
+def active_fleet(t, as_of) -> DataFrame:
+    """One row: cars listed and vendors with a current subscription on as_of."""
+    cars = car_listing_status(t.vendor_cars, t.vendor_car_listings, as_of)
+    vendors = subscription_date_status(t.subscriptions, as_of)
+    return side_by_side(cars.agg(F.count_if(F.col("listing_status") == "Active").alias("active_cars")),
+                        vendors.agg(F.count_if(F.col("subscription_date_status") == "Active").alias("active_vendors")))
+
+
+def _days_by_month(periods: DataFrame, first, last, start, end) -> DataFrame:
+    """Per car, month and period, the days covered as bits (bit 0 is the month's first day)."""
+    clipped = periods.select(
+        "vendor_car_id", F.greatest(F.coalesce(first, F.lit(start)), F.lit(start)).alias("first"),
+        F.least(last, F.lit(end)).alias("last")).filter(last.isNotNull() & (F.col("first") <= F.col("last")))
+    months = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH")))
+    by_month = clipped.select("*", months.alias("month"))
+    before = F.expr("shiftleft(1L, greatest(datediff(first, month), 0)) - 1")
+    until = F.expr("shiftleft(1L, day(least(last, last_day(month)))) - 1")
+    return by_month.select("vendor_car_id", "month", (until - before).alias("days"))
+
+
+def monthly_fleet_availability(vendor_cars: DataFrame, vendor_car_listings: DataFrame,
+                               pause_listings: DataFrame, start, end) -> DataFrame:
+    """Per vendor and month: cars listed, and their days listed, paused and on offer.
+
+    A car's days of a month are the bits of one number. Overlapping periods merge by OR, which
+    Spark computes before the shuffle, and no row is made for a single day.
+    """
+    lo, hi = as_date(start), as_date(end)
+    valid = vendor_car_listings.filter(is_live_or_unknown("row_status") & is_live_or_unknown("is_cancelled"))
+    listed = _days_by_month(valid, F.to_date("start_listing_date"), F.date_sub(F.to_date("end_listing_date"), 1), lo, hi)
+    pauses = pause_listings.filter(is_live_or_unknown("row_status"))
+    paused = _days_by_month(pauses, F.to_date("start_date"), F.to_date("end_date"), lo, hi)
+    nothing = F.lit(0).cast("bigint")
+    days = listed.withColumn("paused", nothing).unionByName(
+        paused.select("vendor_car_id", "month", nothing.alias("days"), F.col("days").alias("paused")))
+    per_car = days.groupBy("vendor_car_id", "month").agg(F.bit_or("days").alias("days"), F.bit_or("paused").alias("paused"))
+    cars = vendor_cars.filter(is_live_or_unknown("row_status")).select(F.col("id").alias("vendor_car_id"), "vendor_id")
+    both = F.bit_count(F.col("days").bitwiseAND(F.col("paused")))
+    return (per_car.filter(F.col("days") != 0).join(cars, "vendor_car_id").groupBy("vendor_id", "month")
+            .agg(F.count("*").alias("cars"), F.sum(F.bit_count("days")).alias("listed_days"), F.sum(both).alias("paused_days"))
+            .select("*", (F.col("listed_days") - F.col("paused_days")).alias("offered_days")))

@@ -64,17 +64,27 @@ def paid_bookings(payment: DataFrame, car_bookings: DataFrame) -> DataFrame:
     )
 
 
+def successful_booking_payments(payment: DataFrame, car_bookings: DataFrame) -> DataFrame:
+    """Successful payments of existing bookings, each once.
+
+    Columns: id, booking_id, amount, paid_on (of the payment), user_id, price, created_on (of the
+    booking). Payments meet their bookings first: a report over a date range filters the bookings,
+    and only payments of those are then freed of repeated rows.
+    """
+    paid = payment.filter(_succeeded() & F.col("booking_id").isNotNull()).select(
+        "id", "booking_id", "amount", F.col("created_on").alias("paid_on"))
+    bookings = car_bookings.select(F.col("id").alias("booking_id"), "user_id", "price", "created_on")
+    return paid.join(bookings, "booking_id", "inner").dropDuplicates(["id", "booking_id", "user_id", "price", "created_on"])
+
+
 def booking_payments(payment: DataFrame, car_bookings: DataFrame) -> DataFrame:
     """Per existing booking with at least one successful payment: its payment total.
 
     Columns: booking_id, user_id, price, created_on (of the booking), revenue.
-    Payments meet their bookings first: a report over a date range filters the bookings,
-    and only payments of those are then freed of repeated rows and summed. Both steps
-    group by columns that include the join key, so they need no further shuffle.
+    Removing repeats and summing both group by columns that include the join key, so they
+    need no further shuffle.
     """
-    paid = payment.filter(_succeeded() & F.col("booking_id").isNotNull()).select("id", "booking_id", "amount")
-    bookings = car_bookings.select(F.col("id").alias("booking_id"), "user_id", "price", "created_on")
-    once = paid.join(bookings, "booking_id", "inner").distinct()
+    once = successful_booking_payments(payment, car_bookings)
     return once.groupBy("booking_id", "user_id", "price", "created_on").agg(F.sum("amount").alias("revenue"))
 
 

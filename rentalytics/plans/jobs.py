@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from ..functions.frames import literal_frame
 
 from ..functions.columns import as_date
-from ..operators import changes, daily, payouts, summary
+from ..operators import accounts, audits, changes, daily, fleet, payouts, summary
+from ..operators.combine import side_by_side
+from ..session import work_root
 from ..settings import REPORT_HOUR, REPORT_ZONE
 from ..sources import sinks
 from ..sources.tables import Tables
+from ..streaming import changes as change_stream
 
 
 # --- Clean payment snapshot ---------------------------------------------------------------
@@ -52,6 +55,8 @@ def publish_payout_ledger(spark: SparkSession, base: str, root: str, day) -> Dat
     ledger = payouts.payout_ledger(Tables(spark, base), keep_order_keys=True)
     ordered = ledger.orderBy(F.col("payment_created_on").desc_nulls_last(),
                              F.col("payment_id").desc()).drop("payment_created_on")
+    work_root(spark)
+    ordered = ordered.checkpoint()  # computed and sorted once for the three forms
     key = f"day={d}"
     version = sinks.new_version()
     sinks.write_forms(ordered, f"{root}/{key}/{version}")
@@ -136,8 +141,6 @@ def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end,
     done = set() if refresh else set(sinks.completed_partitions(spark, root, "month"))
     todo = [m for m in month_starts(lo, hi) if m.strftime("%Y-%m") not in done]
     if todo:
-        from ..session import work_root
-
         work_root(spark)
         # Whole months, whatever part of them is asked for: a marked month is complete.
         span_hi = (todo[-1] + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1)
@@ -206,7 +209,8 @@ def apply_transaction_deletes(spark: SparkSession, base: str, root: str, now) ->
 
 def resolve_payout_requests(spark: SparkSession, base: str, root: str) -> dict:
     t = Tables(spark, base)
-    commands, rejected = changes.resolve_payees(payouts.payout_base(t), t.change_requests)
+    commands, rejected = changes.resolve_payees(
+        changes.requested_payout_rows(t.payment, t.car_bookings, t.change_requests), t.change_requests)
     sinks.publish(spark, root, {"commands": commands, "rejected": rejected}, key="payout_requests")
     return {n: sinks.read_published(spark, root, n, key="payout_requests")
             for n in ("commands", "rejected")}
@@ -221,6 +225,33 @@ def apply_payouts(spark: SparkSession, base: str, root: str) -> dict:
             for n in ("payment_tracker", "rejected")}
 
 
+def day_close_figures(t, as_of, stage: str) -> DataFrame:
+    """One row: the cash position, and the cars and vendors active on as_of."""
+    row = side_by_side(accounts.account_summary(t), fleet.active_fleet(t, as_of))
+    return row.select(F.lit(stage).alias("stage"), "*")
+
+
+def end_of_day_close(spark: SparkSession, base: str, root: str, as_of, now) -> DataFrame:
+    """Apply every queued change request; figures of the tables before and after, one row each.
+
+    The extracts stay as they are: the next snapshots and all decisions are written under
+    ``root`` and committed together, so running again, there or elsewhere, gives the same result.
+    """
+    before = Tables(spark, base)
+    change_stream.ChangeApplier(base, root, as_of, now)(before.change_requests, 0)
+    after = before.replace(**{name: change_stream.read_state(spark, root, name) for name in change_stream.STATE_TABLES})
+    return day_close_figures(before, as_of, "before").unionByName(day_close_figures(after, as_of, "after"))
+
+
+def audit_references(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Write the dangling rows of each reference and return the report over them."""
+    t = Tables(spark, base)
+    rows = audits.dangling_rows(t)
+    sinks.publish(spark, root, rows, key="dangling")
+    written = {name: sinks.read_published(spark, root, name, key="dangling", schema=df.schema) for name, df in rows.items()}
+    return audits.dangling_reference_audit(t, written)
+
+
 # --- Statement exports -------------------------------------------------------------------
 
 def export_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> str:
@@ -234,6 +265,14 @@ def export_statement(spark: SparkSession, statement: DataFrame, root: str, name:
     key = f"{name}/day={d}"
     version = sinks.new_version()
     path = f"{root}/{key}/{version}"
-    sinks.write_table(statement, path, "csv", **sinks.CSV_OPTIONS)
+    sinks.write_csv(statement, path)
     sinks.touch(spark, f"{root}/_commits/{key}/{version}")
     return path
+
+
+def exported_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> DataFrame:
+    """Export a statement and return its rows in order; a checkpoint keeps it from being computed twice."""
+    work_root(spark)
+    rows = statement.checkpoint()
+    export_statement(spark, rows, root, name, day)
+    return rows

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (accounts, approx, changes, daily, fleet, payments, payouts, statements,
-                         subscriptions, summary)
-from ..session import job_folder
+from ..operators import (accounts, approx, audits, changes, customers, daily, fleet, payments, payouts,
+                         statements, subscriptions, summary)
+from ..session import job_folder, work_root
 from ..settings import REPORT_ZONE
 from ..sources import gateway, landing
 from ..sources.tables import Tables
@@ -404,6 +404,40 @@ def validate_commands(spark: SparkSession, base: str) -> DataFrame:
     return changes.validate_commands(tables(spark, base))
 
 
+def end_of_day_close(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF, now=EXAMPLE_NOW) -> DataFrame:
+    return jobs.end_of_day_close(spark, base, job_folder(spark, "day_close", fresh=True), as_of, now)
+
+
+# --- Audits, cohorts and the cash book -----------------------------------------------------
+
+def gateway_order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return audits.gateway_order_reconciliation(t.payment, t.gateway_responses)
+
+
+def dangling_reference_audit(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.audit_references(spark, base, job_folder(spark, "reference_audit", fresh=True))
+
+
+def sales_report_restatement(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    return daily.sales_report_restatement(tables(spark, base), start, end)
+
+
+def monthly_fleet_availability(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    t = tables(spark, base)
+    return fleet.monthly_fleet_availability(t.vendor_cars, t.vendor_car_listings, t.pause_listings, start, end)
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return customers.customer_retention(t.payment, t.car_bookings)
+
+
+def cash_book(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)  # registers the checkpoint folder
+    return accounts.cash_book(tables(spark, base).account_transactions)
+
+
 # --- Approximate figures and streams ------------------------------------------------------
 
 def approx_daily_paying_customers(spark: SparkSession, base: str, start="2024-01-01",
@@ -444,7 +478,7 @@ def active_pauses(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFr
 
 def pause_details(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
     t = tables(spark, base)
-    rows = fleet.vendor_fleet(t.users, t.user_roles, t.vendor_cars)
+    rows = fleet.with_car_names(fleet.vendor_fleet(t.users, t.user_roles, t.vendor_cars), t.car_brands, t.car_models)
     return fleet.pause_details(rows, t.pause_listings, as_of)
 
 
@@ -470,14 +504,12 @@ def change_request_stream_apply(spark: SparkSession, base: str, as_of=EXAMPLE_AS
 def payment_statement_export(spark: SparkSession, base: str, day="2025-06-30", **filters) -> DataFrame:
     """The settlement statement, also exported as a dated CSV file under the work folder."""
     statement = payment_statement(spark, base, **filters)
-    jobs.export_statement(spark, statement, job_folder(spark, "statements", fresh=True),
-                          "payment_statement", day)
-    return statement
+    return jobs.exported_statement(spark, statement, job_folder(spark, "statements", fresh=True),
+                                   "payment_statement", day)
 
 
 def vendor_trip_statement_export(spark: SparkSession, base: str, day="2025-06-30", **kwargs) -> DataFrame:
     """The vendor's trip statement, also exported as a dated CSV file under the work folder."""
     statement = vendor_trip_statement(spark, base, **kwargs)
-    jobs.export_statement(spark, statement, job_folder(spark, "statements", fresh=True),
-                          "vendor_trip_statement", day)
-    return statement
+    return jobs.exported_statement(spark, statement, job_folder(spark, "statements", fresh=True),
+                                   "vendor_trip_statement", day)

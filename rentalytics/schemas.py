@@ -77,7 +77,10 @@ SCHEMAS["pause_listings"] = _schema(
     ("id", T.LongType()), ("vendor_car_id", T.LongType()), ("listing_id", T.LongType()),
     ("start_date", TS), ("end_date", TS), ("row_status", T.IntegerType()),
 )
-OPTIONAL_TABLES = {"pause_listings"}
+# Names of the catalogue codes that cars carry.
+SCHEMAS["car_brands"] = _schema(("id", T.LongType()), ("brand", T.StringType()))
+SCHEMAS["car_models"] = _schema(("id", T.LongType()), ("model_name", T.StringType()))
+OPTIONAL_TABLES = {"pause_listings", "car_brands", "car_models"}
 
 # Column that identifies a row, per table; tables without one keep repeated rows.
 KEYS = {
@@ -94,4 +97,4 @@ KEYS = {
 }
 
 TABLE_NAMES = [n for n in SCHEMAS if n not in OPTIONAL_TABLES]
-KEYS["pause_listings"] = "id"
+KEYS |= {name: "id" for name in OPTIONAL_TABLES}

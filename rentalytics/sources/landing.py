@@ -1,7 +1,7 @@
 """Landing raw extracts as typed tables.
 
 Every source is read with an explicit schema. Parquet extracts are read with the
-declared types; text extracts (CSV, JSON) are read as strings and cast column by
+declared types, but for columns stored as text; those and text extracts (CSV, JSON) are read as strings and cast column by
 column with ``try_cast``, so a value that cannot take its declared type sends its row
 to quarantine with the column named in the reason, instead of failing the job or
 silently becoming NULL. Rows without a key are quarantined too. Exact repeated rows
@@ -21,10 +21,19 @@ from . import sinks
 from .tables import resolve_table_path
 
 
+def _as_stored(field: T.StructField, stored: dict[str, T.DataType]) -> T.StructField:
+    """The declared field, or the stored one if only one of the two is text: Parquet can't read one as the other."""
+    own = stored.get(field.name, field.dataType)
+    differs = (own == T.StringType()) != (field.dataType == T.StringType())
+    return T.StructField(field.name, own if differs else field.dataType, True)
+
+
 def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(resolve_table_path(spark, base, name))
+        path = resolve_table_path(spark, base, name)
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        return spark.read.schema(T.StructType([_as_stored(f, stored) for f in schema.fields])).parquet(path)
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     reader = spark.read.schema(text)
     if fmt == "csv":

@@ -15,6 +15,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import SCHEMAS
 
@@ -108,10 +110,24 @@ CSV_OPTIONS = {"header": "true", "timestampNTZFormat": _MICROS, "ignoreLeadingWh
 JSON_OPTIONS = {"timestampNTZFormat": _MICROS, "ignoreNullFields": "false"}
 
 
+def _texts_changed(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header. A text that reads like the mark for NULL gets one more backslash."""
+    marked = _texts_changed(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    write_table(marked, path, "csv", **CSV_OPTIONS)
+
+
 def write_forms(df: DataFrame, folder: str) -> None:
-    """The same rows as Parquet, as CSV with a header, and as JSON keeping NULL fields."""
+    """The same rows as Parquet, as CSV with a header, and as JSON keeping NULL fields.
+
+    Each form reads ``df`` once more: pass checkpointed rows if they are costly.
+    """
     write_table(df, f"{folder}/parquet", "parquet")
-    write_table(df, f"{folder}/csv", "csv", **CSV_OPTIONS)
+    write_csv(df, f"{folder}/csv")
     write_table(df, f"{folder}/json", "json", **JSON_OPTIONS)
 
 
@@ -123,7 +139,10 @@ def read_form(spark: SparkSession, path: str, form: str, schema=None) -> DataFra
     options = CSV_OPTIONS if form == "csv" else JSON_OPTIONS if form == "json" else {}
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(path)
+    rows = reader.load(path)
+    if form == "csv":
+        rows = _texts_changed(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
+    return rows
 
 
 def completed_partitions(spark: SparkSession, root: str, column: str) -> list[str]:

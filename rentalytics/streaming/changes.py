@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, payouts
+from ..operators import changes
 from ..schemas import SCHEMAS
 from ..sources import sinks
-from ..sources.gateway import reply_attempts
 from ..functions.frames import literal_frame
 from ..sources.tables import Tables, resolve_table_path, table_stream
 
@@ -85,18 +84,16 @@ class ChangeApplier:
         spark = batch.sparkSession
         t = current_tables(spark, self.base, self.root, batch_id)
         requests = batch.select(*[f.name for f in SCHEMAS["change_requests"].fields])
-        # The kinds present in this batch (at most a handful of values).
-        kinds = {r["kind"] for r in requests.select("kind").distinct().collect()}
+        kinds = {r["kind"] for r in requests.select("kind").filter(F.col("kind").isin(*changes.KINDS)).distinct().collect()}
         listings, edited, r1 = changes.set_listing_end_dates(t.vendor_car_listings, requests, self.as_of, self.now)
         cars = changes.reactivate_cars(t.vendor_cars, edited, self.now)
         subs, r2 = changes.set_subscription_end_dates(t.subscriptions, requests, self.as_of, self.now)
         created = "__created_seq"
         ledger, r3 = changes.append_transactions(t.account_transactions, requests, self.now, created)
         ledger, r4 = changes.soft_delete_transactions(ledger, requests, self.now, created)
-        replies = reply_attempts(t.gateway_responses)
-        trackers, r5 = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests,
-                                              replies)
-        commands, r6 = changes.resolve_payees(payouts.payout_base(t), requests)
+        trackers, r5 = changes.upsert_payouts(t.payment_tracker, t.payment, t.gateway_responses, requests)
+        commands, r6 = changes.resolve_payees(
+            changes.requested_payout_rows(t.payment, t.car_bookings, requests), requests)
         decisions = applied_decisions(requests, [r1, r2, r3, r4, r5, r6])
         snapshots = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                      "account_transactions": ledger, "payment_tracker": trackers}
