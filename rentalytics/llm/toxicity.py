@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import drawn, in_batches
+from .tables import drawn, in_batches, stored
 
 SAMPLE = 20_000  # labelled texts that a lexicon is learned from at most
 CANDIDATES = 20_000  # stems considered at most, those of most toxic texts first
 STEM = range(4, 11)
+MORE_OFTEN = 9  # times that a stem is more frequent in toxic texts at least
 #: Insults known beforehand
 INSULTS = ("bastard", "clown", "disgusting", "dumbass", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
 INSULT_WEIGHT = 4.0
@@ -88,27 +89,41 @@ class Lexicon:
 
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words of toxic and of clean texts begin with each stem; the empty stem counts all words."""
     table = _Folding()
     counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            words = set(folded(text, table).split())
-            counts[toxic].update({w[:k] for w in words for k in STEM if k <= len(w)})
+            own = counts[toxic]
+            for word, n in Counter(folded(text, table).split()).items():
+                own[""] += n
+                for k in STEM:
+                    if k <= len(word):
+                        own[word[:k]] += n
     stems = list(counts[True].keys() | counts[False].keys())
     yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([counts[t][s] for s in stems], pa.int64()) for t in (True, False))], ["stem", "toxic", "clean"])
 
 
+def _evidence(toxic: int, clean: int, share: float) -> float:
+    """How much likelier `toxic` of all finds are with their own share of toxic ones than with `share` (log)."""
+    own = toxic / (toxic + clean)
+    return toxic * math.log(own / share) + (clean * math.log((1 - own) / (1 - share)) if clean else 0.0)
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn stems and weights from `labels` (doc_id, label: 1 toxic, 0 clean), beside the known insults.
 
-    At most `sample` labelled texts are used, drawn by hash. A stem enters if toxic texts hold it far more
-    often, after so many different words that chance can't explain it. Counting the words before
-    it, not texts, keeps other words of a much-copied toxic text out.
+    At most `sample` labelled texts are used, drawn by hash. A stem enters if it begins a far larger share of
+    the words of toxic texts, after so many different words that chance can't explain it. Counting the
+    words before it, not texts, keeps other words of a much-copied toxic text out.
     """
     known = drawn(labels, sample).select("doc_id", (F.col("label") > 0).alias("toxic"))
     texts = in_batches(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "toxic").dropDuplicates()
-    counts = texts.mapInArrow(_stems, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    able = counts.filter("toxic >= 3 and toxic > 9 * clean").orderBy(F.desc("toxic"), "stem").limit(CANDIDATES).toPandas()
+    counts = stored(texts.mapInArrow(_stems, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
+    total = counts.filter("stem = ''").first() or {"toxic": 0, "clean": 0}
+    words = {kind: max(1, total[kind]) for kind in ("toxic", "clean")}
+    often = (F.col("toxic") >= 3) & (F.col("toxic") / words["toxic"] > MORE_OFTEN * F.col("clean") / words["clean"]) & (F.col("stem") != "")
+    able = counts.filter(often).orderBy(F.desc("toxic"), "stem").limit(CANDIDATES).toPandas()
     able = {s: (t, c) for s, t, c in able.itertuples(index=False)}
     names = docs.sparkSession.sparkContext.broadcast(frozenset(able))
 
@@ -116,24 +131,25 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exce
         table = _Folding()
         for batch in batches:
             found = set()
-            for text in batch.column(0).to_pylist():
-                words = ["", *folded(text, table).split()]
-                found.update((w[:k], before) for before, w in zip(words[:-1], words[1:], strict=True) for k in STEM if k <= len(w) and w[:k] in names.value)
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["stem", "before"])
-
-    toxic = texts.filter("toxic").select("text").mapInArrow(followed, "stem string, before string")
-    support = dict(toxic.groupBy("stem").agg(F.countDistinct("before")).toPandas().itertuples(index=False))
-    kinds = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = min(0.5, (kinds.get(True, 0) + 1) / (sum(kinds.values()) + 2))
-    least = math.log(1e7) / -math.log(share)  # one chance find in ten, among a million stems
-    sure = {s: n for s, n in support.items() if n >= least}
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                own = ["", *folded(text, table).split()]
+                found.update((w[:k], before, toxic) for before, w in zip(own[:-1], own[1:], strict=True) for k in STEM if k <= len(w) and w[:k] in names.value)
+            columns = [[x[k] for x in found] for k in range(3)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()), strict=True)], ["stem", "before", "toxic"])
+
+    finds = texts.mapInArrow(followed, "stem string, before string, toxic boolean").distinct()
+    finds = finds.groupBy("stem").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).toPandas()
+    share = min(0.5, words["toxic"] / (words["toxic"] + words["clean"]))
+    # One chance find in ten, among a million stems.
+    sure = {s: t for s, t, c in finds.itertuples(index=False) if t and _evidence(t, c, share) >= math.log(1e7)}
     # A stem that nearly always goes on in one way is cut too short; one that begins like a shorter entry adds nothing.
     longer = {s[:k] for s, n in sure.items() for k in range(1, len(s)) if n >= 0.95 * sure.get(s[:k], math.inf)}
     table = _Folding()
     weights = {folded(word, table).strip(): INSULT_WEIGHT for word in INSULTS}
     for stem in sorted(sure.keys() - longer, key=len):
         if not any(stem[:k] in weights for k in range(1, len(stem) + 1)):
-            weights[stem] = math.log((able[stem][0] + 1) / (able[stem][1] + 1)) + 1
+            toxic, clean = able[stem]
+            weights[stem] = min(INSULT_WEIGHT, math.log((toxic + 1) / words["toxic"] * words["clean"] / (clean + 1)))
     lexicon = Lexicon(weights, exceptions=exceptions)
     rates = score_toxicity(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id")), "doc_id"), lexicon).join(F.broadcast(known), "doc_id").select("toxic", "rate").toPandas()
     toxic, clean = (rates.loc[rates["toxic"] == kind, "rate"].to_numpy() for kind in (True, False))
