@@ -27,6 +27,14 @@ def report_names() -> list[str]:
     return names
 
 
+def typed_params(report, texts: list[str]) -> dict[str, object]:
+    """``name=value`` texts as keyword arguments; where the report's default is a number, so is the value."""
+    params = dict(text.split("=", 1) for text in texts)
+    defaults = {name: p.default for name, p in inspect.signature(report).parameters.items()}
+    return {name: type(defaults[name])(value) if isinstance(defaults.get(name), (int, float)) else value
+            for name, value in params.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rentalytics", description=__doc__.split("\n\n")[0])
     parser.add_argument("report", nargs="?")
@@ -44,12 +52,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("report, tables and output are required")
     if args.report not in report_names():
         parser.error(f"unknown report {args.report!r}; see --list")
-    params = dict(p.split("=", 1) for p in args.param)
+    report = getattr(reports, args.report)
+    params = typed_params(report, args.param)
     from .session import build_session
     from .sources import sinks
 
     spark = build_session(master=args.master)
-    df = getattr(reports, args.report)(spark, args.tables, **params)
+    df = report(spark, args.tables, **params)
     options = sinks.CSV_OPTIONS if args.format == "csv" else sinks.JSON_OPTIONS if args.format == "json" else {}
     sinks.write_table(df, args.output, args.format, **options)
     return 0

@@ -92,49 +92,63 @@ def gateway_amounts(payment: DataFrame, gateway_responses: DataFrame,
     return with_gateway_amount(pays, replies).select("payment_id", "gateway_payment_amount")
 
 
-def payout_base(t) -> DataFrame:
+def payout_base(t, columns: list[str] | None = None) -> DataFrame:
     """Successful payments with vendor, booking, customer and current payout record.
 
     Every lookup is a left join to a frame with one row per key, so there is exactly
     one row per payment. Names fall back to 'Vendor #id' / 'Customer #id', then to
     'Unknown vendor' / 'Unknown customer'.
+
+    ``columns`` names the columns wanted (default: all). Lookups that serve none of them
+    are left out; Spark itself would run them, as it can't know that their keys are unique.
     """
-    pay = successful_payments(t.payment).select(
+    total = F.coalesce(F.col("price"), F.lit(0)).cast(MONEY_OUT)
+    own = {c: F.col(c) for c in ("payment_id", "booking_id", "vendor_id", "gateway_order_id", "gateway_payment_id",
+                                 "payment_created_on", "amount")}
+    own["platform_charges"] = fee().cast(MONEY_OUT)
+    of_vendor = {"vendor_name": display_name("v_name", "vendor_id", "Vendor", "Unknown vendor"),
+                 "vendor_phone_number": F.col("vendor_phone_number")}
+    of_customer = {"customer_name": display_name("c_name", "user_id", "Customer", "Unknown customer"),
+                   "customer_phone_number": F.col("customer_phone_number")}
+    of_booking = {
+        "user_id": F.col("user_id"),
+        "total_amount": total,
+        "booking_status": F.coalesce(F.col("b_status"), F.lit("Unknown")),
+        "delivery_type": delivery_label(F.col("b_delivery")),
+        "booking_start_date": F.col("booking_start_date"),
+        "booking_end_date": F.col("booking_end_date"),
+        "remaining_amount": (total * F.lit(REMAINING_RATE)).cast(REMAINING_OUT),
+    }
+    of_tracker = {c: F.col(c) for c in ("payment_tracker_id", "payment_payto", "paid_amount", "stored_profit",
+                                        "payment_notes")}
+    every = own | of_vendor | of_customer | of_booking | of_tracker
+    wanted = set(every if columns is None else columns)
+
+    joined = successful_payments(t.payment).select(
         F.col("id").alias("payment_id"), "booking_id", "vendor_id", "amount", "gateway_order_id",
         "gateway_payment_id", F.col("created_on").alias("payment_created_on"))
-    bookings = t.car_bookings.select(
-        F.col("id").alias("booking_id"), "user_id", "price", F.col("status").alias("b_status"),
-        F.col("delivery_type").alias("b_delivery"), F.col("start_date_time").alias("booking_start_date"),
-        F.col("end_date_time").alias("booking_end_date"))
     people = t.users.select("id", "name", "phone_number")
-    vendors = people.select(F.col("id").alias("vendor_id"), F.col("name").alias("v_name"),
-                            F.col("phone_number").alias("vendor_phone_number"))
-    customers = people.select(F.col("id").alias("user_id"), F.col("name").alias("c_name"),
-                              F.col("phone_number").alias("customer_phone_number"))
-    trackers = latest_tracker(t.payment_tracker).select(
-        "payment_id", F.col("id").alias("payment_tracker_id"), F.col("payto").alias("payment_payto"),
-        F.col("amount_paid").alias("paid_amount"), F.col("profit").alias("stored_profit"),
-        F.col("notes").alias("payment_notes"))
-    joined = left_lookup(pay, bookings, "booking_id", ["payment_id"])
-    joined = left_lookup(joined, vendors, "vendor_id", ["payment_id"])
-    joined = left_lookup(joined, customers, "user_id", ["payment_id"])
-    joined = joined.join(trackers, "payment_id", "left")
-    total = F.coalesce(F.col("price"), F.lit(0)).cast(MONEY_OUT)
-    return joined.select(
-        "payment_id", "booking_id", "vendor_id", "user_id", "gateway_order_id", "gateway_payment_id",
-        "payment_created_on",
-        display_name("v_name", "vendor_id", "Vendor", "Unknown vendor").alias("vendor_name"),
-        "vendor_phone_number",
-        display_name("c_name", "user_id", "Customer", "Unknown customer").alias("customer_name"),
-        "customer_phone_number", "amount",
-        total.alias("total_amount"),
-        F.coalesce(F.col("b_status"), F.lit("Unknown")).alias("booking_status"),
-        delivery_label(F.col("b_delivery")).alias("delivery_type"),
-        "booking_start_date", "booking_end_date",
-        fee().cast(MONEY_OUT).alias("platform_charges"),
-        (total * F.lit(REMAINING_RATE)).cast(REMAINING_OUT).alias("remaining_amount"),
-        "payment_tracker_id", "payment_payto", "paid_amount", "stored_profit", "payment_notes",
-    )
+    if wanted & (of_booking.keys() | of_customer.keys()):
+        bookings = t.car_bookings.select(
+            F.col("id").alias("booking_id"), "user_id", "price", F.col("status").alias("b_status"),
+            F.col("delivery_type").alias("b_delivery"), F.col("start_date_time").alias("booking_start_date"),
+            F.col("end_date_time").alias("booking_end_date"))
+        joined = left_lookup(joined, bookings, "booking_id", ["payment_id"])
+    if wanted & of_vendor.keys():
+        vendors = people.select(F.col("id").alias("vendor_id"), F.col("name").alias("v_name"),
+                                F.col("phone_number").alias("vendor_phone_number"))
+        joined = left_lookup(joined, vendors, "vendor_id", ["payment_id"])
+    if wanted & of_customer.keys():
+        customers = people.select(F.col("id").alias("user_id"), F.col("name").alias("c_name"),
+                                  F.col("phone_number").alias("customer_phone_number"))
+        joined = left_lookup(joined, customers, "user_id", ["payment_id"])
+    if wanted & of_tracker.keys():
+        trackers = latest_tracker(t.payment_tracker).select(
+            "payment_id", F.col("id").alias("payment_tracker_id"), F.col("payto").alias("payment_payto"),
+            F.col("amount_paid").alias("paid_amount"), F.col("profit").alias("stored_profit"),
+            F.col("notes").alias("payment_notes"))
+        joined = joined.join(trackers, "payment_id", "left")
+    return joined.select(*[value.alias(name) for name, value in every.items() if name in wanted])
 
 
 PAYOUT_BASE_COLUMNS = [
@@ -152,25 +166,32 @@ LEDGER_COLUMNS = [
 ]
 
 
-def payout_ledger(t, keep_order_keys: bool = False, replies: DataFrame | None = None) -> DataFrame:
+def payout_ledger(t, keep_order_keys: bool = False, replies: DataFrame | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """The vendor payout ledger: payout base plus the gateway amount and recomputed profit.
 
     ``replies`` may pass parsed gateway replies (``reply_attempts``) shared with other
-    parts of the same job, so that replies are parsed once.
+    parts of the same job, so that replies are parsed once. ``columns`` limits the ledger
+    to some of its columns and the work to the lookups that those need.
     """
-    replies = replies if replies is not None else reply_attempts(t.gateway_responses)
-    joined = with_gateway_amount(payout_base(t), replies)
-    g = F.col("gateway_payment_amount")
-    out = joined.select(
-        *[c for c in LEDGER_COLUMNS if c not in ("amount", "paid_amount", "profit", "gateway_payment_amount")],
-        g.cast(MONEY_OUT).alias("gateway_payment_amount"),
-        F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY_OUT).alias("amount"),
-        F.col("paid_amount").cast(MONEY_OUT).alias("paid_amount"),
-        (g - F.col("paid_amount")).cast(MONEY_OUT).alias("profit"),
-        "payment_created_on",
-    )
-    cols = LEDGER_COLUMNS + (["payment_created_on"] if keep_order_keys else [])
-    return out.select(*cols)
+    cols = [c for c in LEDGER_COLUMNS if columns is None or c in columns]
+    cols += ["payment_created_on"] if keep_order_keys else []
+    g, paid = F.col("gateway_payment_amount"), F.col("paid_amount")
+    computed = {
+        "gateway_payment_amount": g.cast(MONEY_OUT),
+        "amount": F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY_OUT),
+        "paid_amount": paid.cast(MONEY_OUT),
+        "profit": (g - paid).cast(MONEY_OUT),
+    }
+    needed = {"payment_id", *cols} - {"profit", "gateway_payment_amount"}
+    if "profit" in cols:
+        needed.add("paid_amount")
+    if "profit" in cols or "gateway_payment_amount" in cols:
+        replies = replies if replies is not None else reply_attempts(t.gateway_responses)
+        rows = with_gateway_amount(payout_base(t, [*needed, "gateway_order_id", "gateway_payment_id"]), replies)
+    else:
+        rows = payout_base(t, [*needed])
+    return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in cols])
 
 
 def settlement_amounts(ledger: DataFrame) -> DataFrame:

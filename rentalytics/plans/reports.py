@@ -134,8 +134,8 @@ def dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
     return summary.dashboard_summary(tables(spark, base))
 
 
-def period_sales(spark: SparkSession, base: str, periods=None) -> DataFrame:
-    return summary.period_sales(tables(spark, base), periods or EXAMPLE_PERIODS)
+def period_sales(spark: SparkSession, base: str, periods=EXAMPLE_PERIODS) -> DataFrame:
+    return summary.period_sales(tables(spark, base), periods)
 
 
 def overall_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -247,10 +247,6 @@ def filter_vendor_listings(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,
 # --- Payout ledger and its reports -----------------------------------------------------
 
 
-EXAMPLE_PAYOUT_FILTERS = dict(vendor="motors", start="2025-01-01", end="2025-06-30", paid="Pending",
-                              delivery="Home Delivery")
-
-
 def gateway_attempts(spark: SparkSession, base: str) -> DataFrame:
     return gateway.gateway_attempts(tables(spark, base).gateway_responses)
 
@@ -264,8 +260,9 @@ def payout_base(spark: SparkSession, base: str) -> DataFrame:
     return payouts.payout_base(tables(spark, base)).select(*payouts.PAYOUT_BASE_COLUMNS)
 
 
-def ledger(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.payout_ledger(tables(spark, base))
+def ledger(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The payout ledger, or only the columns that a report reads."""
+    return payouts.payout_ledger(tables(spark, base), columns=list(columns) or None)
 
 
 def payout_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -278,33 +275,44 @@ def payout_ledger_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def settlement_amounts(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.settlement_amounts(ledger(spark, base))
+    return payouts.settlement_amounts(ledger(
+        spark, base, "payment_id", "total_amount", "gateway_payment_amount", "payment_tracker_id", "profit"))
 
 
 def advance_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.advance_reconciliation(ledger(spark, base))
+    return payouts.advance_reconciliation(ledger(
+        spark, base, "payment_id", "total_amount", "amount", "gateway_payment_amount"))
 
 
-def filter_payouts(spark: SparkSession, base: str, **filters) -> DataFrame:
-    chosen = filters or EXAMPLE_PAYOUT_FILTERS
-    return payouts.filter_payouts(ledger(spark, base), **chosen).select(*payouts.FILTERED_COLUMNS)
+def filter_payouts(spark: SparkSession, base: str, vendor="motors", start="2025-01-01", end="2025-06-30",
+                   paid="Pending", booking_status=None, delivery="Home Delivery") -> DataFrame:
+    """Ledger rows that pass the filters; a filter that is None or empty passes every row."""
+    rows = ledger(spark, base, *payouts.FILTERED_COLUMNS)
+    rows = payouts.filter_payouts(rows, vendor=vendor, start=start, end=end, paid=paid,
+                                  booking_status=booking_status, delivery=delivery)
+    return rows.select(*payouts.FILTERED_COLUMNS)
 
 
-def payout_kpis(spark: SparkSession, base: str, **filters) -> DataFrame:
-    chosen = filters or EXAMPLE_PAYOUT_FILTERS
-    return payouts.payout_kpis(payouts.filter_payouts(ledger(spark, base), **chosen))
+def payout_kpis(spark: SparkSession, base: str, vendor="motors", start="2025-01-01", end="2025-06-30",
+                paid="Pending", booking_status=None, delivery="Home Delivery") -> DataFrame:
+    """One row of KPIs over the rows of ``filter_payouts``."""
+    return payouts.payout_kpis(filter_payouts(spark, base, vendor, start, end, paid, booking_status, delivery))
 
 
 def payout_proposals(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.payout_proposals(ledger(spark, base))
+    return payouts.payout_proposals(ledger(
+        spark, base, "payment_id", "user_id", "booking_status", "gateway_payment_amount", "payment_payto",
+        "paid_amount", "payment_notes"))
 
 
 def vendor_payout_summary(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.vendor_payout_summary(ledger(spark, base))
+    return payouts.vendor_payout_summary(ledger(
+        spark, base, "vendor_id", "amount", "gateway_payment_amount", "payment_tracker_id", "paid_amount", "profit"))
 
 
 def gateway_mismatch_report(spark: SparkSession, base: str) -> DataFrame:
-    return payouts.gateway_mismatch_report(ledger(spark, base))
+    return payouts.gateway_mismatch_report(ledger(
+        spark, base, "payment_id", "vendor_id", "vendor_name", "amount", "gateway_payment_amount"))
 
 
 def payment_statement(spark: SparkSession, base: str, **filters) -> DataFrame:
@@ -333,7 +341,7 @@ def formatted_payout_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def booking_status_domain(spark: SparkSession, base: str) -> DataFrame:
-    return statements.booking_status_domain(ledger(spark, base))
+    return statements.booking_status_domain(ledger(spark, base, "booking_status"))
 
 
 # --- Jobs that write, run into a fresh folder under the shared work root ------------------

@@ -1,8 +1,12 @@
 """Plan properties: pushdown, no Python outside reply parsing, partition-count independence."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from rentalytics.operators import approx, daily, payments, payouts, summary
+from rentalytics.plans import reports
 from rentalytics.sources.tables import Tables
 
 from helpers import same_bag, spark_rows
@@ -100,8 +104,26 @@ READ_ONLY_REPORTS = [
 
 
 def test_no_report_plans_a_cartesian_product(spark, sf0001):
-    from rentalytics.plans import reports
-
     for name in READ_ONLY_REPORTS:
         plan = plan_text(getattr(reports, name)(spark, sf0001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+@pytest.mark.parametrize(("column", "lookups"), [
+    ("booking_status", {"car_bookings"}),
+    ("gateway_payment_amount", {"gateway_responses"}),
+    ("vendor_name", {"users"}),
+    ("profit", {"payment_tracker", "gateway_responses"}),
+    ("customer_name", {"car_bookings", "users"}),
+])
+def test_ledger_columns_take_only_their_lookups(spark, sf001, column, lookups):
+    t = Tables(spark, sf001)
+    part = payouts.payout_ledger(t, columns=["payment_id", column])
+    assert {Path(file).stem for file in part.inputFiles()} == {"payment", *lookups}
+    whole = payouts.payout_ledger(t).select("payment_id", column)
+    assert same_bag(spark_rows(part), spark_rows(whole))
+
+
+def test_payout_reports_accept_no_filter(spark, sf001):
+    none = dict.fromkeys(("vendor", "start", "end", "paid", "delivery"))
+    assert reports.payout_kpis(spark, sf001, **none).first()["row_count"] == reports.payout_ledger(spark, sf001).count()
