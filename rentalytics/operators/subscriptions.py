@@ -50,14 +50,17 @@ def status_class(label) -> F.Column:
 
 
 def subscription_status_class(subscription_rows: DataFrame) -> DataFrame:
-    """Display label and class of each listed subscription's status."""
+    """Display label and class of each subscription's status; needs id and status only."""
     label = status_label(F.col("status"))
     return subscription_rows.select("id", label.alias("status_label"),
                                     status_class(label).alias("status_class"))
 
 
 def subscription_kpis(subscription_rows: DataFrame) -> DataFrame:
-    """Rows, rows whose status mentions 'active' (INACTIVE included), and total amount."""
+    """Rows, rows whose status mentions 'active' (INACTIVE included), and total amount.
+
+    Billable subscriptions give the same row as the list made of them, without its lookup and order.
+    """
     return subscription_rows.agg(
         F.count("*").cast("bigint").alias("total_subscriptions"),
         F.count_if(F.lower("status").contains("active")).cast("bigint").alias("active_subscriptions"),

@@ -194,11 +194,11 @@ def subscription_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def subscription_status_class(spark: SparkSession, base: str) -> DataFrame:
-    return subscriptions.subscription_status_class(subscription_list(spark, base))
+    return subscriptions.subscription_status_class(billable_subscriptions(spark, base))
 
 
 def subscription_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return subscriptions.subscription_kpis(subscription_list(spark, base))
+    return subscriptions.subscription_kpis(billable_subscriptions(spark, base))
 
 
 # --- Fleet and listings ----------------------------------------------------------------
