@@ -31,9 +31,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less the long passages that occur elsewhere too; those with nothing left go."""
+    """Documents less the passages of over 50 words that occur elsewhere too; those with nothing left go."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("before"))
-    left = repeats.remove_repeats(rows, carry="before")
+    left = repeats.remove_passages(rows, carry="before")
     # A cut inside a character leaves bytes that are no text.
     text = F.when(F.col("n_removed") == 0, F.col("before.text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     left = left.withColumn("text", text).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))

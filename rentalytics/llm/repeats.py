@@ -13,10 +13,13 @@ neighbouring strings share theirs, which leaves about one sample in 180 bytes.
    occurs once stand for strings that occur once.
 3. For the rest, one sample of each context is merged with those of the same anchor: their
    strings are ordered by distance to the sample and content, and neighbours compared.
+
+The same search finds repeated runs of words, on texts written as one code of fixed size for each word.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tables import in_batches, stored, whole_groups
-from .words import SLICE_BYTES, Substrings, mix, slices, text_bytes
+from .words import SLICE_BYTES, Substrings, mix, separated, slices, text_bytes, word_hashes, word_spans
 
 ANCHOR = 32
+WORD_ANCHOR = 8
+CODE = 4  # bytes of a word's code
+UNSPACED = 20  # words in a string of 400 bytes at most where spaces don't part its words
 MOST_CONTEXTS = 20_000  # contexts of one anchor that one task merges; more are spread by string
 STRINGS = 500_000  # strings that a task compares at a time
 _PLACE = np.uint64((1 << 24) - 1)
@@ -53,20 +59,29 @@ def _parts(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, in
         yield first, last, start, end
 
 
-def _samples(length: int):
-    width = length - ANCHOR + 1 if length > ANCHOR else 1
-    anchor_bytes = min(ANCHOR, length)
+def _symbols(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of `size` bytes (1 or CODE) in all texts, and the texts' n+1 offsets into them."""
+    raw, offsets = text_bytes(texts)
+    return (raw, offsets) if size == 1 else (np.ascontiguousarray(raw).view(np.uint32), offsets // size)
+
+
+def _samples(length: int, size: int, most_words: int | None):
+    longest = ANCHOR if size == 1 else WORD_ANCHOR
+    width = length - longest + 1 if length > longest else 1
+    anchor_bytes = min(longest, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch.column(0).to_numpy()
-            raw, offsets = text_bytes(batch.column(1))
+            raw, offsets = _symbols(batch.column(1), size)
             for first, last, start, end in _parts(offsets, length):
                 bounds = np.clip(offsets[first : last + 1], start, end) - start
                 whole = np.zeros(end - start + 1, bool)
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                     whole[a : max(a, b - length + 1)] = True
                 string = np.flatnonzero(whole)
+                if most_words is not None:
+                    string = string[separated(raw[start:end], string, length) <= most_words]
                 if not len(string):
                     continue
                 parts = Substrings(raw[start:end])
@@ -85,7 +100,7 @@ def _samples(length: int):
     return run
 
 
-def _strings(table: pa.Table, length: int, nearest: int, furthest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _strings(table: pa.Table, length: int, size: int, nearest: int, furthest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings of each context whose distance to their sample is from `nearest` to less than `furthest`.
 
     Returns the context's row, the string's place there, and a hash of content, distance and anchor.
@@ -97,7 +112,7 @@ def _strings(table: pa.Table, length: int, nearest: int, furthest: int) -> tuple
     anchor = table.column("anchor").to_numpy().view(np.uint64)
     found = []
     for first in range(0, table.num_rows, 500):  # hashing takes much more room than its result
-        raw, offsets = text_bytes(table.column("bytes").slice(first, 500).combine_chunks())
+        raw, offsets = _symbols(table.column("bytes").slice(first, 500).combine_chunks(), size)
         own = slice(*np.searchsorted(row, [first, first + 500]))
         at = offsets[row[own] - first] + place[own]
         with np.errstate(over="ignore"):
@@ -120,10 +135,10 @@ def _lots(table: pa.Table, length: int) -> Iterator[tuple[pa.Table, int, int]]:
         first = last
 
 
-def _merged(length: int):
+def _merged(length: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, nearest, furthest in (x for table in whole_groups(batches, "anchor") for x in _lots(table, length)):
-            row, place, string = _strings(lot, length, nearest, furthest)
+            row, place, string = _strings(lot, length, size, nearest, furthest)
             order = np.argsort(string, kind="stable")
             same = order[1:][string[order[1:]] == string[order[:-1]]], order[:-1][string[order[1:]] == string[order[:-1]]]
             twice = np.zeros(len(row), bool)
@@ -141,12 +156,12 @@ def _merged(length: int):
     return run
 
 
-def _spread(length: int):
+def _spread(length: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 table = pa.Table.from_batches([batch.slice(at, 1000)])
-                row, place, string = _strings(table, length, 0, length)
+                row, place, string = _strings(table, length, size, 0, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(string.view(np.int64)), pa.array(table.column("row").to_numpy()[row]), pa.array(table.column("start").to_numpy()[row] + place), pa.array(table.column("copies").to_numpy()[row])],
                     ["string", "row", "start", "copies"],
@@ -155,12 +170,14 @@ def _spread(length: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, most_contexts: int = MOST_CONTEXTS, size: int = 1, most_words: int | None = None) -> DataFrame:
     """Byte spans (row, start, bytes) covered by strings of `length` bytes that start elsewhere too.
 
     `texts` has the columns row (long) and text; rows with the same `row` must have the same text.
+    If `size` is CODE, texts are codes of words, and all lengths and places count words. With
+    `most_words`, only strings that white space parts into so many words at most are looked at.
     """
-    samples = stored(texts.select("row", "text").mapInArrow(_samples(length), "anchor long, context long, row long, start long, ahead int, strings int"), "samples")
+    samples = stored(texts.select("row", "text").mapInArrow(_samples(length, size, most_words), "anchor long, context long, row long, start long, ahead int, strings int"), "samples")
     contexts = samples.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "ahead", "strings")).alias("one"))
     contexts = stored(contexts, "contexts")
     copied = samples.join(contexts.filter("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
@@ -168,12 +185,12 @@ def repeated_spans(texts: DataFrame, length: int, most_contexts: int = MOST_CONT
     anchors = stored(contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).filter("contexts > 1"), "anchors")
     mixed = contexts.join(anchors, "anchor").select("anchor", "contexts", "copies", "one.*")
     # Bytes, not characters: the text is cut as binary, and before the rows are shuffled again.
-    cut = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), strings + {length - 1})")
+    cut = F.expr(f"substring(cast(text as binary), cast({size} * start + 1 as int), {size} * (strings + {length - 1}))")
     mixed = mixed.join(texts.select("row", "text"), "row").select("anchor", "contexts", "copies", "row", "start", "ahead", "strings", cut.alias("bytes"))
     few = mixed.filter(F.col("contexts") <= most_contexts).repartition("anchor").sortWithinPartitions("anchor")
-    found = found.union(few.mapInArrow(_merged(length), "row long, start long, bytes long"))
+    found = found.union(few.mapInArrow(_merged(length, size), "row long, start long, bytes long"))
     if anchors.filter(F.col("contexts") > most_contexts).limit(1).count():
-        strings = mixed.filter(F.col("contexts") > most_contexts).mapInArrow(_spread(length), "string long, row long, start long, copies long")
+        strings = mixed.filter(F.col("contexts") > most_contexts).mapInArrow(_spread(length, size), "string long, row long, start long, copies long")
         twice = strings.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1")
         found = found.union(strings.join(twice, "string", "left_semi").select("row", "start", F.lit(length).cast("long")))
     return found
@@ -191,9 +208,13 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(0)
                 runs.append(0)
                 continue
-            start, size = own.field(0).to_numpy(), own.field(1).to_numpy()
+            start, end = own.field(0).to_numpy(), own.field(0).to_numpy() + own.field(1).to_numpy()
+            worded = own.field(2).to_numpy(zero_copy_only=False)
+            if worded.any():
+                starts, ends, _ = word_spans(raw[a:b], np.array([0, b - a]))
+                start, end = (np.concatenate([x[~worded], y]) for x, y in ((start, starts[start[worded]]), (end, ends[end[worded] - 1])))
             np.add.at(gone, start, 1)
-            np.add.at(gone, start + size, -1)
+            np.add.at(gone, end, -1)
             cut = np.cumsum(gone)[:-1] > 0
             kept.append(raw[a:b][~cut].tobytes())
             removed.append(int(cut.sum()))
@@ -203,6 +224,23 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _keyed(docs: DataFrame, carry: str | None) -> DataFrame:
+    carried = [F.col(carry).alias("carried")] if carry else []
+    texts = in_batches(docs).select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
+def _without(texts: DataFrame, spans: DataFrame, carry: str | None) -> DataFrame:
+    """`texts` less their `spans` (row, start, bytes, worded: whether start and bytes count words)."""
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "bytes", "worded")).alias("spans"))
+    joined = texts.join(spans, "row", "left").drop("row")
+    schema = joined.drop("text", "spans").schema
+    for name, kind in (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())):
+        schema = schema.add(name, kind)
+    left = joined.mapInArrow(_removed, schema)
+    return left.withColumnRenamed("carried", carry) if carry else left
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST_CONTEXTS, carry: str | None = None) -> DataFrame:
     """`docs` without every byte that lies in a string of `length` bytes starting anywhere else too.
 
@@ -212,13 +250,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST
     which may start or end inside a character). One row for each row given, repeated rows and
     repeated doc_ids included. Other columns are ignored, but for `carry`, which is handed on.
     """
-    carried = [F.col(carry).alias("carried")] if carry else []
-    texts = in_batches(docs).select("doc_id", *carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts, length, most_contexts).groupBy("row").agg(F.collect_set(F.struct("start", "bytes")).alias("spans"))
-    joined = texts.join(spans, "row", "left").drop("row")
-    schema = joined.drop("text", "spans").schema
-    for name, kind in (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())):
-        schema = schema.add(name, kind)
-    left = joined.mapInArrow(_removed, schema)
-    return left.withColumnRenamed("carried", carry) if carry else left
+    texts = _keyed(docs, carry)
+    return _without(texts, repeated_spans(texts, length, most_contexts).withColumn("worded", F.lit(False)), carry)
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        raw, offsets = text_bytes(batch.column(1))
+        for first, last in slices(offsets):
+            part, at = raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            starts, ends, words = word_spans(part, at)
+            codes = (word_hashes(part, starts, ends) >> np.uint64(32)).astype(np.uint32).tobytes()
+            rows = [codes[CODE * a : CODE * b] for a, b in itertools.pairwise(words.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(rows, pa.binary())], ["row", "text"])
+
+
+def remove_passages(docs: DataFrame, words: int = 51, most_contexts: int = MOST_CONTEXTS, carry: str | None = None) -> DataFrame:
+    """`docs` without every passage of `words` words or more that occurs anywhere else too.
+
+    Words are parted by white space and compared without regard to the case of A-Z; shorter passages stay.
+    Where spaces don't part the words, as in Chinese or encoded data, repeated strings of 400
+    bytes go instead. Otherwise, and in what it returns, like `remove_repeats`.
+    """
+    texts = _keyed(docs, carry)
+    passages = repeated_spans(texts.select("row", "text").mapInArrow(_coded, "row long, text binary"), words, most_contexts, CODE)
+    unspaced = repeated_spans(texts, 400, most_contexts, most_words=UNSPACED)
+    return _without(texts, passages.withColumn("worded", F.lit(True)).union(unspaced.withColumn("worded", F.lit(False))), carry)

@@ -74,6 +74,13 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = N
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def separated(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """How many words, cut ones included, stand in each string of `length` bytes from `starts`."""
+    inside = ~_SPACES[raw]
+    begun = np.cumsum(np.concatenate([[False], inside[1:] & ~inside[:-1]]))
+    return inside[starts] + begun[starts + length - 1] - begun[starts]
+
+
 class Substrings:
     """Hashes of any substrings of some bytes, from one pass of prefix sums."""
 

@@ -6,11 +6,13 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rentalytics.llm import contamination, jaccard, language, packing, quality, repeats, sharding, toxicity
 
 DOCS = "doc_id long, text string, n long, id string, score double, row string"
@@ -73,6 +75,38 @@ def test_repeats_equal_brute_force(spark, length, most):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == want
 
 
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_repeated_passages_equal_brute_force(spark, most):
+    """All texts are made up for the test."""
+    short, long, unspaced = words(50, 30), ["ab", *words(50, 31)], "".join(words(200, 32))
+    texts = [*sample_texts(), *(" ".join([*words(20, 40 + k), *part, *words(20, 60 + k)]) for k, part in enumerate([short, short, long, [w.upper() if w.isascii() else w for w in long], [unspaced], [unspaced]]))]
+    found = [[(m.start(), m.end(), re.sub("[A-Z]", lambda c: c[0].lower(), m[0].decode("latin-1"))) for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for t in texts]
+    seen = Counter(tuple(w for *_, w in f[k : k + 51]) for f in found for k in range(len(f) - 50))
+    strings = Counter(d[k : k + 400] for d in ((t or "").encode() for t in texts) for k in range(len(d) - 399) if len(d[k : k + 400].split()) <= 20)
+    want = {}
+    for n, (text, f) in enumerate(zip(texts, found, strict=True)):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(f) - 50):
+            if seen[tuple(w for *_, w in f[k : k + 51])] > 1:
+                gone[f[k][0] : f[k + 50][1]] = True
+        for k in range(len(data) - 399):
+            if strings[data[k : k + 400]] > 1:
+                gone[k : k + 400] = True
+        want[n] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_passages(frame(spark, texts), most_contexts=most).collect()}
+    assert got == want
+    assert [len(got[n].split()) for n in range(len(texts) - 6, len(texts) - 2)] == [90, 90, 40, 40]
+
+
+def test_pipeline_removes_passages_of_over_50_words(spark):
+    """The passage, 51 words in fewer than 400 bytes, is made up for the test."""
+    passage = " ".join(f"w{k}" for k in range(51))
+    docs = frame(spark, [f"first {passage} one", f"second {passage} two"]).withColumn("n_chars", F.length("text"))
+    got = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"].split() for r in got} == {0: ["first", "one"], 1: ["second", "two"]}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
@@ -154,7 +188,7 @@ def test_empty_tables(spark):
     items = none.select(F.col("doc_id").alias("item_id"), "text")
     labels = none.select("doc_id", F.col("n").alias("label"))
     results = [
-        jaccard.similar_classes(none), repeats.remove_repeats(none), packing.pack_documents(none, TOKENIZER), contamination.contaminated(none, items),
+        jaccard.similar_classes(none), repeats.remove_repeats(none), repeats.remove_passages(none), packing.pack_documents(none, TOKENIZER), contamination.contaminated(none, items),
         sharding.assign_shards(none, "doc_id", F.length("text")), quality.score_quality(none, quality.learn_quality(none, labels)),
         toxicity.score_toxicity(none, toxicity.learn_lexicon(none, labels)), language.predict_language(none, language.learn_languages(none, labels.select("doc_id", F.lit("en").alias("label")))),
     ]
