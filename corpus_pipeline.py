@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), works on all that its predecessor kept, and returns the
 next documents; the last one returns the packed pieces. `run` writes every stage's rows and reads them
-again, so a stage that fails does not repeat earlier ones. Rows without a doc_id go in the second stage, as
-no other row can refer to them.
+again, so a stage that fails does not repeat earlier ones. Rows are told apart by id and text, so those
+without a doc_id, or with one that other texts have too, are judged like all others.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from rentalytics.llm.queries import learning_labels, table
 from rentalytics.llm.tables import stored
 
 
+def row_key():
+    return F.xxhash64("doc_id", "text")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking accepts."""
     model = quality.learn_quality(docs, learning_labels(table(spark, sf_dir, "labels"), "quality"))
@@ -26,8 +30,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each class of near copies."""
-    first = jaccard.similar_classes(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("row_key", row_key())
+    classes = jaccard.similar_classes(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(classes, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +51,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark."""
-    return docs.join(contamination.contaminated(docs, table(spark, sf_dir, "benchmark")), "doc_id", "left_anti")
+    found = contamination.contaminated(docs.select(row_key().alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return docs.withColumn("row_key", row_key()).join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,6 +107,18 @@ def test_pipeline_removes_passages_of_over_50_words(spark):
     assert {r["doc_id"]: r["text"].split() for r in got} == {0: ["first", "one"], 1: ["second", "two"]}
 
 
+def test_pipeline_keeps_clean_documents_without_an_own_id(spark, tmp_path):
+    """All texts are made up for the test."""
+    a, b, c, d, item = (" ".join(words(60, 70 + k)) for k in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (3, a), (2, a), (None, item), (7, item + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert {tuple(r) for r in left.collect()} == {(2, a), (None, b), (7, c), (7, d), (7, item + " end")}
+    left = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, left.collect())) == Counter(rows[:6])
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
