@@ -3,7 +3,8 @@
 A seed hashes some words of a short window and skips the others by a fixed mask; a changed word
 at a skipped place does no harm. Seeds of the corpus that no benchmark item has are dropped while it
 is read, by a bit filter of fixed size. The rest are joined with the items' seeds, and
-each hit is verified: laid side by side, a stretch of both texts must agree in most words.
+each hit is verified: laid side by side, a stretch of both texts must agree in most words. An item
+shorter than the masks has one seed, of all its words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from .tables import in_batches, stored
 from .words import mix, slices, text_bytes, word_hashes, word_spans
 
 MASKS = ("11011011", "1101001101", "10110100011")
+WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))  # for items with as many words
 STRETCH = 16  # words that are compared at least, or the whole item if it is shorter
 SHARE = 0.8
 REACH = 48  # words kept around hits for the comparison
@@ -35,8 +37,9 @@ def seeds(words: np.ndarray, offsets: np.ndarray, mask: str) -> tuple[np.ndarray
         if taken == "1":
             out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
     inside = np.ones(len(words) + 1, bool)
+    ends = offsets[1:][offsets[1:] > 0]
     for k in range(1, len(mask)):
-        inside[np.maximum(offsets[1:] - k, 0)] = False
+        inside[np.maximum(ends - k, 0)] = False
     at = np.flatnonzero(inside[:n])
     return at, mix(out[at])
 
@@ -52,10 +55,12 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, words, offsets in _texts(batch.column(1)):
-            for mask in MASKS:
+            for mask in (*MASKS, *WHOLE):
                 at, seed = seeds(words, offsets, mask)
                 row = np.searchsorted(offsets, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + row)), pa.array((at - offsets[row]).astype(np.int32)), pa.array(seed.view(np.int64))], ["item", "item_at", "seed"])
+                if mask in WHOLE:
+                    at, seed, row = (x[np.diff(offsets)[row] == len(mask)] for x in (at, seed, row))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + row)), pa.array((at - offsets[row]).astype(np.int32)), pa.array(seed.view(np.int64)), pa.array([mask] * len(at), pa.string())], ["item", "item_at", "seed", "mask"])
 
 
 def _bit(seed: np.ndarray) -> np.ndarray:
@@ -72,12 +77,12 @@ def seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _regions(bits):
+def _regions(bits, masks: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, offsets in _texts(batch.column(1)):
                 found = []
-                for mask in MASKS:
+                for mask in masks:
                     at, seed = seeds(words, offsets, mask)
                     bit = _bit(seed)
                     hit = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
@@ -134,15 +139,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = STRETCH,
 
     A passage counts if, laid side by side, `stretch` words in a row (or the whole item, if shorter)
     agree in `share` of their places. `n_words` is the largest number of agreeing words.
-    Items with fewer words than the shortest mask (8) are too short to tell and match nothing, as
-    do null and empty texts. Repeated rows and ids count once. Other columns are ignored.
+    Items with fewer words than the shortest mask (8) must occur word for word; null and empty
+    texts match nothing. Repeated rows and ids count once. Other columns are ignored.
     """
     spark = docs.sparkSession
     kind, own = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", F.col("text").cast("string"))
-    item_seeds = items.mapInArrow(_item_seeds, f"item {own}, item_at int, seed long").distinct()
+    item_seeds = items.mapInArrow(_item_seeds, f"item {own}, item_at int, seed long, mask string").distinct()
+    whole = [r.mask for r in item_seeds.filter(F.col("mask").isin(*WHOLE)).select("mask").distinct().collect()]
     bits = spark.sparkContext.broadcast(seed_filter(item_seeds))
-    regions = in_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(_regions(bits), f"doc_id {kind}, start long, words array<long>, hits array<struct<at:int,seed:long>>")
+    regions = in_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(_regions(bits, (*MASKS, *whole)), f"doc_id {kind}, start long, words array<long>, hits array<struct<at:int,seed:long>>")
     regions = stored(regions.withColumn("region", F.xxhash64("doc_id", "start", "words")), "regions")
     hits = regions.select("region", F.explode("hits").alias("hit")).select("region", "hit.*")
     hits = hits.join(item_seeds, "seed").select("region", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

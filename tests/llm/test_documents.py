@@ -149,6 +149,14 @@ def test_contaminated_documents_are_found_despite_changed_words(spark):
     assert {r["doc_id"]: r["items"] for r in got} == {0: [1, 4], 1: [1, 4]}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    """All texts are made up for the test."""
+    texts = ["so Who wrote it? they asked", "who wrote that it?", "who wrote", "wrote it?", "a b c d e f g"]
+    items = spark.createDataFrame([(0, None), (1, "who wrote it?"), (2, ""), (3, "a b c d e f g"), (4, "a b c d x f g")], "item_id long, text string").coalesce(1)
+    got = contamination.contaminated(frame(spark, texts), items).collect()
+    assert {r["doc_id"]: (r["items"], r["n_words"]) for r in got} == {0: ([1], 3), 4: ([3], 7)}
+
+
 def test_shards_keep_their_limit(spark):
     rows = [(k % 50 if k < 150 else 7, k % 90, "x" * (k % 40)) for k in range(400)] + [(7, 1, "same")] * 60 + [(8, 0, "y" * 900), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, size long, text string")
