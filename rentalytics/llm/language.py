@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from .tables import drawn, in_batches
 from .words import SLICE_BYTES, mix, slices, text_bytes
 
-SAMPLE = 3000  # labelled texts that a model is fitted on at most
+SAMPLE = 3000  # labelled texts that a model is fitted on, beside those added for rare languages
+EACH = 20  # labelled texts of each language at least, if it has as many
 LANDMARKS = 400
 LENGTHS = (2, 3, 4)
 BITS = 4096
@@ -91,8 +92,8 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Languages:
-    """Fit on `labels` (doc_id, label: a language name); at most `sample` of them, drawn by hash."""
-    known = drawn(labels, sample).select("doc_id", F.col("label").alias("lang"))
+    """Fit on `labels` (doc_id, label: a language name): `sample` of them, drawn by hash, and EACH of every language."""
+    known = drawn(labels, sample, EACH).select("doc_id", F.col("label").alias("lang"))
     found = in_batches(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "lang").mapInArrow(_sampled, "bits binary, lang string").toPandas()
     bits = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8)).reshape(-1, len(LENGTHS), BITS)
     return fit(bits, found["lang"].to_numpy())

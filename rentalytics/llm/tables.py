@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import job_folder
@@ -97,10 +97,18 @@ def components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
-def drawn(labels: DataFrame, most: int) -> DataFrame:
-    """At most `most` rows (doc_id, label) with a label, drawn by the hash of doc_id; one for each doc_id."""
+def drawn(labels: DataFrame, most: int, each: int = 0) -> DataFrame:
+    """At most `most` rows (doc_id, label) with a label, drawn by the hash of doc_id; one for each doc_id.
+
+    Labels with fewer than `each` rows among them get more, up to `each` or all they have.
+    """
     one = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-    return one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    first = one.orderBy(*order).limit(most)
+    if not each:
+        return first
+    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    return first.union(one.withColumn("place", place).filter(F.col("place") <= each).drop("place")).distinct()
 
 
 def ragged(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

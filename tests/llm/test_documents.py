@@ -198,6 +198,17 @@ def test_models_on_held_out_rows(spark):
     assert all(found[k] == r[2] for k, r in truth.items())
 
 
+def test_rare_languages_are_learned(spark):
+    """The languages are made up for the test."""
+    draw = random.Random(4)
+    kinds = {"common": "the and of thing with".split(), "other": "der und mit nicht über".split(), "rare": "zo kivu plaq xym jojo".split()}
+    langs = ["rare" if k % 100 == 7 else "other" if k % 2 else "common" for k in range(600)]
+    table = spark.createDataFrame([(k, " ".join(draw.choices(kinds[n], k=40)), n) for k, n in enumerate(langs)], "doc_id long, text string, label string")
+    model = language.learn_languages(table, table.filter("doc_id < 400").select("doc_id", "label"), sample=30)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(table, model).collect()}
+    assert [found[k] for k in range(600)] == langs
+
+
 def test_exception_phrases_are_harmless():
     rate = toxicity.Lexicon({"trash": 3.0}).matcher()
     assert rate("put it in the trash can") == 0 < rate("they are trash")
