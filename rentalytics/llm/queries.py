@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.frames import literal_frame
-from . import contamination, jaccard, language, neighbours, packing, quality, repeats, sharding, toxicity, urls
+from . import alignment, contamination, jaccard, language, merkle, neighbours, packing, quality, repeats, sharding, tokencounts, toxicity, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out():
     """Documents that no model learns from: a fifth of them, by a checksum of their id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -65,7 +69,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents placed in sequences of 4096 tokens; the tokenizer is found through TOKENIZER_DIR."""
-    return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +89,21 @@ URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be used, by the longest host and path rule that fits their url."""
     return urls.judge_urls(table(spark, folder, "pages"), literal_frame(spark, URL_RULES, "rule string, verdict string"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and which have more than a context of 512 holds."""
+    return tokencounts.count_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document."""
+    return alignment.align_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs for all documents, tried on a copy in which every fifth one, by a checksum of its id, has lost its capitals."""
+    small = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", urls.CAPITALS, urls.SMALL)).otherwise(F.col("text"))
+    proofs = merkle.prove_rows(table(spark, folder, "documents"), present={"text": small})
+    proofs = proofs.withColumn("folded_root", merkle.fold(F.col("present_leaf"), F.col("proof")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
