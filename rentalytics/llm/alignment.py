@@ -9,6 +9,8 @@ corpus counts, and come back to their block, where the counts are summed up for
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,6 +25,7 @@ from .tables import in_batches, ragged, stored
 from .words import slices, text_bytes
 
 SLICE = 2 << 20  # bytes of text that share a list of pairs
+LOST = 0xFFFFFFFF  # in place of the ids of a text that its tokens don't spell
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -42,75 +45,97 @@ class ByteTokens:
         letters = _byte_letters()
         entries = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.bytes = [bytes(letters[c] for c in e) if letters.keys() >= set(e) else e.encode() for e in entries]
-        self.split, self.known = Splitter(), Remembered(self._encode)
+        self.split, self.known = Splitter(), Remembered(lambda piece: self._ids([piece])[0])
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [packed(e.ids, self.bytes, t) for t, e in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True)]
 
-    def encode(self, text: str) -> list[int]:
-        if not self.split.known(text):
-            return self._encode(text)
-        return list(chain.from_iterable(map(self.known.__getitem__, chain.from_iterable(self.split.pieces(text)))))
+    def encode(self, spaced: list[str]) -> list[bytes]:
+        """The ids of texts that begin with a space."""
+        pieces = [list(chain.from_iterable(self.split.pieces(t))) if self.split.known(t) else None for t in spaced]
+        self.known.learn(chain.from_iterable(filter(None, pieces)), self._ids)
+        return [self._ids([t])[0] if p is None else b"".join(map(self.known.__getitem__, p)) for t, p in zip(spaced, pieces, strict=True)]
 
 
 class PieceTokens:
-    """Ids by a sentencepiece model, which puts a space before each text."""
+    """Ids by a sentencepiece model, which puts a space before each text.
+
+    If no entry of the vocabulary holds a space behind another character, merges stay within
+    words with the spaces before them, and each distinct word is encoded only once.
+    """
+
+    WORD = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=model)
-        pieces = range(self.model.get_piece_size())
-        self.bytes = [bytes([int(self.model.id_to_piece(i)[3:-1], 16)]) if self.model.is_byte(i) else self.model.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
+        entries = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.bytes = [bytes([int(e[3:-1], 16)]) if self.model.is_byte(i) else e.replace("▁", " ").encode() for i, e in enumerate(entries)]
+        self.apart = not any(re.search("[^▁]▁", e) for e in entries)
+        self.known = Remembered(lambda word: self._ids([word])[0])
+
+    def _ids(self, spaced: list[str]) -> list[bytes]:
+        return [packed(ids, self.bytes, t) for t, ids in zip(spaced, self.model.encode([t[1:] for t in spaced], num_threads=1), strict=True)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text)
+    def encode(self, spaced: list[str]) -> list[bytes]:
+        """The ids of texts from which the model's own first space is not yet taken."""
+        if not self.apart:
+            return self._ids(spaced)
+        words = [self.WORD.findall(t) for t in spaced]
+        self.known.learn(chain.from_iterable(words), self._ids)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-def _digits(most: int) -> np.ndarray:
-    """The decimal digits of 0..most-1 as rows of bytes, padded with zeros and one more column."""
-    width = len(str(most))
-    return np.array([str(i) for i in range(most)], f"S{width + 1}").view(np.uint8).reshape(most, width + 1)
+def packed(ids: list[int], entries: list[bytes], text: str) -> bytes:
+    """Ids as 32-bit numbers; LOST alone if their entries don't spell the text."""
+    return array("I", ids if b"".join(map(entries.__getitem__, ids)) == text.encode() else [LOST]).tobytes()
 
 
 class Aligned:
     """Tokens of several texts by both tokenizers, all in one row of bytes, and their links."""
 
     def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, text_ends: np.ndarray):
-        self.a, self.b, self.ends_a, self.ends_b, self.text_ends = a, b, ends_a, ends_b, text_ends
-        self.groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        self.a, self.b = a, b
+        mark = np.zeros(text_ends[-1] + 1, np.uint8)
+        mark[ends_a] = 1
+        mark[ends_b] |= 2
+        mark[text_ends] |= 4
         # Between two neighbouring ends of either kind lies one token of each: one link.
-        ends = np.union1d(ends_a, ends_b)
-        self.links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
-        self.link_text = np.searchsorted(text_ends, ends)
+        mark = mark[mark > 0]
+        self.is_a, self.is_b, self.is_group = mark & 1 > 0, mark & 2 > 0, mark & 3 == 3
+        self.text_end = np.flatnonzero(mark & 4)
+        self.links = a[self.earlier(self.is_a)].astype(np.int64) << 32 | b[self.earlier(self.is_b)]
+        self.link_text = self.earlier(mark & 4 > 0)
+
+    @staticmethod
+    def earlier(ends: np.ndarray) -> np.ndarray:
+        """How many of `ends` come before each end."""
+        return np.cumsum(ends) - ends
 
     def measures(self) -> list[np.ndarray]:
         """For each text: tokens by a and by b, groups and links."""
-        found = [np.searchsorted(ends, self.text_ends, "right") for ends in (self.ends_a, self.ends_b, self.groups)]
-        return [np.diff(n, prepend=0) for n in (*found, np.searchsorted(self.link_text, np.arange(len(self.text_ends)), "right"))]
+        return [np.diff(np.cumsum(ends)[self.text_end], prepend=0) for ends in (self.is_a, self.is_b, self.is_group, np.ones_like(self.is_a))]
 
-    def digests(self, digits: np.ndarray) -> list[str]:
-        """The digest of each text's groups, written like `a1,a2|b1;a3|b2,b3`."""
-        group_a, group_b = np.searchsorted(self.groups, self.ends_a), np.searchsorted(self.groups, self.ends_b)
+    def digests(self, written: np.ndarray, width: np.ndarray) -> list[str]:
+        """The digest of each text's groups like `a1,a2|b1;a3|b2,b3`; `written` and `width` are the ids' digits and their number."""
+        group, until = self.earlier(self.is_group), np.flatnonzero(self.is_group)
         n = len(self.a) + len(self.b)
-        ids, mark = np.empty(n, np.int64), np.empty(n, np.uint8)
-        at = np.arange(len(self.a)) + np.searchsorted(group_b, group_a)
-        ids[at], mark[at] = self.a, np.where(self.groups[group_a] == self.ends_a, ord("|"), ord(","))
-        at = np.arange(len(self.b)) + np.searchsorted(group_a, group_b, "right")
-        ids[at], mark[at] = self.b, np.where(self.groups[group_b] == self.ends_b, ord(";"), ord(","))
-        written = digits[ids]
-        length = (written != 0).sum(axis=1)
-        written[np.arange(n), length] = mark
-        raw = written[written != 0].tobytes()
-        tokens = np.searchsorted(self.ends_a, self.text_ends, "right") + np.searchsorted(self.ends_b, self.text_ends, "right")
-        ends = np.concatenate([[0], np.cumsum(length + 1)])[np.concatenate([[0], tokens])].tolist()
+        ids, mark = np.empty(n, np.uint32), np.empty(n, np.uint8)
+        # A token of a comes after those of b in earlier groups, one of b after those of a in its own group too.
+        before = np.concatenate([[0], np.cumsum(self.is_b)[until]])
+        at = np.arange(len(self.a)) + before[group[self.is_a]]
+        ids[at], mark[at] = self.a, np.where(self.is_group[self.is_a], ord("|"), ord(","))
+        at = np.arange(len(self.b)) + np.cumsum(self.is_a)[until][group[self.is_b]]
+        ids[at], mark[at] = self.b, np.where(self.is_group[self.is_b], ord(";"), ord(","))
+        text, length = written[ids].view(np.uint8).reshape(n, -1), width[ids]
+        text[np.arange(n), length] = mark
+        raw = text.tobytes().translate(None, b"\0")
+        tokens = (np.cumsum(self.is_a) + np.cumsum(self.is_b))[self.text_end]
+        ends = [0, *np.cumsum(length + 1)[tokens - 1].tolist()]
         return [hashlib.sha256(raw[i : j - 1]).hexdigest() for i, j in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
-
-
 ALIGNED = "block long, text_key binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<int>, times array<int>, pairs array<long>, copies array<long>"
 
 
@@ -118,35 +143,33 @@ def _align(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_a, by_b = ByteTokens(shared.value[0]), PieceTokens(shared.value[1])
         length_a, length_b = (np.array([len(x) for x in t.bytes]) for t in (by_a, by_b))
-        digits = _digits(max(len(length_a), len(length_b)))
+        ids = [str(i) for i in range(max(len(length_a), len(length_b)))]
+        written, width = np.array(ids, f"S{len(ids[-1]) + 1}"), np.array([len(i) for i in ids])
         block = TaskContext.get().partitionId() << 32
         names = [field.split()[0] for field in ALIGNED.split(", ")]
+        lost = LOST.to_bytes(4, "little")
         for batch in batches:
             for first, last in slices(text_bytes(batch.column(0))[1], SLICE):
-                keys, copies, sizes, a, b = [], [], [], [], []
-                for text, n in zip(batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last].to_pylist(), strict=True):
-                    raw = text.encode()
-                    ids_a, ids_b = by_a.encode(" " + text), by_b.encode(text)
-                    if all(b"".join(map(t.bytes.__getitem__, ids)) == b" " + raw for t, ids in ((by_a, ids_a), (by_b, ids_b))):
-                        keys.append(hashlib.sha256(raw).digest())
-                        copies.append(n)
-                        sizes.append(len(raw) + 1)
-                        a.append(ids_a)
-                        b.append(ids_b)
-                if not keys:
+                texts = [f" {t}" for t in batch.column(0)[first:last].to_pylist()]
+                a, b = by_a.encode(texts), by_b.encode(texts)
+                fine = [k for k in range(len(texts)) if lost not in a[k] and lost not in b[k]]
+                if not fine:
                     continue
-                a, b = _flat(a), _flat(b)
+                raw = [texts[k].encode() for k in fine]
+                keys, sizes = [hashlib.sha256(memoryview(t)[1:]).digest() for t in raw], [len(t) for t in raw]
+                copies = batch.column(1)[first:last].to_numpy()[fine]
+                a, b = (np.frombuffer(b"".join([x[k] for k in fine]), np.uint32) for x in (a, b))
                 found = Aligned(a, b, np.cumsum(length_a[a]), np.cumsum(length_b[b]), np.cumsum(sizes))
                 pairs, pair = np.unique(found.links, return_inverse=True)
                 # Each pair once for each text that holds it, with the number of its links there.
                 held, times = np.unique(found.link_text * len(pairs) + pair, return_counts=True)
                 text, pair = np.divmod(held, len(pairs))
                 weights = np.zeros(len(pairs), np.int64)
-                np.add.at(weights, pair, np.array(copies)[text])
+                np.add.at(weights, pair, copies[text])
                 bounds = np.searchsorted(text, np.arange(len(keys) + 1))
                 block += 1
                 blocks, n = pa.array(np.full(len(keys), block)), len(keys)
-                columns = [blocks, pa.array(keys, pa.binary()), *map(pa.array, found.measures()), pa.array(found.digests(digits)), ragged(pair.astype(np.int32), bounds), ragged(times.astype(np.int32), bounds)]
+                columns = [blocks, pa.array(keys, pa.binary()), *map(pa.array, found.measures()), pa.array(found.digests(written, width)), ragged(pair.astype(np.int32), bounds), ragged(times.astype(np.int32), bounds)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))], names)
                 yield pa.RecordBatch.from_arrays([blocks[:1], *[pa.nulls(1, c.type) for c in columns[1:]], ragged(pairs, np.array([0, len(pairs)])), ragged(weights, np.array([0, len(pairs)]))], names)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import regex
 
@@ -17,7 +17,7 @@ import regex
 PIECE = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _GAP = regex.compile(r"(?<=\S)\s")  # a piece never goes on from a mark to white space
 STRETCH = 1 << 18  # characters that are split at once
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 LONGEST = 64  # characters of a piece that is remembered
 
 
@@ -76,3 +76,12 @@ class Remembered(dict):
                 self.update(self.always)
             self[piece] = found
         return found
+
+    def learn(self, pieces: Iterable[str], encode_all) -> None:
+        """Encode the new ones of `pieces` together, which takes less time than one by one."""
+        pieces = {p for p in set(pieces) if len(p) <= LONGEST}
+        if len(self) + len(pieces - self.keys()) > REMEMBERED + len(self.always):
+            self.clear()
+            self.update(self.always)
+        new = list(pieces - self.keys())
+        self.update(zip(new, encode_all(new), strict=True))
