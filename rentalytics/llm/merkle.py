@@ -101,6 +101,7 @@ def prove_rows(docs: DataFrame, columns: Sequence[str] = COLUMNS, source: str =
     now = {**{c: F.col(c) for c in columns}, **(present or {})}
     tree = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     leaves = docs.select(tree.alias("tree"), digest_of([F.col(c) for c in columns]).alias("node"), F.struct(F.col(key).alias("key"), digest_of(list(now.values())).alias("present")).alias("carried"))
+    leaves = stored(leaves, "leaves")  # dealing by ranges reads its input twice
     rows = _ranked(leaves.withColumn("key", F.col("carried.key")), "key", "node")
     passes, joined = [], False
     while True:
