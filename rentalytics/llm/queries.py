@@ -59,7 +59,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice in the corpus."""
     left = repeats.remove_repeats(table(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

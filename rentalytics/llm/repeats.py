@@ -65,6 +65,26 @@ def _symbols(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (raw, offsets) if size == 1 else (np.ascontiguousarray(raw).view(np.uint32), offsets // size)
 
 
+SAMPLES = "anchor long, context long, row long, start long, ahead int, strings int, seen int"
+
+
+def _settled(key: np.ndarray, anchor: np.ndarray, context: np.ndarray, text: np.ndarray, start: np.ndarray, ahead: np.ndarray, strings: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """One sample of each context among some texts, and the spans of those seen twice among them.
+
+    Spans have no context and are joined where they touch, so that a passage that very many texts share
+    costs one row for each text, and its samples one row for each task batch.
+    """
+    _, one, which, seen = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+    twice = np.flatnonzero(seen[which] > 1)
+    first, end = start[twice], start[twice] + strings[twice]
+    new = np.flatnonzero(np.concatenate([[True], (text[twice][1:] != text[twice][:-1]) | (first[1:] > end[:-1] + length - 1)])) if len(twice) else twice
+    spans = key[text[twice[new]]], first[new], end[np.append(new, len(twice))[1:] - 1] - first[new]
+    samples = anchor[one], context[one], key[text[one]], start[one], ahead[one].astype(np.int32), strings[one].astype(np.int32), np.minimum(seen, 2).astype(np.int32)
+    names, none = [field.split()[0] for field in SAMPLES.split(", ")], len(new)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in samples], names)
+    yield pa.RecordBatch.from_arrays([pa.nulls(none, pa.int64()), pa.nulls(none, pa.int64()), *(pa.array(x) for x in spans[:2]), pa.nulls(none, pa.int32()), pa.array(spans[2].astype(np.int32)), pa.nulls(none, pa.int32())], names)
+
+
 def _samples(length: int, size: int, most_words: int | None):
     longest = ANCHOR if size == 1 else WORD_ANCHOR
     width = length - longest + 1 if length > longest else 1
@@ -74,6 +94,7 @@ def _samples(length: int, size: int, most_words: int | None):
         for batch in batches:
             key = batch.column(0).to_numpy()
             raw, offsets = _symbols(batch.column(1), size)
+            found = []
             for first, last, start, end in _parts(offsets, length):
                 bounds = np.clip(offsets[first : last + 1], start, end) - start
                 whole = np.zeros(end - start + 1, bool)
@@ -91,11 +112,10 @@ def _samples(length: int, size: int, most_words: int | None):
                 new = np.flatnonzero(np.concatenate([[True], (sample[1:] != sample[:-1]) | (string[1:] != string[:-1] + 1)]))
                 one, count, sample = string[new], np.diff(np.append(new, len(string))), sample[new]
                 context = mix(parts.hashes(one, one + count + length - 1) ^ mix((sample - one).astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)))
-                row = np.searchsorted(bounds, one, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (anchors[sample].view(np.int64), context.view(np.int64), key[first + row], one + start - offsets[first + row], (sample - one).astype(np.int32), count.astype(np.int32))],
-                    ["anchor", "context", "row", "start", "ahead", "strings"],
-                )
+                text = first + np.searchsorted(bounds, one, "right") - 1
+                found.append((anchors[sample].view(np.int64), context.view(np.int64), text, one + start - offsets[text], sample - one, count))
+            if found:
+                yield from _settled(key, *map(np.concatenate, zip(*found, strict=True)), length)
 
     return run
 
@@ -177,11 +197,12 @@ def repeated_spans(texts: DataFrame, length: int, most_contexts: int = MOST_CONT
     If `size` is CODE, texts are codes of words, and all lengths and places count words. With
     `most_words`, only strings that white space parts into so many words at most are looked at.
     """
-    samples = stored(texts.select("row", "text").mapInArrow(_samples(length, size, most_words), "anchor long, context long, row long, start long, ahead int, strings int"), "samples")
-    contexts = samples.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "ahead", "strings")).alias("one"))
+    samples = stored(texts.select("row", "text").mapInArrow(_samples(length, size, most_words), SAMPLES), "samples")
+    settled, samples = samples.filter("context is null"), samples.filter("context is not null")
+    contexts = samples.groupBy("anchor", "context").agg(F.sum("seen").alias("copies"), F.min(F.struct("row", "start", "ahead", "strings")).alias("one"))
     contexts = stored(contexts, "contexts")
     copied = samples.join(contexts.filter("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
-    found = copied.select("row", "start", (F.col("strings") + length - 1).cast("long").alias("bytes"))
+    found = copied.union(settled).select("row", "start", (F.col("strings") + length - 1).cast("long").alias("bytes"))
     anchors = stored(contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).filter("contexts > 1"), "anchors")
     mixed = contexts.join(anchors, "anchor").select("anchor", "contexts", "copies", "one.*")
     # Bytes, not characters: the text is cut as binary, and before the rows are shuffled again.
@@ -200,11 +221,12 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, offsets = text_bytes(batch.column("text"))
         spans = batch.column("spans")
-        kept, removed, runs = [], [], []
+        kept, left, removed, runs = [], [], [], []
         for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
             own, gone = spans[k].values, np.zeros(b - a + 1, np.int32)
             if own is None or not len(own):
                 kept.append(raw[a:b].tobytes())
+                left.append(kept[-1])
                 removed.append(0)
                 runs.append(0)
                 continue
@@ -217,11 +239,13 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(gone, end, -1)
             cut = np.cumsum(gone)[:-1] > 0
             kept.append(raw[a:b][~cut].tobytes())
+            character = np.cumsum((raw[a:b] & 0xC0) != 0x80)
+            left.append(raw[a:b][~np.isin(character, character[cut])].tobytes())
             removed.append(int(cut.sum()))
             runs.append(int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum()))
         names = [n for n in batch.schema.names if n not in ("text", "spans")]
-        new = [pa.array([*np.diff(offsets)], pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
+        new = [pa.array([*np.diff(offsets)], pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary()), pa.array(left, pa.binary()).cast(pa.string())]
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], [*names, "n_bytes", "n_removed", "n_spans", "kept", "text"])
 
 
 def _keyed(docs: DataFrame, carry: str | None) -> DataFrame:
@@ -235,7 +259,7 @@ def _without(texts: DataFrame, spans: DataFrame, carry: str | None) -> DataFrame
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "bytes", "worded")).alias("spans"))
     joined = texts.join(spans, "row", "left").drop("row")
     schema = joined.drop("text", "spans").schema
-    for name, kind in (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())):
+    for name, kind in (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType()), ("text", T.StringType())):
         schema = schema.add(name, kind)
     left = joined.mapInArrow(_removed, schema)
     return left.withColumnRenamed("carried", carry) if carry else left
@@ -246,8 +270,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_contexts: int = MOST
 
     Texts are taken as UTF-8 bytes (null as empty) and strings never cross texts. Every occurrence
     goes, the first too, overlapping ones as well, judged on the texts as they came. Returns
-    doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary: what is left,
-    which may start or end inside a character). One row for each row given, repeated rows and
+    doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary: what is left,
+    which may start or end inside a character) and text (the same without characters that lost a byte). One row for each row given, repeated rows and
     repeated doc_ids included. Other columns are ignored, but for `carry`, which is handed on.
     """
     texts = _keyed(docs, carry)

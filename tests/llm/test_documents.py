@@ -63,7 +63,7 @@ def test_repeats_equal_brute_force(spark, length, most):
     for d in data:
         for k in range(len(d) - length + 1):
             seen[d[k : k + length]] = seen.get(d[k : k + length], 0) + 1
-    want = {}
+    want, whole = {}, {}
     for k, d in enumerate(data):
         gone = np.zeros(len(d) + 1, bool)
         for i in range(len(d) - length + 1):
@@ -71,7 +71,10 @@ def test_repeats_equal_brute_force(spark, length, most):
                 gone[i : i + length] = True
         kept = bytes(b for b, g in zip(d, gone, strict=False) if not g)
         want[k] = (len(d), int(gone.sum()), int((gone[:-1] & ~np.append(False, gone[:-2])).sum()) if len(d) else 0, hashlib.sha256(kept).hexdigest())
+        character = np.cumsum([b & 0xC0 != 0x80 for b in d])
+        whole[k] = bytes(b for b, c in zip(d, character, strict=True) if c not in set(character[gone[:-1]])).decode()
     got = repeats.remove_repeats(frame(spark, sample_texts()), length, most).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == whole
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == want
 
 
@@ -209,6 +212,39 @@ def test_rare_languages_are_learned(spark):
     assert [found[k] for k in range(600)] == langs
 
 
+def test_texts_of_any_length_keep_their_language(spark, sf001):
+    """Documents of one language joined to texts of 1 KB to 4 MB."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang is not null and text is not null and doc_id % 50 != 0")
+    model = language.learn_languages(docs, docs.filter("doc_id % 3 != 0").select("doc_id", F.col("lang").alias("label")))
+    texts = {r.lang: " ".join(sorted(r.texts)) for r in docs.filter("doc_id % 3 = 0").groupBy("lang").agg(F.collect_set("text").alias("texts")).collect()}
+    rows = [(k, lang, (text * (size // len(text) + 1))[:size]) for lang, text in texts.items() for k, size in enumerate((1_000, 20_000, 200_000, 4_000_000))]
+    joined = spark.createDataFrame([(f"{lang} {k}", text) for k, lang, text in rows], "doc_id string, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(joined, model).collect()}
+    assert found == {f"{lang} {k}": lang for k, lang, _ in rows}
+
+
+def test_toxic_rate_equals_a_plain_search():
+    """The words are made up for the test."""
+    draw, weights = random.Random(9), {"scum": 2.0, "vermin": 3.0, "ver": 0.5}
+    lexicon = toxicity.Lexicon(weights, exceptions=())
+    rate = lexicon.matcher()
+    for _ in range(200):
+        own = draw.choices(["scum", "scummy", "pondscum", "verm1n", "vertical", "SCUM", "river", "a"], k=draw.randrange(1, 30))
+        plain = [w.lower().replace("1", "i") for w in own]
+        found = sum(weight for w in plain for stem, weight in weights.items() if w.startswith(stem))
+        assert rate(" ".join(own)) == pytest.approx(100 * found / ((len(" ".join(own)) + 2) / 6 + 10))
+
+
+def test_best_cut_equals_trying_every_rate():
+    draw = np.random.default_rng(1)
+    for _ in range(50):
+        toxic, clean = draw.integers(0, 9, 40) / 4.0, draw.integers(0, 5, 90) / 4.0
+        cuts = sorted({r for r in toxic if r > 0})
+        best = min(cuts, key=lambda c: (toxic < c).mean() + (clean >= c).mean())
+        assert toxicity.best_cut(toxic, clean) == (best + max([r for r in (*toxic, *clean) if r < best], default=0.0)) / 2
+    assert toxicity.best_cut(np.zeros(3), np.ones(2)) is None
+
+
 def test_exception_phrases_are_harmless():
     rate = toxicity.Lexicon({"trash": 3.0}).matcher()
     assert rate("put it in the trash can") == 0 < rate("they are trash")
