@@ -8,20 +8,21 @@ phrase, is divided by the length of the text.
 
 from __future__ import annotations
 
+import itertools
 import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import drawn, in_batches, stored
 
 SAMPLE = 20_000  # labelled texts that a lexicon is learned from at most
-CANDIDATES = 20_000  # stems considered at most, those of most toxic texts first
 STEM = range(4, 11)
 MORE_OFTEN = 9  # times that a stem is more frequent in toxic texts at least
 #: Insults known beforehand
@@ -104,10 +105,34 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([counts[t][s] for s in stems], pa.int64()) for t in (True, False))], ["stem", "toxic", "clean"])
 
 
-def _evidence(toxic: int, clean: int, share: float) -> float:
-    """How much likelier `toxic` of all finds are with their own share of toxic ones than with `share` (log)."""
-    own = toxic / (toxic + clean)
-    return toxic * math.log(own / share) + (clean * math.log((1 - own) / (1 - share)) if clean else 0.0)
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of the texts, each with the word before it."""
+    table = _Folding()
+    for batch in batches:
+        found = set()
+        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            words = folded(text, table).split()
+            found.update(zip(words, ["", *words[:-1]], itertools.repeat(toxic)))
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()), strict=True)], ["word", "before", "toxic"])
+
+
+def _evidence(share: float) -> Column:
+    """How much likelier `finds` are, of which `clean_finds` in clean texts, with their own share of toxic ones than with `share` (log)."""
+    toxic, clean = F.col("finds"), F.col("clean_finds")
+    return toxic * F.log(toxic / (toxic + clean) / share) + F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0.0)
+
+
+def best_cut(toxic: np.ndarray, clean: np.ndarray) -> float | None:
+    """The rate that parts toxic from clean texts with the smallest sum of both shares of errors; None without a rate above 0."""
+    toxic, clean = np.sort(toxic), np.sort(clean)
+    cuts = np.unique(toxic[toxic > 0])
+    if not len(cuts):
+        return None
+    missed, alarms = np.searchsorted(toxic, cuts), len(clean) - np.searchsorted(clean, cuts)
+    best = cuts[np.argmin(missed / len(toxic) + alarms / max(1, len(clean)))]
+    rates = np.concatenate([toxic, clean])
+    return float((best + rates[rates < best].max(initial=0.0)) / 2)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
@@ -123,25 +148,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exce
     total = counts.filter("stem = ''").first() or {"toxic": 0, "clean": 0}
     words = {kind: max(1, total[kind]) for kind in ("toxic", "clean")}
     often = (F.col("toxic") >= 3) & (F.col("toxic") / words["toxic"] > MORE_OFTEN * F.col("clean") / words["clean"]) & (F.col("stem") != "")
-    able = counts.filter(often).orderBy(F.desc("toxic"), "stem").limit(CANDIDATES).toPandas()
-    able = {s: (t, c) for s, t, c in able.itertuples(index=False)}
-    names = docs.sparkSession.sparkContext.broadcast(frozenset(able))
-
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Folding()
-        for batch in batches:
-            found = set()
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = ["", *folded(text, table).split()]
-                found.update((w[:k], before, toxic) for before, w in zip(own[:-1], own[1:], strict=True) for k in STEM if k <= len(w) and w[:k] in names.value)
-            columns = [[x[k] for x in found] for k in range(3)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()), strict=True)], ["stem", "before", "toxic"])
-
-    finds = texts.mapInArrow(followed, "stem string, before string, toxic boolean").distinct()
-    finds = finds.groupBy("stem").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).toPandas()
+    able = counts.filter(often)
     share = min(0.5, words["toxic"] / (words["toxic"] + words["clean"]))
+    starts = F.explode(F.expr(f"transform(sequence({STEM.start}, least({STEM.stop - 1}, length(word))), k -> substring(word, 1, k))"))
+    finds = texts.mapInArrow(_followed, "word string, before string, toxic boolean").filter(F.length("word") >= STEM.start)
+    finds = finds.select(starts.alias("stem"), "before", "toxic").join(able.select("stem"), "stem", "left_semi").distinct()
+    finds = finds.groupBy("stem").agg(F.count_if("toxic").alias("finds"), F.count_if(~F.col("toxic")).alias("clean_finds"))
     # One chance find in ten, among a million stems.
-    sure = {s: t for s, t, c in finds.itertuples(index=False) if t and _evidence(t, c, share) >= math.log(1e7)}
+    found = finds.filter((F.col("finds") > 0) & (_evidence(share) >= math.log(1e7))).join(able, "stem").select("stem", "finds", "toxic", "clean").collect()
+    sure, able = {r.stem: r.finds for r in found}, {r.stem: (r.toxic, r.clean) for r in found}
     # A stem that nearly always goes on in one way is cut too short; one that begins like a shorter entry adds nothing.
     longer = {s[:k] for s, n in sure.items() for k in range(1, len(s)) if n >= 0.95 * sure.get(s[:k], math.inf)}
     table = _Folding()
@@ -153,11 +168,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exce
     lexicon = Lexicon(weights, exceptions=exceptions)
     rates = score_toxicity(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id")), "doc_id"), lexicon).join(F.broadcast(known), "doc_id").select("toxic", "rate").toPandas()
     toxic, clean = (rates.loc[rates["toxic"] == kind, "rate"].to_numpy() for kind in (True, False))
-    cuts = sorted({r for r in toxic if r > 0})[: 5000]
-    if cuts:
-        best = min(cuts, key=lambda c: (toxic < c).sum() / len(toxic) + (clean >= c).sum() / max(1, len(clean)))
-        below = max([r for r in (*toxic, *clean) if r < best], default=0.0)
-        lexicon.cut = float((best + below) / 2)
+    lexicon.cut = best_cut(toxic, clean) or lexicon.cut
     return lexicon
 
 
