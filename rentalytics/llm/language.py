@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import drawn, in_batches
-from .words import SLICE_BYTES, mix, slices, text_bytes
+from .words import mix, slices, text_bytes
 
 SAMPLE = 3000  # labelled texts that a model is fitted on, beside those added for rare languages
 EACH = 20  # labelled texts of each language at least, if it has as many
 LANDMARKS = 400
 LENGTHS = (2, 3, 4)
 BITS = 4096
+WINDOW = 4096  # bytes of text whose n-grams share the bits
 ROWS = 512
 _LETTER = np.arange(256, dtype=np.uint64)
 _LETTER[:65] = 32
@@ -33,23 +34,31 @@ _LETTER[91:97] = 32
 _LETTER[123:128] = 32
 
 
-def presence(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For blocks of rows: which hashed n-grams occur in each text, (rows, lengths, BITS) as 0 and 1."""
+def presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For blocks of windows of up to WINDOW bytes: the text of each, its length, and which hashed n-grams occur in it.
+
+    The last are 0 and 1 with shape (windows, lengths, BITS). Longer texts are cut into equal windows: over a whole one, nearly every n-gram
+    of any language turns up once, and the bits would tell nothing.
+    """
     raw, offsets = text_bytes(texts)
+    size = np.diff(offsets)
+    windows = np.maximum(1, -(-size // WINDOW))
+    owner = np.repeat(np.arange(len(size)), windows)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    offsets = np.append(offsets[owner] + size[owner] * place // windows[owner], offsets[-1])
     for first, last in slices(offsets):
         for a in range(first, last, ROWS):
             b = min(a + ROWS, last)
             out = np.zeros((b - a, len(LENGTHS), BITS), np.float32)
-            for start in range(int(offsets[a]), max(int(offsets[b]), int(offsets[a]) + 1), SLICE_BYTES):
-                part = _LETTER[raw[start : min(int(offsets[b]), start + SLICE_BYTES)]]
-                row = np.repeat(np.arange(b - a), np.diff(np.clip(offsets[a : b + 1], start, start + len(part))))
-                gram = part.copy()
-                for k in range(1, max(LENGTHS)):
-                    gram = (gram[:-1] << np.uint64(8)) | part[k:]
-                    if k + 1 in LENGTHS:
-                        whole = row[: len(gram)] == row[k:]
-                        out[row[: len(gram)][whole], LENGTHS.index(k + 1), (mix(gram) & np.uint64(BITS - 1)).astype(np.int64)[whole]] = 1
-            yield out
+            part, length = _LETTER[raw[offsets[a] : offsets[b]]], np.diff(offsets[a : b + 1])
+            row = np.repeat(np.arange(b - a), length)
+            gram = part.copy()
+            for k in range(1, max(LENGTHS)):
+                gram = (gram[:-1] << np.uint64(8)) | part[k:]
+                if k + 1 in LENGTHS:
+                    whole = row[: len(gram)] == row[k:]
+                    out[row[: len(gram)][whole], LENGTHS.index(k + 1), (mix(gram) & np.uint64(BITS - 1)).astype(np.int64)[whole]] = 1
+            yield owner[a:b], length, out
 
 
 def _unit(bits: np.ndarray) -> np.ndarray:
@@ -87,12 +96,19 @@ def fit(bits: np.ndarray, langs: np.ndarray, landmarks: int = LANDMARKS, penalty
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [np.packbits(r.astype(np.uint8)).tobytes() for block in presence(batch.column(0)) for r in block]
+        windows = [[] for _ in range(batch.num_rows)]
+        for owner, _, block in presence(batch.column(0)):
+            for text, bits in zip(owner.tolist(), np.packbits(block.astype(np.uint8).reshape(len(block), -1), axis=1), strict=True):
+                windows[text].append(bits.tobytes())
+        rows = [found[len(found) // 2] for found in windows]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["bits", "lang"])
 
 
 def learn_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Languages:
-    """Fit on `labels` (doc_id, label: a language name): `sample` of them, drawn by hash, and EACH of every language."""
+    """Fit on `labels` (doc_id, label: a language name): `sample` of them, drawn by hash, and EACH of every language.
+
+    Of a text longer than a window, the one in its middle is learned.
+    """
     known = drawn(labels, sample, EACH).select("doc_id", F.col("label").alias("lang"))
     found = in_batches(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").select("text", "lang").mapInArrow(_sampled, "bits binary, lang string").toPandas()
     bits = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8)).reshape(-1, len(LENGTHS), BITS)
@@ -100,7 +116,7 @@ def learn_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 
 def predict_language(docs: DataFrame, model: Languages) -> DataFrame:
-    """One row (doc_id, lang_pred, score) for each row of `docs`.
+    """One row (doc_id, lang_pred, score) for each row of `docs`: the language with the highest mean margin over the text's windows.
 
     Texts that are null or have no letter are `und` with score 0. Other columns are ignored.
     """
@@ -108,7 +124,11 @@ def predict_language(docs: DataFrame, model: Languages) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = np.concatenate([model.margins(b) for b in presence(batch.column(1))])
+            margins, size = np.zeros((batch.num_rows, len(model.names))), np.zeros((batch.num_rows, 1))
+            for owner, length, bits in presence(batch.column(1)):
+                np.add.at(margins, owner, model.margins(bits) * length[:, None])
+                np.add.at(size, owner, length[:, None])
+            margins /= np.maximum(size, 1)
             best = margins.argmax(axis=1)
             sharp = np.exp(4 * (margins - margins.max(axis=1, keepdims=True)))
             lettered = batch.column(2).to_numpy(zero_copy_only=False)
