@@ -28,10 +28,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), CAPITALS, SMALL), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def rule_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule text that would fit: the host or a parent domain, with a start of the path; longest first."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+def rule_keys(host: Column, path: Column, labels: int, path_lengths: Sequence[int]) -> Column:
+    """Every rule text that may fit: the host's last 1 to `labels` labels, with a start of the path; longest first."""
+    last = F.transform(F.sequence(F.lit(-labels), F.lit(-1)), lambda k: F.call_function("substring_index", host, F.lit("."), k))
+    domains = F.array_distinct(last)
     starts = F.transform(F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path)), lambda n: F.substring(path, F.lit(1), n))
     keys = F.flatten(F.transform(F.filter(domains, lambda d: d != ""), lambda d: F.transform(starts, lambda s: F.concat(d, s))))
     longest = F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("n"), k.alias("key"))))
@@ -84,9 +84,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     own = F.length("rule") - F.length(F.substring_index("rule", "/", 1))
-    lengths = sorted(r[0] for r in rules.select(own).distinct().collect())
-    keyed = parts.withColumn("keys", rule_keys(F.col("host"), F.col("path"), lengths or [0]))
-    universe = keyed.select("host", "path").distinct().select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths or [0])).alias("key")).distinct()
+    shapes = rules.dropna(subset="rule").select(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")), own).distinct().collect()
+    # No host part longer than the rules' own is ever formed, however many dots a url has.
+    keys = rule_keys(F.col("host"), F.col("path"), max([n for n, _ in shapes], default=1), sorted({n for _, n in shapes}) or [0])
+    keyed = parts.withColumn("keys", keys)
+    universe = keyed.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct()
     block, allow = (Cascade(rules.filter(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("block", "allow"))
     found = keyed.withColumn("rule", F.get(F.filter("keys", lambda k: block.holds(k) | allow.holds(k)), F.lit(0)))
     verdict = F.when(F.col("rule").isNull(), otherwise).when(block.holds(F.col("rule")), "block").otherwise("allow")

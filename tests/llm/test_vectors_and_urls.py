@@ -48,3 +48,11 @@ def test_cascade_is_exact_over_its_universe(spark):
     cascade = urls.Cascade(listed, universe)
     assert len(cascade.filters) > 1
     assert universe.filter(cascade.holds(F.col("key")) != (F.xxhash64("key") % 40 == 0)).count() == 0
+
+
+def test_urls_with_very_many_dots(spark):
+    """Urls of a megabyte, made up for the test, are judged like others."""
+    rules = spark.createDataFrame([("net/", "block"), ("a.b.org/x", "allow"), ("b.org/", "block")], "rule string, verdict string")
+    rows = [(1, "http://" + "." * 1_000_000 + "net/"), (2, "http://" + "a." * 500_000 + "b.org/xy"), (3, "http://" + "a." * 500_000 + "c.b.org/xy"), (4, "http://x/" + "." * 1_000_000)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).select("page_id", "rule", "verdict").collect()
+    assert sorted(map(tuple, got)) == [(1, "net/", "block"), (2, "a.b.org/x", "allow"), (3, "b.org/", "block"), (4, None, "allow")]
