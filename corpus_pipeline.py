@@ -42,8 +42,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Documents less the passages of over 50 words that occur elsewhere too; those with nothing left go."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("before"))
     left = repeats.remove_passages(rows, carry="before")
-    # A cut inside a character leaves bytes that are no text.
-    text = F.when(F.col("n_removed") == 0, F.col("before.text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    text = F.when(F.col("n_removed") == 0, F.col("before.text")).otherwise(F.col("text"))
     left = left.withColumn("text", text).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
     return left.select(*[changed.get(f.name, F.col(f"before.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema])
