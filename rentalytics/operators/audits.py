@@ -93,3 +93,33 @@ def dangling_reference_audit(t, dangling: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, totals).join(counts, "reference", "left").select(
         "reference", "row_count", "null_rows",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("dangling_rows", "dangling_ids")])
+
+
+def _fingerprints(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Two 64-bit hashes of each row's values, and of which of them are NULL (hashing skips NULLs)."""
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return rows.select("id", F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values)).alias(name))
+
+
+def changed_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Rows added, removed or changed between two extracts of a table, matched by ``id``.
+
+    Ids and fingerprints of both extracts are compared first, so that whole rows move only where they
+    differ. ``changed_columns`` is in alphabetical order, and empty unless the row is in both.
+    """
+    columns = sorted(c for c in older.columns if c != "id")
+    both = _fingerprints(older, columns, "old").join(_fingerprints(newer, columns, "new"), "id", "full")
+    differing = both.filter(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = differing.select("id", change.alias("change"))
+    before, after = (rows.select("id", F.struct(*columns).alias(name)) for rows, name in ((older, "before"), (newer, "after")))
+    rows = differing.join(before, "id", "left").join(after, "id", "left")
+    names = F.array_compact(F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), c) for c in columns]))
+    return rows.select(F.col("id").alias("row_id"), "change",
+                       F.when(F.col("change") == "changed", names).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def snapshot_difference(older, newer, names) -> DataFrame:
+    """``changed_rows`` of several tables of two extracts, with the table's name."""
+    parts = [changed_rows(older.get(n), newer.get(n)).select(F.lit(n).alias("table_name"), "*") for n in names]
+    return reduce(DataFrame.unionByName, parts)

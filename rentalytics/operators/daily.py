@@ -8,8 +8,9 @@ known before the job runs), so it is the side that gets broadcast.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_OUT, as_date, sum_money, within_days
@@ -228,3 +229,26 @@ def sales_report_restatement(t, start, end) -> DataFrame:
     return fill_days(t.spark, days, start, end, zeros=kinds).select(
         "*", (F.col("current_bookings") - F.col("reported_bookings")).alias("bookings_change"),
         (F.col("current_revenue") - F.col("reported_revenue")).cast(MONEY_OUT).alias("revenue_change"))
+
+
+def _median_of_eight(values):
+    """The mean of the middle two of eight amounts, not rounded."""
+    ordered = F.array_sort(values)
+    return ((ordered[3] + ordered[4]) * F.lit(Decimal("0.5"))).cast("decimal(38,4)")
+
+
+def unusual_days(payment: DataFrame, car_bookings: DataFrame, start, end) -> DataFrame:
+    """Days whose revenue lies further from usual than five times the usual distance.
+
+    What is usual for a day is the median revenue of the eight same weekdays before it, and the median distance from that;
+    days without eight of them in the range are not judged. Only the range's days, one row each, are compared.
+    """
+    revenue = daily_booking_revenue(payment, car_bookings, start, end).select("day", F.col("total_revenue").cast("decimal(30,2)").alias("total_revenue"))
+    days = fill_days(payment.sparkSession, revenue, start, end, zeros={"total_revenue": "decimal(30,2)"})
+    earlier = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-8, -1)
+    days = days.withColumn("earlier", F.collect_list("total_revenue").over(earlier))
+    days = days.withColumn("usual_revenue", F.when(F.size("earlier") == 8, _median_of_eight(F.col("earlier"))))
+    usual = F.col("usual_revenue").cast("decimal(32,4)")
+    days = days.withColumn("spread", F.when(F.size("earlier") == 8, _median_of_eight(F.transform("earlier", lambda x: F.abs(x - usual)))))
+    far = F.abs(F.col("total_revenue") - usual) > 5 * F.col("spread").cast("decimal(32,4)")
+    return days.select("day", F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"), "usual_revenue", "spread", F.coalesce(far, F.lit(False)).alias("unusual"))

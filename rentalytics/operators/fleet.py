@@ -5,7 +5,7 @@ In these reports a NULL row_status counts as live, unlike the revenue reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, is_live_or_unknown, word_is
@@ -284,11 +284,16 @@ def active_fleet(t, as_of) -> DataFrame:
                         vendors.agg(F.count_if(F.col("subscription_date_status") == "Active").alias("active_vendors")))
 
 
-def _days_by_month(periods: DataFrame, first, last, start, end) -> DataFrame:
-    """Per car, month and period, the days covered as bits (bit 0 is the month's first day)."""
-    clipped = periods.select(
+def _within(periods: DataFrame, first, last, start, end) -> DataFrame:
+    """Per car and period, its first and last day between start and end; a missing first day is start."""
+    return periods.select(
         "vendor_car_id", F.greatest(F.coalesce(first, F.lit(start)), F.lit(start)).alias("first"),
         F.least(last, F.lit(end)).alias("last")).filter(last.isNotNull() & (F.col("first") <= F.col("last")))
+
+
+def _days_by_month(periods: DataFrame, first, last, start, end) -> DataFrame:
+    """Per car, month and period, the days covered as bits (bit 0 is the month's first day)."""
+    clipped = _within(periods, first, last, start, end)
     months = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH")))
     by_month = clipped.select("*", months.alias("month"))
     before = F.expr("shiftleft(1L, greatest(datediff(first, month), 0)) - 1")
@@ -317,3 +322,34 @@ def monthly_fleet_availability(vendor_cars: DataFrame, vendor_car_listings: Data
     return (per_car.filter(F.col("days") != 0).join(cars, "vendor_car_id").groupBy("vendor_id", "month")
             .agg(F.count("*").alias("cars"), F.sum(F.bit_count("days")).alias("listed_days"), F.sum(both).alias("paused_days"))
             .select("*", (F.col("listed_days") - F.col("paused_days")).alias("offered_days")))
+
+
+def listing_status_spans(vendor_cars: DataFrame, vendor_car_listings: DataFrame, pause_listings: DataFrame,
+                         start, end) -> DataFrame:
+    """Per live car, the longest runs of days on which it was 'offered' or 'paused' between two days.
+
+    Every period opens on its first day and closes after its last. The openings and closings of a car are
+    summed up per day before the shuffle, so a car with very many periods has no more rows than the range has days;
+    running sums over them tell on which days its status changes. Days and periods count as in
+    ``monthly_fleet_availability``.
+    """
+    lo, hi = as_date(start), as_date(end)
+    valid = vendor_car_listings.filter(is_live_or_unknown("row_status") & is_live_or_unknown("is_cancelled"))
+    listed = _within(valid, F.to_date("start_listing_date"), F.date_sub(F.to_date("end_listing_date"), 1), lo, hi)
+    pauses = pause_listings.filter(is_live_or_unknown("row_status"))
+    paused = _within(pauses, F.to_date("start_date"), F.to_date("end_date"), lo, hi)
+    periods = listed.withColumn("listed", F.lit(1)).withColumn("paused", F.lit(0)).unionByName(
+        paused.withColumn("listed", F.lit(0)).withColumn("paused", F.lit(1)))
+    turns = periods.select("vendor_car_id", F.inline(F.array(
+        F.struct(F.col("first").alias("day"), "listed", "paused"),
+        F.struct(F.date_add("last", 1).alias("day"), (-F.col("listed")).alias("listed"), (-F.col("paused")).alias("paused")))))
+    turns = turns.groupBy("vendor_car_id", "day").agg(F.sum("listed").alias("listed"), F.sum("paused").alias("paused"))
+    by_day = Window.partitionBy("vendor_car_id").orderBy("day")
+    is_listed, is_paused = F.sum("listed").over(by_day) > 0, F.sum("paused").over(by_day) > 0
+    status = F.when(is_listed & is_paused, "paused").when(is_listed, "offered")
+    days = turns.select("vendor_car_id", F.col("day").alias("first_day"), status.alias("status"))
+    by_day = Window.partitionBy("vendor_car_id").orderBy("first_day")
+    changes = days.withColumn("before", F.lag("status").over(by_day)).filter(~F.col("status").eqNullSafe(F.col("before")))
+    spans = changes.withColumn("last_day", F.date_sub(F.lead("first_day").over(by_day), 1)).filter("status is not null")
+    cars = vendor_cars.filter(is_live_or_unknown("row_status")).select(F.col("id").alias("vendor_car_id"))
+    return spans.join(cars, "vendor_car_id").select(F.col("vendor_car_id").alias("car_id"), "first_day", "last_day", "status")

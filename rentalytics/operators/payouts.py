@@ -12,6 +12,8 @@ current gateway figure; the profit stored on the payout record is a different nu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,6 +196,37 @@ def payout_ledger(t, keep_order_keys: bool = False, replies: DataFrame | None =
     return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in cols])
 
 
+TRACKED = {"payment_tracker_id": "id", "payment_payto": "payto", "paid_amount": "amount_paid", "payment_notes": "notes"}
+
+
+def unlisted_payments(payment: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Successful payments that a stored ledger lacks."""
+    return successful_payments(payment).join(ledger.select(F.col("payment_id").alias("id")), "id", "left_anti")
+
+
+def refreshed_ledger(t, ledger: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """A stored ledger brought up to date with new payments and payout records, and each row's ``change``.
+
+    Stored rows are kept with what they say of bookings, people and the gateway; only their payout record is
+    compared with the current one and replaced, with the profit that follows, where it differs ('changed',
+    else 'same'). Rows of payments that are no longer successful go. Only ``unlisted`` payments (``unlisted_payments``)
+    are looked up anew ('new'), with just their own orders' gateway replies to parse. Equal to
+    a full rebuild as long as bookings, people, replies and stored payments' own values stay as they are.
+    """
+    listed = ledger.select(*LEDGER_COLUMNS).join(
+        successful_payments(t.payment).select(F.col("id").alias("payment_id")), "payment_id", "left_semi")
+    records = latest_tracker(t.payment_tracker)
+    paid = records.select("payment_id", *[F.col(c).cast(ledger.schema[name].dataType).alias(f"now_{name}") for name, c in TRACKED.items()])
+    rows = listed.join(paid, "payment_id", "left")
+    now = {name: F.col(f"now_{name}") for name in TRACKED}
+    now["profit"] = (F.col("gateway_payment_amount") - now["paid_amount"]).cast(MONEY_OUT)
+    same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(value) for name, value in now.items()])
+    kept = rows.select(*[now.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS], F.when(same, "same").otherwise("changed").alias("change"))
+    orders = unlisted.select(F.col("gateway_order_id").alias("order_id"))
+    added = payout_ledger(t.replace(payment=unlisted, gateway_responses=t.gateway_responses.join(orders, "order_id", "left_semi")))
+    return kept.unionByName(added.withColumn("change", F.lit("new")))
+
+
 def settlement_amounts(ledger: DataFrame) -> DataFrame:
     """Per payment: trip total with fee, what the customer paid the vendor, what the
     platform owes the vendor, paid status, and profit (NULL without a payout record)."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (MONEY_OUT, display_timestamp, indian_rupees, js_trim, label_with_phone,
                                  sum_money, ts_lit)
 from ..functions.frames import literal_frame
+from ..session import work_root
 from ..settings import FIXED_BOOKING_STATUSES
 from .payouts import fee, payout_filter
 
@@ -27,6 +28,12 @@ def _trip_order():
     return F.coalesce(F.col("booking_start_date"), ts_lit(EPOCH))
 
 
+def _computed_once(details: DataFrame) -> DataFrame:
+    """The detail lines, written to the shared checkpoint folder: they are read for the total and for themselves."""
+    work_root(details.sparkSession)
+    return details.checkpoint()
+
+
 def _details_then_total(details: DataFrame, total: DataFrame) -> DataFrame:
     """Detail lines sorted by trip start then payment id, followed by the total line.
 
@@ -62,6 +69,7 @@ def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
         F.lit(False).alias("is_total"),
         _trip_order().alias("_trip"),
     )
+    details = _computed_once(details)
     total = details.agg(*[sum_money(c).alias(c) for c in STATEMENT_AMOUNTS]).select(
         F.lit(None).cast("bigint").alias("payment_id"), F.lit(None).cast("bigint").alias("booking_id"),
         *[F.lit(None).cast("string").alias(c) for c in
@@ -97,6 +105,7 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
         cash.alias("total_cash"), F.lit("").alias("remark"), F.lit(False).alias("is_total"),
         _trip_order().alias("_trip"),
     )
+    details = _computed_once(details)
     total = details.agg(sum_money("total_price").alias("total_price"),
                         sum_money("total_cash").alias("total_cash")).select(
         F.lit(None).cast("bigint").alias("payment_id"),

@@ -37,13 +37,33 @@ def write_clean_payments(spark: SparkSession, base: str, root: str) -> DataFrame
 
 # --- Payout ledger -------------------------------------------------------------------------
 
-def build_payout_ledger(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Compute the payout ledger once and publish it as a table for later jobs."""
-    ledger = payouts.payout_ledger(Tables(spark, base))
+def build_payout_ledger(spark: SparkSession, base: str, root: str, before=None) -> DataFrame:
+    """Compute the payout ledger once and publish it as a table for later jobs.
+
+    With ``before``, only payments created before that day, or at an unknown time, are in it.
+    """
+    t = Tables(spark, base)
+    if before is not None:
+        t = t.replace(payment=t.payment.filter(F.col("created_on").isNull() | (F.col("created_on") < F.lit(as_date(before)))))
+    ledger = payouts.payout_ledger(t)
     sinks.publish(spark, root, {"payout_ledger": ledger}, key="payout_ledger")
     return sinks.read_published(spark, root, "payout_ledger", key="payout_ledger")
 
 
+def refresh_payout_ledger(t: Tables, root: str) -> DataFrame:
+    """Bring the ledger stored under ``root`` up to date with the payments and payout records of ``t``.
+
+    The next ledger is written beside the stored one and committed when it is whole, so readers see one or the other.
+    Its column ``change`` tells what became of each row: new, changed or same.
+    """
+    spark = t.spark
+    ledger = sinks.read_published(spark, root, "payout_ledger", key="payout_ledger")
+    work_root(spark)
+    unlisted = payouts.unlisted_payments(t.payment, ledger).checkpoint()  # read for their orders and for their rows
+    sinks.publish(spark, root, {"payout_ledger": payouts.refreshed_ledger(t, ledger, unlisted)}, key="payout_ledger")
+    return sinks.read_published(spark, root, "payout_ledger", key="payout_ledger")
+
+
 def publish_payout_ledger(spark: SparkSession, base: str, root: str, day) -> DataFrame:
     """Publish the ledger for a day as Parquet, CSV (with header) and JSON (explicit nulls).
 
@@ -91,13 +111,18 @@ def run_sales_report(spark: SparkSession, base: str, root: str, now_utc,
                      zone: str = REPORT_ZONE) -> DataFrame:
     """Compute the sales report for ``now_utc`` and write it under its report day.
 
-    A rerun for the same day replaces that day's output.
+    A rerun for the same day commits a newer version once it is whole; until then, and if it stops
+    half-way, readers get the earlier one.
     """
     today = summary.report_today(now_utc, zone)
     report = summary.sales_report(Tables(spark, base), now_utc, zone)
-    path = f"{root}/report_day={today.isoformat()}"
-    sinks.write_table(report.coalesce(1), path)
-    return spark.read.parquet(path).orderBy(
+    sinks.publish(spark, root, {"sales_report": report.coalesce(1)}, key=f"report_day={today.isoformat()}")
+    return read_sales_report(spark, root, today)
+
+
+def read_sales_report(spark: SparkSession, root: str, day) -> DataFrame:
+    """The newest complete sales report of a day."""
+    return sinks.read_published(spark, root, "sales_report", key=f"report_day={as_date(day).isoformat()}").orderBy(
         F.when(F.col("label") == summary.YESTERDAY_LABEL, 0).otherwise(1))
 
 
@@ -130,7 +155,7 @@ def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end,
                       refresh: bool = False) -> DataFrame:
     """Backfill the day-wise report into one folder per calendar month, resumably.
 
-    Months whose folder finished writing are kept. The missing months are computed in
+    Months whose folder finished writing after the month had ended are kept. The other months are computed in
     one pass over the tables; the (small, one row per day) result is checkpointed to
     the shared checkpoint folder so the month writes do not recompute it, and each
     month is then written whole. A stopped run leaves months without a success marker,
@@ -138,8 +163,11 @@ def day_wise_backfill(spark: SparkSession, base: str, root: str, start, end,
     the range, e.g. after late payments changed earlier booking days.
     """
     lo, hi = as_date(start), as_date(end)
-    done = set() if refresh else set(sinks.completed_partitions(spark, root, "month"))
-    todo = [m for m in month_starts(lo, hi) if m.strftime("%Y-%m") not in done]
+    def complete(month: _dt.date) -> bool:
+        written = sinks.written_at(spark, f"{root}/month={month:%Y-%m}/_SUCCESS")
+        return written is not None and written.date() >= (month + _dt.timedelta(days=32)).replace(day=1)
+
+    todo = [m for m in month_starts(lo, hi) if refresh or not complete(m)]
     if todo:
         work_root(spark)
         # Whole months, whatever part of them is asked for: a marked month is complete.
@@ -231,6 +259,12 @@ def day_close_figures(t, as_of, stage: str) -> DataFrame:
     return row.select(F.lit(stage).alias("stage"), "*")
 
 
+def apply_all_requests(t: Tables, root: str, as_of, now) -> Tables:
+    """The tables after every queued change request; their next snapshots are committed together under ``root``."""
+    change_stream.ChangeApplier(t.base, root, as_of, now)(t.change_requests, 0)
+    return t.replace(**{name: change_stream.read_state(t.spark, root, name) for name in change_stream.STATE_TABLES})
+
+
 def end_of_day_close(spark: SparkSession, base: str, root: str, as_of, now) -> DataFrame:
     """Apply every queued change request; figures of the tables before and after, one row each.
 
@@ -238,8 +272,7 @@ def end_of_day_close(spark: SparkSession, base: str, root: str, as_of, now) -> D
     ``root`` and committed together, so running again, there or elsewhere, gives the same result.
     """
     before = Tables(spark, base)
-    change_stream.ChangeApplier(base, root, as_of, now)(before.change_requests, 0)
-    after = before.replace(**{name: change_stream.read_state(spark, root, name) for name in change_stream.STATE_TABLES})
+    after = apply_all_requests(before, root, as_of, now)
     return day_close_figures(before, as_of, "before").unionByName(day_close_figures(after, as_of, "after"))
 
 

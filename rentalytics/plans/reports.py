@@ -446,6 +446,41 @@ def cash_book(spark: SparkSession, base: str) -> DataFrame:
     return accounts.cash_book(tables(spark, base).account_transactions)
 
 
+def payout_ledger_refresh(spark: SparkSession, base: str, since="2026-06-01") -> DataFrame:
+    """The ledger as it stood before a day, brought up to date with later payments and the queued payouts."""
+    root = job_folder(spark, "ledger_refresh", fresh=True)
+    jobs.build_payout_ledger(spark, base, root, before=since)
+    trackers = jobs.apply_payouts(spark, base, root)["payment_tracker"]
+    return jobs.refresh_payout_ledger(tables(spark, base).replace(payment_tracker=trackers), root)
+
+
+def snapshot_difference(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF, now=EXAMPLE_NOW) -> DataFrame:
+    """Audit trail of the queued change requests: the rows that they add or change, and in which columns."""
+    older = tables(spark, base)
+    newer = jobs.apply_all_requests(older, job_folder(spark, "snapshots", fresh=True), as_of, now)
+    return audits.snapshot_difference(older, newer, change_stream.STATE_TABLES)
+
+
+def listing_status_spans(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    t = tables(spark, base)
+    return fleet.listing_status_spans(t.vendor_cars, t.vendor_car_listings, t.pause_listings, start, end)
+
+
+def overlapping_trips(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return customers.overlapping_trips(t.payment, t.car_bookings)
+
+
+def duplicate_people(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return customers.duplicate_people(t.users, t.deleted_accounts)
+
+
+def unusual_days(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    t = tables(spark, base)
+    return daily.unusual_days(t.payment, t.car_bookings, start, end)
+
+
 # --- Approximate figures and streams ------------------------------------------------------
 
 def approx_daily_paying_customers(spark: SparkSession, base: str, start="2024-01-01",
@@ -495,9 +530,10 @@ def load_tables(spark: SparkSession, base: str) -> DataFrame:
     return landing.load_tables(spark, base, job_folder(spark, "landing", fresh=True))
 
 
-def missing_table_fallback(spark: SparkSession, base: str) -> DataFrame:
-    """The dashboard KPIs, degraded to zeros if one of their tables is absent."""
-    return fallback.missing_table_fallback(spark, base, "dashboard_summary")
+def missing_table_fallback(spark: SparkSession, base: str, absent="users", as_of=EXAMPLE_AS_OF, start=EXAMPLE_RANGE[0],
+                           end=EXAMPLE_RANGE[1]) -> DataFrame:
+    """What every report that reads the table ``absent`` gives without it."""
+    return fallback.degraded_reports(tables(spark, base), absent, as_of=as_of, start=start, end=end, now_utc=EXAMPLE_NOW_UTC)
 
 
 def change_request_stream_apply(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF,

@@ -26,6 +26,21 @@ def _reject_constant(token):
     raise ValueError(f"not JSON: {token}")
 
 
+class _Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def _json(value):
+    """JSON text of a nested value, with its numbers as they were written."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, list):
+        return f"[{','.join(map(_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value)
+
+
 def _as_text(value):
     """Text of a JSON value: strings as they are, numbers in their JSON spelling."""
     if value is None:
@@ -33,7 +48,7 @@ def _as_text(value):
     if isinstance(value, str):
         # JSON may escape half a surrogate pair, which no UTF-8 text can hold.
         return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    return json.dumps(value, separators=(",", ":"))
+    return _json(value)
 
 
 def parse_reply(body):
@@ -41,7 +56,7 @@ def parse_reply(body):
     if body is None:
         return None
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject_constant)
+        doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
     if not isinstance(doc, list) or not doc or not all(isinstance(a, dict) for a in doc):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written_at(spark: SparkSession, path: str) -> datetime | None:
+    """When a file was last written (UTC), or None without such a file."""
+    fs, p = _fs(spark, path)
+    return datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, timezone.utc) if fs.exists(p) else None
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -102,6 +102,7 @@ class Tables:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._absent: frozenset[str] = frozenset()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -119,12 +120,20 @@ class Tables:
         return self._frames[name]
 
     def has(self, name: str) -> bool:
+        if name in self._absent:
+            return False
         if name in self._frames:
             return True
         if self.base is None:
             return False
         return table_exists(self.spark, self.base, name)
 
+    def without(self, *names: str) -> "Tables":
+        """A catalog in which the named tables count as absent."""
+        left = Tables(self.spark, self.base, {n: df for n, df in self._frames.items() if n not in names})
+        left._absent = self._absent | set(names)
+        return left
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A catalog that shares this one's tables but with some replaced."""
         merged = dict(self._frames)

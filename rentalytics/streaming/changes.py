@@ -82,6 +82,9 @@ class ChangeApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        version = batch_version(batch_id)
+        if version in committed_versions(spark, self.root):
+            return  # readers may be using it: a batch that comes again changes nothing
         t = current_tables(spark, self.base, self.root, batch_id)
         requests = batch.select(*[f.name for f in SCHEMAS["change_requests"].fields])
         kinds = {r["kind"] for r in requests.select("kind").filter(F.col("kind").isin(*changes.KINDS)).distinct().collect()}
@@ -97,7 +100,6 @@ class ChangeApplier:
         decisions = applied_decisions(requests, [r1, r2, r3, r4, r5, r6])
         snapshots = {"vendor_car_listings": listings, "vendor_cars": cars, "subscriptions": subs,
                      "account_transactions": ledger, "payment_tracker": trackers}
-        version = batch_version(batch_id)
         folder = f"{self.root}/{STATE_KEY}/{version}"
         paths = current_paths(spark, self.root, batch_id)
         for name, df in snapshots.items():
@@ -110,9 +112,7 @@ class ChangeApplier:
             sinks.write_table(df, f"{folder}/{name}")
         sinks.write_table(literal_frame(spark, sorted(paths.items()), MANIFEST_SCHEMA), f"{folder}/_manifest",
                           "json")
-        marker = f"{self.root}/_commits/{STATE_KEY}/{version}"
-        if not sinks.path_exists(spark, marker):
-            sinks.touch(spark, marker)
+        sinks.touch(spark, f"{self.root}/_commits/{STATE_KEY}/{version}")
 
 
 def start_change_stream(spark: SparkSession, base: str, source: str, root: str, as_of, now,

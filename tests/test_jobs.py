@@ -94,7 +94,8 @@ def test_sales_report_rerun_replaces_day(spark, sf0001):
     a = [r.asDict() for r in jobs.run_sales_report(spark, sf0001, root, "2025-06-30 19:00:00").collect()]
     b = [r.asDict() for r in jobs.run_sales_report(spark, sf0001, root, "2025-06-30 19:00:00").collect()]
     assert a == b and len(a) == 2
-    assert os.listdir(root) == ["report_day=2025-07-01"]
+    assert sorted(os.listdir(root)) == ["_commits", "report_day=2025-07-01"]
+    assert len(sinks.list_names(spark, f"{root}/_commits/report_day=2025-07-01")) == 2
     assert jobs.due_report_day("2025-07-01 04:00:00") is None
     assert jobs.due_report_day("2025-07-01 05:00:00") == dt.date(2025, 7, 1)
 

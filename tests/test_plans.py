@@ -98,6 +98,7 @@ READ_ONLY_REPORTS = [
     "gateway_attempts", "gateway_amounts", "payout_base", "payout_ledger", "settlement_amounts",
     "advance_reconciliation", "filter_payouts", "payout_kpis", "payout_proposals", "vendor_payout_summary",
     "gateway_mismatch_report", "payment_statement", "formatted_payout_ledger", "booking_status_domain",
+    "listing_status_spans", "overlapping_trips", "duplicate_people", "unusual_days",
     "validate_commands", "approx_daily_paying_customers", "approx_vendor_payment_quantiles",
     "approx_dashboard_summary", "active_pauses", "pause_details", "missing_table_fallback",
 ]
