@@ -79,9 +79,11 @@ class Remembered(dict):
 
     def learn(self, pieces: Iterable[str], encode_all) -> None:
         """Encode the new ones of `pieces` together, which takes less time than one by one."""
-        pieces = {p for p in set(pieces) if len(p) <= LONGEST}
-        if len(self) + len(pieces - self.keys()) > REMEMBERED + len(self.always):
+        pieces = set(pieces)
+        new = pieces.difference(self)
+        if len(self) + len(new) > REMEMBERED + len(self.always):
             self.clear()
             self.update(self.always)
-        new = list(pieces - self.keys())
+            new = pieces.difference(self)
+        new = [p for p in new if len(p) <= LONGEST]
         self.update(zip(new, encode_all(new), strict=True))
