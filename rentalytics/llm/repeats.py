@@ -239,8 +239,10 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(gone, end, -1)
             cut = np.cumsum(gone)[:-1] > 0
             kept.append(raw[a:b][~cut].tobytes())
-            character = np.cumsum((raw[a:b] & 0xC0) != 0x80)
-            left.append(raw[a:b][~np.isin(character, character[cut])].tobytes())
+            character = np.cumsum((raw[a:b] & 0xC0) != 0x80, dtype=np.int32)
+            touched = np.zeros(b - a + 1, bool)
+            touched[character[cut]] = True
+            left.append(raw[a:b][~touched[character]].tobytes())
             removed.append(int(cut.sum()))
             runs.append(int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum()))
         names = [n for n in batch.schema.names if n not in ("text", "spans")]

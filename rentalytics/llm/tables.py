@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..session import job_folder
 
 
-def in_batches(docs: DataFrame, size: str = "8m") -> DataFrame:
+def in_batches(docs: DataFrame, size: str = "4m") -> DataFrame:
     """`docs`, after telling its session to hand Python tasks at most about `size` bytes at once.
 
     Long texts would else fill a worker's memory, as batches are mainly bounded by rows.
