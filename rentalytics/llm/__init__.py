@@ -2,7 +2,8 @@
 
 Each module holds one operation over a DataFrame of documents, vectors or pages. Functions
 that run inside Spark tasks are sent to the executors by value, so executors need NumPy and
-PyArrow but not this package.
+PyArrow but not this package; toxicity also needs ahocorasick, packing and token counts tokenizers and regex,
+and token alignment sentencepiece as well.
 """
 
 import sys as _sys

@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences by bin completion.
 
 Documents are cut into pieces of at most `capacity` tokens. A sequence starts with the largest
-piece left and is completed by the set of pieces that wastes least: fillings are enumerated
-from large to small, those that another one dominates are passed over, and a branch
-ends when it can't beat the waste of the best filling so far, the first being the best-fit one.
+piece left and is completed by the set of pieces that wastes least among those tried: fillings are enumerated
+from large to small, the first being the best-fit one, until one wastes nothing or STEPS of them
+were tried. A piece that fills the room exactly dominates all smaller ones, which are then passed over.
 """
 
 from __future__ import annotations
