@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import sum_money, within_days
 from .combine import side_by_side
+from .daily import calendar
 from .payments import booking_payments, created_payments, successful_payments
 from .summary import deleted_people
 
@@ -37,6 +38,40 @@ def approx_daily_paying_customers(payment: DataFrame, car_bookings: DataFrame, s
         F.count("*").cast("bigint").alias("paid_bookings"))
 
 
+def customer_summaries(payment: DataFrame, car_bookings: DataFrame, start, end) -> DataFrame:
+    """One row for each day of a range: ``customers``, a mergeable sketch of its paying customers, NULL without any."""
+    bookings = car_bookings.filter(within_days("created_on", start, end) & F.col("user_id").isNotNull())
+    found = booking_payments(payment, bookings).groupBy(F.to_date("created_on").alias("day")).agg(
+        F.hll_sketch_agg("user_id", TOTALS_SKETCH_LG_K).alias("customers"))
+    return calendar(payment.sparkSession, start, end).join(found, "day", "left")
+
+
+def _days(first, last) -> F.Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+
+
+def active_customers(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct paying customers of each range of days (from_day, to_day), from daily summaries alone.
+
+    Days are merged into months first. A range then takes the months that it holds whole and the single days around
+    them, so long ranges merge few sketches. Days without a summary count as days without customers.
+    """
+    merged = F.when(F.count("customers") > 0, F.hll_union_agg("customers"))
+    months = summaries.groupBy(F.trunc("day", "month").alias("day")).agg(merged.alias("customers"))
+    parts = summaries.select(F.lit(False).alias("whole"), "day", "customers").unionByName(months.withColumn("whole", F.lit(True)))
+    # The range's first whole month, and the first day after its last one.
+    first = F.when(F.dayofmonth("from_day") == 1, F.col("from_day")).otherwise(F.date_add(F.last_day("from_day"), 1))
+    after = F.trunc(F.date_add("to_day", 1), "month")
+    split = ranges.distinct().withColumn("first", first).withColumn("after", F.greatest(after, "first"))
+    single = F.array_union(_days(F.col("from_day"), F.least(F.date_sub("first", 1), "to_day")), _days(F.col("after"), F.col("to_day")))
+    month = F.filter(_days(F.col("first"), F.date_sub("after", 1)), lambda d: F.dayofmonth(d) == 1)
+    pieces = F.concat(F.transform(single, lambda d: F.struct(F.lit(False).alias("whole"), d.alias("day"))),
+                      F.transform(month, lambda d: F.struct(F.lit(True).alias("whole"), d.alias("day"))))
+    asked = split.select("from_day", "to_day", F.inline_outer(pieces))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("customers"))
+    return asked.join(parts, ["whole", "day"], "left").groupBy("from_day", "to_day").agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias("customers"))
+
+
 def approx_vendor_payment_quantiles(payment: DataFrame) -> DataFrame:
     """Per vendor: exact count of successful payments, approximate median and 90th percentile."""
     pay = successful_payments(payment).filter(F.col("vendor_id").isNotNull() & F.col("amount").isNotNull())

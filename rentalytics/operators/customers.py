@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import sum_money
+from ..functions.columns import as_date, sum_money, ts_lit
+from .combine import left_lookup
 from .payments import booking_payments, successful_payments
 
 LONG_TRIP = 31  # days after which a trip is spread over blocks
@@ -70,3 +71,22 @@ def duplicate_people(users: DataFrame, deleted_accounts: DataFrame) -> DataFrame
     people = accounts.join(deleted, "id", "left").groupBy("number").agg(
         F.min("id").alias("person_id"), F.count("*").alias("accounts"), F.count("deleted").alias("deleted"))
     return accounts.join(people, "number").select(F.col("id").alias("user_id"), "person_id", "accounts", "deleted")
+
+
+# Personal data by table: the column that names the person, and those that say something of them.
+PERSONAL = {"users": ("id", ["name", "phone_number"]), "payment_tracker": ("payto", ["notes"]), "vendor_cars": ("vendor_id", ["vehicle_number"])}
+
+
+def erase_deleted_people(t, before) -> dict[str, DataFrame]:
+    """The next users, payment_tracker and vendor_cars without personal data of people deleted before a day.
+
+    Rows and all other columns stay, so reports that only count or add up don't change. Accounts without a deletion
+    time are kept as they are.
+    """
+    gone = t.deleted_accounts.filter(F.col("user_id").isNotNull() & (F.col("deleted_on") < ts_lit(as_date(before)))).select("user_id").distinct()
+
+    def erased(rows: DataFrame, person: str, personal: list[str]) -> DataFrame:
+        marked = left_lookup(rows, gone.select(F.col("user_id").alias(person), F.lit(True).alias("erased")), person, ["id"])
+        return marked.select(*[F.when(F.col("erased").isNull(), F.col(c)).alias(c) if c in personal else F.col(c) for c in rows.columns])
+
+    return {name: erased(t.get(name), *columns) for name, columns in PERSONAL.items()}

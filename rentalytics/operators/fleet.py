@@ -284,10 +284,10 @@ def active_fleet(t, as_of) -> DataFrame:
                         vendors.agg(F.count_if(F.col("subscription_date_status") == "Active").alias("active_vendors")))
 
 
-def _within(periods: DataFrame, first, last, start, end) -> DataFrame:
-    """Per car and period, its first and last day between start and end; a missing first day is start."""
+def _within(periods: DataFrame, first, last, start, end, key: str = "vendor_car_id") -> DataFrame:
+    """Per car (or other key) and period, its first and last day between start and end; a missing first day is start."""
     return periods.select(
-        "vendor_car_id", F.greatest(F.coalesce(first, F.lit(start)), F.lit(start)).alias("first"),
+        key, F.greatest(F.coalesce(first, F.lit(start)), F.lit(start)).alias("first"),
         F.least(last, F.lit(end)).alias("last")).filter(last.isNotNull() & (F.col("first") <= F.col("last")))
 
 
@@ -353,3 +353,43 @@ def listing_status_spans(vendor_cars: DataFrame, vendor_car_listings: DataFrame,
     spans = changes.withColumn("last_day", F.date_sub(F.lead("first_day").over(by_day), 1)).filter("status is not null")
     cars = vendor_cars.filter(is_live_or_unknown("row_status")).select(F.col("id").alias("vendor_car_id"))
     return spans.join(cars, "vendor_car_id").select(F.col("vendor_car_id").alias("car_id"), "first_day", "last_day", "status")
+
+
+def _turns(periods: DataFrame, key: str) -> DataFrame:
+    """Per key and day, how many more of its periods (``first`` to ``last``) run than on the day before."""
+    turns = periods.select(key, F.inline(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("step")), F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("step")))))
+    return turns.groupBy(key, "day").agg(F.sum("step").alias("step")).filter("step != 0")
+
+
+def unsubscribed_listing_periods(vendor_cars: DataFrame, vendor_car_listings: DataFrame, subscriptions: DataFrame,
+                                 start, end) -> DataFrame:
+    """Per vendor, the longest runs of days with listed cars but no subscription, and the cars' days in them.
+
+    A subscription counts from its first to its last day unless it was deleted or is INACTIVE; one without an end covers
+    nothing. Cars are listed as in ``monthly_fleet_availability``. Listings are first joined per car, so that a car counts once a
+    day; then each vendor's cars and subscriptions are summed up by the days on which they begin or stop. So a vendor
+    has at most one row for each day of the range, however many cars it owns.
+    """
+    lo, hi = as_date(start), as_date(end)
+    valid = vendor_car_listings.filter(is_live_or_unknown("row_status") & is_live_or_unknown("is_cancelled"))
+    listings = _within(valid, F.to_date("start_listing_date"), F.date_sub(F.to_date("end_listing_date"), 1), lo, hi)
+    by_day = Window.partitionBy("vendor_car_id").orderBy("day")
+    listed = _turns(listings, "vendor_car_id").withColumn("listed", (F.sum("step").over(by_day) > 0).cast("int"))
+    cars = listed.select("vendor_car_id", "day", (F.col("listed") - F.coalesce(F.lag("listed").over(by_day), F.lit(0))).alias("cars"))
+    owners = vendor_cars.filter(is_live_or_unknown("row_status") & F.col("vendor_id").isNotNull()).select(F.col("id").alias("vendor_car_id"), "vendor_id")
+    cars = cars.filter("cars != 0").join(owners, "vendor_car_id").select("vendor_id", "day", "cars", F.lit(0).alias("covers"))
+
+    valid = subscriptions.filter(F.col("vendor_id").isNotNull() & is_live_or_unknown("row_status") & ~F.coalesce(word_is("status", "INACTIVE"), F.lit(False)))
+    covers = _turns(_within(valid, F.to_date("start_date"), F.to_date("end_date"), lo, hi, "vendor_id"), "vendor_id")
+    covers = covers.select("vendor_id", "day", F.lit(0).alias("cars"), F.col("step").alias("covers"))
+
+    turns = cars.unionByName(covers).groupBy("vendor_id", "day").agg(F.sum("cars").alias("cars"), F.sum("covers").alias("covers"))
+    by_day = Window.partitionBy("vendor_id").orderBy("day")
+    days = turns.select("vendor_id", "day", F.sum("cars").over(by_day).alias("cars"), F.sum("covers").over(by_day).alias("covers"),
+                        F.lead("day").over(by_day).alias("until"))
+    lost = (F.col("cars") > 0) & (F.col("covers") == 0)
+    runs = days.withColumn("run", F.count_if(~lost).over(by_day)).filter(lost)
+    return runs.groupBy("vendor_id", "run").agg(
+        F.min("day").alias("first_day"), F.date_sub(F.max("until"), 1).alias("last_day"),
+        F.sum(F.col("cars") * F.datediff("until", "day")).alias("car_days")).drop("run")

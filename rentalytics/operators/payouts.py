@@ -227,6 +227,30 @@ def refreshed_ledger(t, ledger: DataFrame, unlisted: DataFrame) -> DataFrame:
     return kept.unionByName(added.withColumn("change", F.lit("new")))
 
 
+def open_payments(ledger: DataFrame, as_of) -> DataFrame:
+    """Ledger payments without a payout record: what is payable for each, and why it is held back.
+
+    ``held`` is NULL for payments that can be paid out: those to a vendor, of a trip that wasn't cancelled and ended before
+    ``as_of``, with something left after the platform's fee. Else it names the first condition that fails: no_vendor,
+    cancelled, not_finished, nothing_payable, or too_large where payout records can't hold the amount.
+    """
+    payable = (F.col("gateway_payment_amount") - fee()).cast(MONEY_OUT)
+    finished = F.coalesce(F.to_date("booking_end_date") < F.lit(as_date(as_of)), F.lit(False))
+    held = (F.when(F.col("vendor_id").isNull(), "no_vendor").when(F.lower("booking_status").contains("cancel"), "cancelled")
+            .when(~finished, "not_finished").when(~F.coalesce(payable > 0, F.lit(False)), "nothing_payable")
+            .when(F.col("gateway_payment_amount").try_cast("decimal(18,2)").isNull(), "too_large"))
+    return ledger.filter(F.col("payment_tracker_id").isNull()).select(
+        "payment_id", "booking_id", "vendor_id", "vendor_name", "gateway_payment_amount", payable.alias("payable"), held.alias("held"))
+
+
+def settlement_summary(payments: DataFrame) -> DataFrame:
+    """Per vendor of ``open_payments``: payments paid with their sum, and payments held; NULL vendors are one row."""
+    paid = F.col("held").isNull()
+    return payments.groupBy("vendor_id").agg(
+        F.count_if(paid).alias("paid_payments"), sum_money(F.when(paid, F.col("payable"))).alias("paid_amount"),
+        F.count_if(~paid).alias("held_payments"))
+
+
 def settlement_amounts(ledger: DataFrame) -> DataFrame:
     """Per payment: trip total with fee, what the customer paid the vendor, what the
     platform owes the vendor, paid status, and profit (NULL without a payout record)."""

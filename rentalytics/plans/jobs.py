@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.frames import literal_frame
 
 from ..functions.columns import as_date
-from ..operators import accounts, audits, changes, daily, fleet, payouts, summary
+from ..operators import accounts, approx, audits, changes, customers, daily, fleet, payouts, summary
 from ..operators.combine import side_by_side
 from ..session import work_root
 from ..settings import REPORT_HOUR, REPORT_ZONE
@@ -285,6 +285,54 @@ def audit_references(spark: SparkSession, base: str, root: str) -> DataFrame:
     return audits.dangling_reference_audit(t, written)
 
 
+# --- Settlement, erasure and stored summaries ----------------------------------------------
+
+SETTLED_COLUMNS = ["payment_id", "booking_id", "vendor_id", "vendor_name", "gateway_payment_amount", "booking_status",
+                   "booking_end_date", "payment_tracker_id"]
+
+
+def settlement_run(t: Tables, root: str, as_of) -> DataFrame:
+    """Pay the vendors' open payments of trips that ended before a day; figures per vendor.
+
+    Writes the transfers as CSV, one line per payment, the next payout records, and the payments held back with
+    the reason, and commits them together under the key ``settlement``. A run on the next payout
+    records finds these payments settled.
+    """
+    work_root(t.spark)
+    ledger = payouts.payout_ledger(t, columns=SETTLED_COLUMNS)
+    rows = payouts.open_payments(ledger, as_of).checkpoint()  # decided once for all outputs
+    paid, held = rows.filter("held is null"), rows.filter("held is not null")
+    version = sinks.new_version()
+    transfers = paid.select("vendor_id", "vendor_name", "payment_id", "booking_id", F.col("payable").alias("amount"))
+    sinks.write_csv(transfers.sort("vendor_id", "payment_id"), f"{root}/settlement/{version}/transfers")
+    outputs = {"payment_tracker": changes.record_settlement(t.payment_tracker, paid),
+               "held_payments": held.select("payment_id", "booking_id", "vendor_id", "payable", F.col("held").alias("reason"))}
+    sinks.publish(t.spark, root, outputs, key="settlement", version=version)
+    return payouts.settlement_summary(rows)
+
+
+def erase_deleted_people(t: Tables, root: str, before) -> Tables:
+    """The tables without personal data of people deleted before a day; all next snapshots are committed together."""
+    sinks.publish(t.spark, root, customers.erase_deleted_people(t, before), key="erasure")
+    return t.replace(**{name: sinks.read_published(t.spark, root, name, key="erasure") for name in customers.PERSONAL})
+
+
+def store_customer_summaries(t: Tables, root: str, start, end) -> None:
+    """Add or replace the stored customer summaries of the days from start to end.
+
+    Every call writes a version of its own and leaves all files before it as they are; readers take the
+    newest summary of each day.
+    """
+    summaries = approx.customer_summaries(t.payment, t.car_bookings, start, end)
+    sinks.write_table(summaries, f"{root}/customers/version={sinks.new_version()}", mode="errorifexists")
+
+
+def read_customer_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored summary of each day."""
+    versions = spark.read.schema("day date, customers binary, version string").parquet(f"{root}/customers")
+    return versions.groupBy("day").agg(F.max_by("customers", "version").alias("customers"))
+
+
 # --- Statement exports -------------------------------------------------------------------
 
 def export_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> str:

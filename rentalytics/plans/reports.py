@@ -8,6 +8,7 @@ run of the report (its example dates); callers pass their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import (accounts, approx, audits, changes, customers, daily, fleet, payments, payouts,
                          statements, subscriptions, summary)
@@ -466,6 +467,20 @@ def listing_status_spans(spark: SparkSession, base: str, start="2024-01-01", end
     return fleet.listing_status_spans(t.vendor_cars, t.vendor_car_listings, t.pause_listings, start, end)
 
 
+def unsubscribed_listing_periods(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    t = tables(spark, base)
+    return fleet.unsubscribed_listing_periods(t.vendor_cars, t.vendor_car_listings, t.subscriptions, start, end)
+
+
+def settlement_run(spark: SparkSession, base: str, as_of=EXAMPLE_AS_OF) -> DataFrame:
+    return jobs.settlement_run(tables(spark, base), job_folder(spark, "settlement", fresh=True), as_of)
+
+
+def erase_deleted_people(spark: SparkSession, base: str, before=EXAMPLE_AS_OF) -> DataFrame:
+    """The next users table; notes on payouts and plates of cars are erased with it."""
+    return jobs.erase_deleted_people(tables(spark, base), job_folder(spark, "erasure", fresh=True), before).users
+
+
 def overlapping_trips(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return customers.overlapping_trips(t.payment, t.car_bookings)
@@ -489,6 +504,16 @@ def approx_daily_paying_customers(spark: SparkSession, base: str, start="2024-01
     return approx.approx_daily_paying_customers(t.payment, t.car_bookings, start, end)
 
 
+def active_customers_any_range(spark: SparkSession, base: str, start="2024-01-01", end="2026-06-30") -> DataFrame:
+    """Estimated paying customers of every range of whole months, from summaries stored once per day."""
+    root = job_folder(spark, "customer_summaries", fresh=True)
+    jobs.store_customer_summaries(tables(spark, base), root, start, end)
+    first = daily.calendar(spark, start, end, "from_day").filter(F.dayofmonth("from_day") == 1)
+    last = F.explode(F.sequence(F.col("from_day"), F.trunc(F.lit(end).cast("date"), "month"), F.expr("INTERVAL 1 MONTH")))
+    ranges = first.select("from_day", last.alias("last_month")).select("from_day", F.last_day("last_month").alias("to_day"))
+    return approx.active_customers(jobs.read_customer_summaries(spark, root), ranges)
+
+
 def approx_vendor_payment_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_vendor_payment_quantiles(tables(spark, base).payment)
 
