@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences by bin completion.
 
 Documents are cut into pieces of at most `capacity` tokens. A sequence starts with the largest
-piece left and is completed by the set of pieces that wastes least among those tried: fillings are enumerated
-from large to small, the first being the best-fit one, until one wastes nothing or STEPS of them
-were tried. A piece that fills the room exactly dominates all smaller ones, which are then passed over.
+piece left and is completed by the pieces that waste least room: fillings are searched by branch and bound, beginning with
+the best-fit one; branches that can't waste less, or whose fillings are dominated, are cut. Where plain best fit needs fewer
+sequences for all pieces together, its solution is kept.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from .words import slices, text_bytes, word_hashes, word_spans
 CAPACITY = 4096
 END = 1
 GROUP = 50_000  # pieces that one task packs together
-STEPS = 200  # fillings tried for one sequence at most; the best of them is taken
+STEPS = 1000  # branches searched for one sequence at most; the best filling found is taken
 KNOWN_WORDS = 500_000
 SLICE = 2 << 20  # bytes of text whose new words are learned together
 
@@ -90,36 +90,92 @@ class WordTokens:
             yield first, ids, total[bounds + np.arange(len(bounds))]
 
 
+def reachable(values: list[int], capacity: int) -> dict[int, int]:
+    """For each size, the sums up to `capacity` that it and smaller ones can make, as the bits of a number.
+
+    Each size may be used any number of times, so a sum that is missing can't be made from the pieces either.
+    """
+    sums, within, upto = 1, (1 << capacity + 1) - 1, {0: 1}
+    for size in values:
+        step = size
+        while step <= capacity:
+            sums |= sums << step & within
+            step *= 2
+        upto[size] = sums
+    return upto
+
+
+def best_filling(values: list[int], left: dict[int, int], room: int, upto: dict[int, int], steps: int = STEPS) -> list[int]:
+    """The sizes that fill `room` with the least waste, from `values` (ascending), `left` of each.
+
+    Branches take the largest size that fits or leave it out; the first filling so found is the best-fit one. A branch goes
+    when its waste bound, what even unlimited pieces of its sizes can't fill, is no better than the best filling. It also
+    goes when all its fillings are dominated: if a size was left out and a smaller one taken, the waste must be
+    less than their difference, else exchanging the two would fill the room better. The result is the optimum
+    unless the search ends after `steps` branches.
+    """
+    best, waste = [], room + 1
+    # Each branch: free room, sizes chosen, place in `values` up to which sizes may follow, waste allowed, size left out last.
+    branches = [(room, [], len(values), room, 0)]
+    while branches and waste and steps:
+        room, chosen, top, allowed, without = branches.pop()
+        steps -= 1
+        sums = upto[values[top - 1] if top else 0] & (1 << room + 1) - 1
+        if room + 1 - sums.bit_length() > min(allowed, waste - 1):
+            continue
+        k = bisect_right(values, room, 0, top) - 1
+        while k >= 0 and left[values[k]] <= chosen.count(values[k]):
+            k -= 1
+        if k < 0:
+            if room <= min(allowed, waste - 1):
+                best, waste = chosen, room
+            continue
+        size = values[k]
+        branches.append((room, chosen, k, min(allowed, size - 1), size))
+        branches.append((room - size, [*chosen, size], k + 1, min(allowed, without - size - 1) if without else allowed, 0))
+    return best
+
+
+def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece, placed from large to small where the least room stays."""
+    sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    n, rooms, waiting = 0, 0, [[] for _ in range(capacity + 1)]  # a bit of `rooms` for each room that some sequence has
+    for piece in np.argsort(-sizes, kind="stable").tolist():
+        size = int(sizes[piece])
+        if fitting := rooms >> size:
+            room = size + (fitting & -fitting).bit_length() - 1
+            place = waiting[room].pop()
+            rooms ^= (not waiting[room]) << room
+        else:
+            place, room, n = n, capacity, n + 1
+        sequence[piece], offset[piece] = place, capacity - room
+        waiting[room - size].append(place)
+        rooms |= 1 << room - size
+    return sequence, offset
+
+
+def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece: by completion, or by best fit if that takes fewer sequences."""
+    found = complete(sizes, capacity)
+    if found[0].max(initial=-1) + 1 > -(-sizes.sum() // capacity):
+        found = min(found, best_fit(sizes, capacity), key=lambda way: way[0].max())
+    return found
+
+
 def complete(sizes: np.ndarray, capacity: int, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset of each piece, in as few sequences as the search finds."""
+    """The sequence and the offset of each piece, each sequence being filled as well as the search finds."""
     order = np.argsort(sizes, kind="stable")
     values, counts = np.unique(sizes, return_counts=True)
     waiting = {v: order[a : a + c].tolist() for v, a, c in zip(values.tolist(), (np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True)}
     left, values = dict(zip(values.tolist(), counts.tolist(), strict=True)), values.tolist()
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    n = 0
+    n, known = 0, 0
     while values:
+        if 2 * len(values) <= known or not known:  # many sizes are used up: the bounds can be closer
+            upto, known = reachable(values, capacity), len(values)
         largest = values[-1]
         left[largest] -= 1
-        best: list[int] = []
-        waste, tried = capacity - largest + 1, 0
-        # Each branch: free room, sizes chosen, place in `values` up to which sizes may follow.
-        branches = [(capacity - largest, [], len(values))]
-        while branches and waste and tried < steps:
-            room, chosen, top = branches.pop()
-            k = bisect_right(values, room, 0, top) - 1
-            while k >= 0 and left[values[k]] <= chosen.count(values[k]):
-                k -= 1
-            if k < 0:
-                tried += 1
-                if room < waste:
-                    best, waste = chosen, room
-                continue
-            size = values[k]
-            # Leaving this size out only pays if smaller ones can fill the room better.
-            if k and room - size:
-                branches.append((room, chosen, k))
-            branches.append((room - size, [*chosen, size], k + 1))
+        best = best_filling(values, left, capacity - largest, upto, steps)
         at = 0
         left[largest] += 1
         for size in (largest, *best):
@@ -156,10 +212,10 @@ def _packed(capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, held, n = TaskContext.get().partitionId() << 32, [], 0
 
-        def pack() -> pa.Table:
+        def placed() -> pa.Table:
             nonlocal base
             table = pa.Table.from_batches(held)
-            sequence, offset = complete(table.column("length").to_numpy(), capacity)
+            sequence, offset = pack(table.column("length").to_numpy(), capacity)
             table = table.append_column("sequence_id", pa.array(base + sequence)).append_column("offset", pa.array(offset))
             base += int(sequence.max()) + 1
             return table
@@ -168,10 +224,10 @@ def _packed(capacity: int):
             held.append(batch)
             n += batch.num_rows
             if n >= 2 * GROUP:
-                yield from pack().to_batches()
+                yield from placed().to_batches()
                 held, n = [], 0
         if n:
-            yield from pack().to_batches()
+            yield from placed().to_batches()
 
     return run
 
