@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.frames import literal_frame
+from ..session import job_folder
 from . import alignment, contamination, jaccard, language, merkle, neighbours, packing, quality, repeats, sharding, tokencounts, toxicity, urls
 
 
@@ -78,9 +79,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document, none over 64 MiB of text."""
-    docs = table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("size"))
-    return sharding.assign_shards(docs, "doc_id", F.col("size"))
+    """The documents written to shards of at most 64 MiB of text: the shard and size of each."""
+    docs, size = table(spark, folder, "documents"), F.octet_length("text")
+    written = sharding.write_shards(docs, "doc_id", size, job_folder(spark, "llm/shards", fresh=True))
+    return written.select("doc_id", F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), "shard")
 
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))

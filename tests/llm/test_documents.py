@@ -143,6 +143,30 @@ def test_bin_completion_finds_full_sequences():
     assert sequence.max() + 1 == 3
 
 
+def test_fillings_waste_as_little_as_possible():
+    draw = random.Random(9)
+    for _ in range(300):
+        sizes = sorted(draw.choices(range(1, 60), k=draw.randint(1, 9)))
+        room, left = draw.randint(0, 120), {v: sizes.count(v) for v in sizes}
+        values = sorted(left)
+        got = packing.best_filling(values, left, room, packing.reachable(values, 120))
+        sums = {sum(c) for n in range(len(sizes) + 1) for c in itertools.combinations(sizes, n)}
+        assert sum(got) == max(x for x in sums if x <= room) and all(got.count(v) <= left[v] for v in got)
+
+
+def test_packing_is_never_worse_than_best_fit():
+    draw = np.random.default_rng(4)
+    for low, high in ((1, 100), (25, 38), (40, 70), (30, 60), (100, 101)):
+        sizes = draw.integers(low, high, 700)
+        for way in (packing.pack, packing.best_fit):
+            sequence, offset = way(sizes, 100)
+            order = np.lexsort((offset, sequence))
+            ends = (offset + sizes)[order]
+            begins = np.diff(sequence[order], prepend=-1) > 0
+            assert ends.max() <= 100 and (offset[order] == np.where(begins, 0, np.roll(ends, 1))).all()
+        assert packing.pack(sizes, 100)[0].max() <= packing.best_fit(sizes, 100)[0].max()
+
+
 def test_contaminated_documents_are_found_despite_changed_words(spark):
     item, clean = words(40, 50), words(300, 51)
     changed = ["other" if k in (7, 20, 33) else w for k, w in enumerate(item)]
@@ -171,6 +195,24 @@ def test_shards_keep_their_limit(spark):
     assert not any(b.startswith(a) and b[len(a) : len(a) + 1] != "." for a, b in itertools.pairwise(names))
 
 
+def test_written_shards_hold_all_rows(spark, tmp_path):
+    rows = [(k, "x" * (k % 40), "a column of its own") for k in range(300)] + [(7, "same" * 9, None)] * 30 + [(None, None, None), (8, "y" * 900, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Shard string")
+    path = str(tmp_path / "shards")
+    got = sharding.write_shards(docs, "doc_id", F.length("text"), path, 500)
+    assert got.columns == ["doc_id", "text", "Shard", "shard_"]
+    kept = got.toPandas()
+    order = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=order) == sorted(rows, key=order)
+    by = kept.groupby("shard_").text.agg([lambda t: t.fillna("").str.len().sum(), "size"])
+    assert ((by.iloc[:, 0] <= 500) | (by["size"] == 1)).all() and len(by) > 12
+    folders = [f for f in os.listdir(path) if f.startswith("shard_=")]
+    assert {f.split("=")[1] for f in folders} == set(by.index)
+    assert all(sum(n.endswith(".parquet") for n in os.listdir(f"{path}/{f}")) == 1 for f in folders)
+    assigned = sharding.assign_shards(docs, "doc_id", F.length("text"), 500).toPandas()
+    assert assigned.shard.value_counts().to_dict() == by["size"].to_dict()
+
+
 def test_models_on_held_out_rows(spark):
     """The insults and languages are made up for the test."""
     draw = random.Random(3)
