@@ -7,6 +7,8 @@ when shared * 100 >= percent * union. The steps:
 2. A linked pair must share one of the rarest (100 - percent) % of either set's shingles, in
    any one order of all shingles. Shingles found in many texts are counted over the whole
    corpus and put last, so a passage that a third of all texts quote brings no texts together.
+   Scan tasks know the most frequent ones; texts that still chose another common
+   one choose again after a join with the whole count, so the work grows with the texts.
 3. Every set is also a point: its shingles are hashed into groups and the group counts are the
    coordinates. The sum of coordinate minima bounds the overlap of two sets; pairs that
    share a rare shingle but fail this bound go.
@@ -28,7 +30,7 @@ from .tables import components, in_batches, ragged, roots, stored, whole_groups
 from .words import mix, shingle_sets
 
 COMMON_AT = 10  # texts that must hold a shingle before it counts as common
-COMMON_MOST = 1 << 18  # common shingles kept (the most frequent), which bounds their broadcast to 2 MB
+LISTED = 1 << 18  # common shingles that scan tasks know (the most frequent), which bounds their broadcast to 2 MB
 TOGETHER = 4 << 20  # shingles among which a scan task looks for repeated ones
 PART = 2048  # sets of one neighbourhood that one task compares with as many others
 LEAF = 48
@@ -54,16 +56,42 @@ def _repeated(width: int):
     return run
 
 
-def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that many texts hold, most frequent last.
+def common_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Shingles that many texts hold, with the number of their texts.
 
     Scan tasks report the shingles that they meet more than once, so a shingle is only missed
     if it is in about as few texts as there are such lots. The order is a matter of speed:
     any order gives the same links.
     """
     found = texts.mapInArrow(_repeated(width), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = found.filter(F.col("n") >= COMMON_AT).orderBy(F.desc("n"), "shingle").limit(COMMON_MOST).toPandas()
-    return top["shingle"].to_numpy(np.int64)[::-1].copy()
+    return stored(found.filter(F.col("n") >= COMMON_AT), "common")
+
+
+def _spread(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, values, at in shingle_sets(batch.column(2), width):
+                owner = pa.array(np.repeat(np.arange(first, last), np.diff(at)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(values.view(np.int64))], ["id", "copy", "shingle"])
+
+    return run
+
+
+def _chosen_again(sets: DataFrame, texts: DataFrame, common: DataFrame, unlisted: DataFrame, width: int, percent: int) -> DataFrame:
+    """`sets` (id, n, rare, often), where those with an unlisted common shingle among their rare ones get others.
+
+    The order is the one that scan tasks use: rare shingles by value, then common ones, the most frequent last.
+    """
+    wrong = sets.select("id", F.explode("rare").alias("shingle")).join(unlisted, "shingle", "left_semi").select("id").distinct()
+    wrong = stored(wrong, "choosing")
+    held = texts.join(wrong, F.col("doc_id") == F.col("id")).select("id", F.xxhash64("text").alias("copy"), "text")
+    held = held.mapInArrow(_spread(width), "id long, copy long, shingle long").join(common, "shingle", "left")
+    unsigned = F.col("shingle").bitwiseXOR(F.lit(-(1 << 63)))
+    place = F.struct(F.coalesce("n", F.lit(0)).alias("texts"), F.when(F.col("n").isNull(), unsigned).otherwise(F.bitwise_not("shingle")).alias("place"), "shingle")
+    again = held.groupBy("id", "copy").agg(F.array_sort(F.collect_set(place)).alias("all")).withColumn("n", F.size("all").cast("long"))
+    first = F.slice("all", 1, (F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1).cast("int"))
+    parts = (F.filter(first, lambda x: x.texts == 0).shingle.alias("rare"), F.filter(first, lambda x: x.texts > 0).shingle.alias("often"))
+    return sets.join(wrong, "id", "left_anti").unionByName(again.select("id", "n", *parts))
 
 
 def _groups(size: int) -> int:
@@ -195,7 +223,7 @@ def _sets(width: int):
     return run
 
 
-def similar_classes(docs: DataFrame, percent: int = 80, width: int = 5, part: int = PART) -> DataFrame:
+def similar_classes(docs: DataFrame, percent: int = 80, width: int = 5, part: int = PART, listed: int = LISTED) -> DataFrame:
     """One row for each row of `docs` (doc_id long, text string): doc_id, n_shingles, component_id.
 
     `component_id` is the smallest doc_id that links lead to, the text itself included. Null and
@@ -206,13 +234,21 @@ def similar_classes(docs: DataFrame, percent: int = 80, width: int = 5, part: in
     """
     spark = docs.sparkSession
     texts = in_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    common = spark.sparkContext.broadcast(common_shingles(texts.select("text"), width))
-    every = stored(texts.mapInArrow(_described(width, percent, common), "doc_id long, n long, sum_a long, sum_b long, rare array<long>, often array<long>, point binary"), "shingles")
+    common = common_shingles(texts.select("text"), width)
+    top = common.orderBy(F.desc("n"), "shingle").limit(listed).toPandas()
+    known = spark.sparkContext.broadcast(top["shingle"].to_numpy(np.int64)[::-1].copy())
+    every = stored(texts.mapInArrow(_described(width, percent, known), "doc_id long, n long, sum_a long, sum_b long, rare array<long>, often array<long>, point binary"), "shingles")
     content = ["sum_a", "sum_b", "n"]
     first = stored(every.filter("n > 0").groupBy(*content).agg(F.min("doc_id").alias("id")), "sets")
     sets = every.join(first.select("id"), every.doc_id == F.col("id"), "left_semi").withColumnRenamed("doc_id", "id")
 
-    posted = sets.select("id", "n", F.explode("rare").alias("shingle"))
+    chosen = sets.select("id", "n", "rare", "often")
+    if len(top) == listed:
+        last_n, last = (int(x) for x in top[["n", "shingle"]].iloc[-1])
+        unlisted = common.filter((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("shingle") > last)))
+        chosen = stored(_chosen_again(chosen, texts, common, unlisted, width, percent), "chosen")
+
+    posted = chosen.select("id", "n", F.explode("rare").alias("shingle"))
     other = posted.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "shingle")
     pairs = posted.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "shingle").join(other, "shingle")
     fits = (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
@@ -220,7 +256,7 @@ def similar_classes(docs: DataFrame, percent: int = 80, width: int = 5, part: in
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("point").alias(f"point_{side}")), side)
     near = pairs.mapInArrow(_near(percent), "a long, b long")
-    held = sets.select("id", F.explode("often").alias("shingle"))
+    held = chosen.select("id", F.explode("often").alias("shingle"))
     hubs = held.groupBy("shingle").agg(F.min("id").alias("hub"))
     areas = components(near.union(held.join(hubs, "shingle").filter("id <> hub").select("id", "hub").distinct()))
 

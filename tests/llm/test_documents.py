@@ -44,18 +44,38 @@ def shingles(text):
     return {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize("part", [2, jaccard.PART])
-def test_similar_classes_equal_brute_force(spark, part):
-    texts = sample_texts()
+def quoting_texts():
+    """Made-up texts that quote one passage, some of them nearly equal."""
+    passage = words(40, 90)
+    own = [" ".join([*passage[k % 5 :], *words(25, 100 + k)]) for k in range(60)]
+    return [*own, *(f"{t} end" for t in own[:6])]
+
+
+@pytest.mark.parametrize(("part", "listed"), [(2, jaccard.LISTED), (jaccard.PART, jaccard.LISTED), (jaccard.PART, 3)])
+def test_similar_classes_equal_brute_force(spark, part, listed):
+    texts = [*sample_texts(), *quoting_texts()]
     sets = [shingles(t) for t in texts]
     label = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
-    got = jaccard.similar_classes(frame(spark, texts), part=part).collect()
+    got = jaccard.similar_classes(frame(spark, texts), part=part, listed=listed).collect()
     assert sorted(map(tuple, got)) == [(k, len(s), label[k]) for k, s in enumerate(sets)]
 
 
+def test_unlisted_common_shingles_bring_no_texts_together(spark):
+    texts = frame(spark, quoting_texts()).select("doc_id", "text")
+    common = jaccard.common_shingles(texts.select("text"), 5)
+    none = spark.sparkContext.broadcast(np.zeros(0, np.int64))
+    sets = texts.mapInArrow(jaccard._described(5, 80, none), "id long, n long, a long, b long, rare array<long>, often array<long>, point binary").select("id", "n", "rare", "often")
+    again = jaccard._chosen_again(sets, texts, common, common, 5, 80)
+    held = common.count()
+    assert held > 20 and sets.select(F.explode("rare").alias("shingle")).join(common, "shingle").count() > 0
+    assert again.select(F.explode("rare").alias("shingle")).join(common, "shingle").count() == 0
+    size = F.size("rare") + F.size("often")
+    assert sorted(map(tuple, again.select("id", "n", size).collect())) == sorted(map(tuple, sets.select("id", "n", size).collect()))
+
+
 @pytest.mark.parametrize(("length", "most"), [(400, 20_000), (40, 20_000), (40, 1)])
 def test_repeats_equal_brute_force(spark, length, most):
     data = [(t or "").encode() for t in sample_texts()]
