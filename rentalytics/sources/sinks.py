@@ -22,32 +22,32 @@ from pyspark.sql import types as T
 from ..schemas import SCHEMAS
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def written_at(spark: SparkSession, path: str) -> datetime | None:
     """When a file was last written (UTC), or None without such a file."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, timezone.utc) if fs.exists(p) else None
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, False).close()
 
 
