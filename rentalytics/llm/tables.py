@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_folder
+from ..sources.sinks import file_system
+
+_written: list[str] = []  # folders that `stored` made in this process
 
 
 def in_batches(docs: DataFrame, size: str = "4m") -> DataFrame:
@@ -27,10 +31,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The rows survive the loss of executors, are computed once, and start a new lineage.
     """
     path = job_folder(df.sparkSession, f"llm/{name}", fresh=True)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that operations write within this block when it ends.
+
+    Results are read from them, so write or collect these within the block too. Blocks may be nested, but
+    one process should not run other operations of this package in parallel to a block.
+    """
+    before = len(_written)
+    try:
+        yield
+    finally:
+        while len(_written) > before:
+            fs, path = file_system(spark, _written.pop())
+            fs.delete(path, True)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Join Arrow batches that are sorted by `key` so that no group is cut between two tables."""
     held: list[pa.RecordBatch] = []

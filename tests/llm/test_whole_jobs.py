@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rentalytics.llm import neighbours
+from rentalytics.llm.tables import stored, work_tables
+from rentalytics.session import work_root
 
 
 def test_vector_search_finds_most_neighbours_by_default(spark, sf001):
@@ -30,3 +32,14 @@ def test_pipeline_packs_what_its_stages_keep(spark, sf0001):
     assert 0 < got.doc_id.nunique() < len(documents) and set(got.doc_id) < documents
     for _, own in got.sort_values("offset").groupby("sequence_id"):
         assert own.length.sum() <= 4096 and (own.offset == own.length.cumsum() - own.length).all()
+
+
+def test_work_tables_go_with_their_block(spark, tmp_path):
+    outside = stored(spark.range(3), "outside")
+    folders = {d for d, _, _ in os.walk(work_root(spark).removeprefix("file:"))}
+    with work_tables(spark):
+        stored(stored(spark.range(5), "inside"), "inside").write.parquet(str(tmp_path / "kept"))
+        during = {d for d, _, _ in os.walk(work_root(spark).removeprefix("file:"))}
+    after = {d for d, _, _ in os.walk(work_root(spark).removeprefix("file:"))}
+    assert len(during - folders) >= 2 and {os.path.basename(d) for d in after - folders} <= {"inside"}
+    assert outside.count() == 3 and spark.read.parquet(str(tmp_path / "kept")).count() == 5
