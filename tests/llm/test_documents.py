@@ -233,6 +233,17 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     assert assigned.shard.value_counts().to_dict() == by["size"].to_dict()
 
 
+def test_quality_is_learned_from_all_labels(spark):
+    """A few noisy texts, made up for the test, whose ids have the greatest hashes among thousands of labelled ones."""
+    draw = random.Random(5)
+    ids = [r.id for r in spark.range(4100).orderBy(F.xxhash64("id")).collect()]
+    bad = set(ids[-20:])
+    rows = [(k, " ".join(("#" if k in bad else "") + draw.choice("the and of thing with".split()) for _ in range(20)), int(k not in bad)) for k in ids]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(4)
+    scores = quality.score_quality(table, quality.learn_quality(table.select("doc_id", "text"), table.select("doc_id", "label")))
+    assert {r.doc_id for r in scores.filter(F.col("score") < quality.CUT_SCORE).collect()} == bad
+
+
 def test_models_on_held_out_rows(spark):
     """The insults and languages are made up for the test."""
     draw = random.Random(3)
