@@ -1,14 +1,18 @@
 """Jobs that write or stream: restarts, resumes, round trips, quarantine and fallbacks."""
 
+import csv
 import datetime as dt
+import gzip
+import json
 import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from rentalytics.operators import daily, payouts
+from rentalytics.operators import daily, payments, payouts
 from rentalytics.plans import fallback, jobs
 from rentalytics.schemas import SCHEMAS
 from rentalytics.sources import landing, sinks
@@ -89,6 +93,22 @@ def test_published_ledger_reads_back_in_every_form(spark, sf0001):
     assert sinks.committed_version(spark, root, "day=2025-06-30") > first
 
 
+def test_published_text_forms_are_compressed_and_in_order(spark, sf0001):
+    root = scratch()
+    jobs.publish_payout_ledger(spark, sf0001, root, "2025-06-30")
+    paid = payments.successful_payments(Tables(spark, sf0001).payment)
+    want = [r.id for r in paid.orderBy(F.col("created_on").desc_nulls_last(), F.col("id").desc()).collect()]
+    folder = f"{root}/day=2025-06-30/{sinks.committed_version(spark, root, 'day=2025-06-30')}"
+    found = {}
+    for form in ("csv", "json"):
+        found[form] = []
+        for name in sorted(n for n in os.listdir(f"{folder}/{form}") if n.startswith("part-")):
+            with gzip.open(f"{folder}/{form}/{name}", "rt", newline="") as file:
+                rows = csv.DictReader(file) if form == "csv" else map(json.loads, file)
+                found[form] += [int(r["payment_id"]) for r in rows]
+    assert found == {"csv": want, "json": want}
+
+
 def test_sales_report_rerun_replaces_day(spark, sf0001):
     root = scratch()
     a = [r.asDict() for r in jobs.run_sales_report(spark, sf0001, root, "2025-06-30 19:00:00").collect()]
