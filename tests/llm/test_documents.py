@@ -7,8 +7,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,18 @@ def test_packing_is_an_exact_round_trip(spark):
         assert (own.offset == own.length.cumsum() - own.length).all()
 
 
+def test_plain_words_need_no_splitting_before_they_are_tokenized():
+    from tokenizers import Tokenizer
+
+    text = "Plain WORDS of letters, don't x1 éa"
+    tokens, split = packing.WordTokens(Path(TOKENIZER).read_text(encoding="utf-8")), []
+    whole = tokens._tokens
+    tokens._tokens = lambda words: split.extend(words) or whole(words)
+    (_, ids, _), = tokens.encode(pa.array([text]))
+    assert ids.tolist() == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, packing.END]
+    assert split and not any(w.isascii() and w.isalpha() for w in split)
+
+
 def test_bin_completion_finds_full_sequences():
     sequence, _ = packing.complete(np.array([6, 5, 5, 4, 4, 3, 2, 1]), 10)
     assert sequence.max() + 1 == 3
