@@ -4,12 +4,14 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rentalytics.llm import merkle, queries
-from rentalytics.llm.alignment import align_tokens
+from rentalytics.llm.alignment import AlignedWords, ByteTokens, PieceTokens, align_tokens
 from rentalytics.llm.tokencounts import count_tokens
 
 
@@ -115,6 +117,19 @@ def test_alignment_equals_a_plain_one(texts):
     assert found == plain_alignment(made_up_texts())
 
 
+def test_known_words_are_aligned_without_tokenizers():
+    known = AlignedWords(ByteTokens(Path(path("byte_bpe_50k.json")).read_text(encoding="utf-8")), PieceTokens(Path(path("piece_bpe_32k.model")).read_bytes()))
+
+    def groups(text):
+        place, word, _ = known.words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+        return [known.groups[k] for k in place[word]]
+
+    first = groups(" some words, don't  stand\u3000 apart\n here")
+    known.by_a.ids = known.by_b.ids = None
+    assert len(first) == 4
+    assert groups(" some don't words, some") == [first[0], first[2], first[1], first[0]]
+
+
 def sha(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
