@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalytics.operators import audits, daily, payouts
+from rentalytics.operators.accounts import latest_tracker
+from rentalytics.operators.combine import if_few
 from rentalytics.plans import fallback, jobs, reports
+from rentalytics.session import work_root
 from rentalytics.sources import sinks
 from rentalytics.sources.gateway import parse_reply
-from rentalytics.sources.tables import Tables
+from rentalytics.sources.tables import Tables, empty_table
 from rentalytics.streaming import changes as change_stream
 
 from helpers import diff, same_bag, spark_rows
@@ -47,6 +50,36 @@ def test_refreshed_ledger_equals_a_rebuild(spark, folder, request):
     assert {r.change for r in again.select("change").distinct().collect()} <= {"same"}
 
 
+def test_refresh_moves_only_affected_rows(spark, sf001, monkeypatch):
+    """Made up for the test: one payout record has changed, one payment has failed."""
+    t = Tables(spark, sf001)
+    work_root(spark)
+    stored = payouts.payout_ledger(t).checkpoint()
+    changed, failed = [r.payment_id for r in stored.filter("payment_tracker_id is not null").orderBy("payment_id").limit(2).collect()]
+    trackers = t.payment_tracker.withColumn("notes", F.when(F.col("payment_id") == changed, "new note").otherwise(F.col("notes")))
+    newer = t.replace(payment=t.payment.filter(F.col("id") != failed), payment_tracker=trackers)
+    affected = payouts.affected_rows(newer, stored).checkpoint()
+    assert {(r.payment_id, r.gone) for r in affected.collect()} == {(changed, False), (failed, True)}
+    want = spark_rows(payouts.payout_ledger(newer))
+    for most in (2, 1):  # sent to every task, or joined by a shuffle
+        monkeypatch.setattr(payouts, "if_few", lambda rows, most=most: if_few(rows, most))
+        got = payouts.refreshed_ledger(newer, stored, payouts.unlisted_payments(newer.payment, stored), affected)
+        assert same_bag(spark_rows(got.drop("change")), want)
+        assert [r.payment_id for r in got.filter("change != 'same'").collect()] == [changed]
+
+
+def test_payout_records_are_shuffled_once(spark):
+    conf, key = spark.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(key)
+    conf.set(key, "-1")
+    try:
+        rows = spark.range(9).withColumnRenamed("id", "payment_id").join(latest_tracker(empty_table(spark, "payment_tracker").union(
+            spark.sql("select 1L id, 1L payment_id, 1L car_booking_id, 1L payto, 1 amount_paid, 1 profit, 'a' notes"))), "payment_id")
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    finally:
+        conf.set(key, before)
+
+
 def test_ledger_refresh_report_equals_a_rebuild(spark, sf0001):
     got = reports.payout_ledger_refresh(spark, sf0001)
     t = Tables(spark, sf0001)
