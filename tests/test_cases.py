@@ -168,6 +168,23 @@ def test_absent_amount_is_null(spark):
     assert got == {7: None, 8: None, 9: None}
 
 
+def test_gateway_amounts_of_odd_payments_and_replies(spark):
+    """Repeated payments, no order or payment id, and attempts without an id, a status or an amount."""
+    body = '[{"payment_amount":5},{"cf_payment_id":"1","payment_status":"SUCCESS"},{"cf_payment_id":"2","payment_amount":" "},' \
+           '{"cf_payment_id":"2","payment_gateway_details":{"gateway_payment_id":"3"},"payment_amount":"8"}]'
+    unnamed = '[{"payment_amount":5},{"payment_status":"success","payment_amount":6}]'
+    pay = frame(spark, "payment", *[dict(id=i, gateway_order_id=order, gateway_payment_id=gid, status="SUCCESS", row_status=0)
+                                    for i, order, gid in ((1, "o1", "1"), (2, "o1", "2"), (2, "o1", "2"), (3, "o1", "3"), (4, "o1", None),
+                                                          (5, "o2", None), (6, "o2", ""), (7, None, "1"), (8, "none", "1"))])
+    replies = frame(spark, "gateway_responses", dict(order_id="o1", http_status=200, body=body),
+                    dict(order_id="o2", http_status=200, body=unnamed), dict(order_id="o3", http_status=200, body=None))
+    want = [(1, None), (2, D("0.00")), (3, D("8.00")), (4, None), (5, D("5.00")), (6, D("5.00")), (7, None), (8, None)]
+    assert sorted(tuple(r) for r in payouts.gateway_amounts(pay, replies).collect()) == want
+    t = empty_catalog(spark, payment=pay, gateway_responses=replies)
+    ledger = payouts.payout_ledger(t).select("payment_id", "gateway_payment_amount")
+    assert sorted(tuple(r) for r in ledger.collect()) == want
+
+
 def settlement_catalog(spark):
     bookings = frame(spark, "car_bookings", dict(id=1, user_id=5, price=D("1000.00"), status="Cancelled by user", delivery_type=1))
     pay = frame(spark, "payment", dict(id=10, booking_id=1, vendor_id=6, amount=D("540.00"), status="SUCCESS", row_status=0,

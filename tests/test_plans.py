@@ -125,6 +125,11 @@ def test_ledger_columns_take_only_their_lookups(spark, sf001, column, lookups):
     assert same_bag(spark_rows(part), spark_rows(whole))
 
 
+def test_attempt_is_chosen_once_for_a_payment(spark, sf0001):
+    amounts = payouts.payout_ledger(Tables(spark, sf0001), columns=["payment_id", "gateway_payment_amount"])
+    assert plan_text(amounts).count("array_min(") == 1
+
+
 def test_payout_reports_accept_no_filter(spark, sf001):
     none = dict.fromkeys(("vendor", "start", "end", "paid", "delivery"))
     assert reports.payout_kpis(spark, sf001, **none).first()["row_count"] == reports.payout_ledger(spark, sf001).count()
