@@ -109,6 +109,15 @@ def test_published_text_forms_are_compressed_and_in_order(spark, sf0001):
     assert found == {"csv": want, "json": want}
 
 
+def test_published_ledger_is_sorted_before_labels_are_made(spark, sf0001, monkeypatch):
+    plans, write = [], sinks.write_forms
+    monkeypatch.setattr(sinks, "write_forms", lambda rows, folder: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, folder)))
+    jobs.publish_payout_ledger(spark, sf0001, scratch(), "2025-06-30")
+    after, before = plans[0].split("rangepartitioning(")
+    assert "Home Delivery" in after and "Home Delivery" not in before
+
+
 def test_sales_report_rerun_replaces_day(spark, sf0001):
     root = scratch()
     a = [r.asDict() for r in jobs.run_sales_report(spark, sf0001, root, "2025-06-30 19:00:00").collect()]
