@@ -185,6 +185,21 @@ def test_gateway_amounts_of_odd_payments_and_replies(spark):
     assert sorted(tuple(r) for r in ledger.collect()) == want
 
 
+def test_some_columns_of_odd_payout_records(spark):
+    """Each column of the current record is the same whether asked for alone or with all, also where ids are repeated."""
+    trackers = frame(spark, "payment_tracker", dict(id=1, payment_id=5, amount_paid=D("9.00"), notes="z"),
+                     dict(id=2, payment_id=5, car_booking_id=7, amount_paid=D("1.00"), notes="a"),
+                     dict(id=2, payment_id=5, car_booking_id=None, payto=8, amount_paid=D("3.00"), notes="b"),
+                     dict(id=3, payment_id=6), dict(id=3, payment_id=6), dict(id=4, payment_id=None, amount_paid=D("2.00")))
+    whole = {r["payment_id"]: r for r in accounts.latest_tracker(trackers).collect()}
+    assert {p: (r["id"], r["amount_paid"]) for p, r in whole.items()} == {5: (2, D("1.00")), 6: (3, None)}
+    for columns in (["id"], ["amount_paid"], ["payto", "profit"], ["notes", "id"]):
+        part = accounts.latest_tracker(trackers, columns)
+        assert {*part.columns} == {"payment_id", *columns}
+        assert {r["payment_id"]: r.asDict() for r in part.collect()} == {
+            p: {c: r[c] for c in part.columns} for p, r in whole.items()}
+
+
 def settlement_catalog(spark):
     bookings = frame(spark, "car_bookings", dict(id=1, user_id=5, price=D("1000.00"), status="Cancelled by user", delivery_type=1))
     pay = frame(spark, "payment", dict(id=10, booking_id=1, vendor_id=6, amount=D("540.00"), status="SUCCESS", row_status=0,

@@ -130,6 +130,12 @@ def test_attempt_is_chosen_once_for_a_payment(spark, sf0001):
     assert plan_text(amounts).count("array_min(") == 1
 
 
+def test_formatted_ledger_reads_payout_records_up_to_the_amount(spark, sf0001):
+    plan = plan_text(reports.formatted_payout_ledger(spark, sf0001))
+    (scan,) = [line for line in plan.splitlines() if "FileScan parquet" in line and "payment_tracker.parquet" in line]
+    assert "amount_paid" in scan and "profit" not in scan and "notes" not in scan
+
+
 def test_payout_reports_accept_no_filter(spark, sf001):
     none = dict.fromkeys(("vendor", "start", "end", "paid", "delivery"))
     assert reports.payout_kpis(spark, sf001, **none).first()["row_count"] == reports.payout_ledger(spark, sf001).count()
