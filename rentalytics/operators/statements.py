payment_statement: sort and store ledger columns, not finished lines

Symptom: The statement shuffled 3.8 times as many bytes as its tables hold, and wrote all of its lines to the checkpoint folder twice.
Evidence: The sort moved finished lines with their date texts and seven amounts, 102 MB of the 394 MB written. The run was stopped for disk use over 0.71 GB.
Fix: The few ledger columns that a statement needs are sorted and stored once; texts and differences are made from them afterwards, and the export doesn't store the lines again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1029 -> 964 s, shuffle 4.03 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.79 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 4944 -> 3757 s, shuffle 24.41 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.73 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 1 GB of input CPU 1185 -> 950 s, shuffle 3.92 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.78 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -24,24 +24,26 @@ STATEMENT_AMOUNTS = ["overall_total", "advance_amount_paid", "customer_paid_vend
                      "advance_amount_in_db", "platform_payable", "amount_paid", "profit"]
 
 
-def _trip_order():
-    return F.coalesce(F.col("booking_start_date"), ts_lit(EPOCH))
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows written in their order to the shared checkpoint folder: they are read for the total and for themselves."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def _computed_once(details: DataFrame) -> DataFrame:
-    """The detail lines, written to the shared checkpoint folder: they are read for the total and for themselves."""
-    work_root(details.sparkSession)
-    return details.checkpoint()
+def _in_trip_order(ledger: DataFrame, *columns) -> DataFrame:
+    """Some columns of the ledger, sorted by trip start then payment id, and stored.
+
+    A statement's texts and differences take more room than the columns that they come from, so they are made afterwards.
+    """
+    return _stored(ledger.select(*columns).orderBy(F.coalesce(F.col("booking_start_date"), ts_lit(EPOCH)), "payment_id"))
 
 
 def _details_then_total(details: DataFrame, total: DataFrame) -> DataFrame:
-    """Detail lines sorted by trip start then payment id, followed by the total line.
+    """Sorted detail lines, followed by the total line.
 
-    Only the details are range-sorted; the one-row total is appended after them, and a
-    union keeps its inputs' partitions in order, so the total line comes last.
+    A union keeps its inputs' partitions in order, so the details stay sorted and the total line comes last.
     """
-    ordered = details.orderBy("_trip", "payment_id").drop("_trip")
-    return ordered.unionByName(total.drop("_trip"))
+    return details.unionByName(_stored(total))
 
 
 def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
@@ -51,9 +53,12 @@ def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
     payment id; the total line sums each amount over the details, NULL as 0.
     """
     g = F.col("gateway_payment_amount")
-    tracked = F.col("payment_tracker_id").isNotNull()
+    tracked = F.col("tracked")
     overall = F.col("total_amount") + fee()
-    details = filtered_ledger.select(
+    rows = _in_trip_order(
+        filtered_ledger, "payment_id", "booking_id", "booking_start_date", "booking_end_date", "vendor_name", "customer_name",
+        "total_amount", "gateway_payment_amount", "amount", "paid_amount", F.col("payment_tracker_id").isNotNull().alias("tracked"))
+    details = rows.select(
         "payment_id", "booking_id",
         display_timestamp("booking_start_date").alias("from_date"),
         display_timestamp("booking_end_date").alias("to_date"),
@@ -65,17 +70,14 @@ def payment_statement(filtered_ledger: DataFrame) -> DataFrame:
         F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY_OUT).alias("advance_amount_in_db"),
         (g - fee()).cast(MONEY_OUT).alias("platform_payable"),
         F.when(tracked, F.col("paid_amount")).cast(MONEY_OUT).alias("amount_paid"),
-        F.when(tracked, F.col("profit")).cast(MONEY_OUT).alias("profit"),
+        F.when(tracked, g - F.col("paid_amount")).cast(MONEY_OUT).alias("profit"),
         F.lit(False).alias("is_total"),
-        _trip_order().alias("_trip"),
     )
-    details = _computed_once(details)
     total = details.agg(*[sum_money(c).alias(c) for c in STATEMENT_AMOUNTS]).select(
         F.lit(None).cast("bigint").alias("payment_id"), F.lit(None).cast("bigint").alias("booking_id"),
         *[F.lit(None).cast("string").alias(c) for c in
           ("from_date", "to_date", "vendor_name", "customer_name", "payment_status")],
-        *STATEMENT_AMOUNTS, F.lit(True).alias("is_total"),
-        F.lit(None).cast("timestamp_ntz").alias("_trip"))
+        *STATEMENT_AMOUNTS, F.lit(True).alias("is_total"))
     return _details_then_total(details, total)
 
 
@@ -96,6 +98,8 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
     hundredths = F.floor((micros + 18_000_000) / F.lit(36_000_000).cast("decimal(20,0)"))
     duration = F.when(s.isNotNull() & e.isNotNull(), (hundredths.cast("decimal(20,0)") / 100).cast(MONEY_OUT))
     cash = (F.col("total_amount") + fee() - F.col("gateway_payment_amount")).cast(MONEY_OUT)
+    rows = _in_trip_order(rows, "payment_id", "booking_start_date", "booking_end_date", "customer_name", "booking_status",
+                          "total_amount", "gateway_payment_amount")
     details = rows.select(
         "payment_id",
         display_timestamp("booking_start_date").alias("from_date"),
@@ -103,9 +107,7 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
         duration.alias("duration_hours"), "customer_name", cash.alias("total_price"),
         F.lit(referral).alias("referral"), F.col("booking_status").alias("trip_status"),
         cash.alias("total_cash"), F.lit("").alias("remark"), F.lit(False).alias("is_total"),
-        _trip_order().alias("_trip"),
     )
-    details = _computed_once(details)
     total = details.agg(sum_money("total_price").alias("total_price"),
                         sum_money("total_cash").alias("total_cash")).select(
         F.lit(None).cast("bigint").alias("payment_id"),
@@ -113,8 +115,7 @@ def vendor_trip_statement(ledger: DataFrame, vendor: str | None = None, referral
         F.lit(None).cast(MONEY_OUT).alias("duration_hours"),
         F.lit(None).cast("string").alias("customer_name"), "total_price",
         F.lit(None).cast("string").alias("referral"), F.lit(None).cast("string").alias("trip_status"),
-        "total_cash", F.lit(None).cast("string").alias("remark"), F.lit(True).alias("is_total"),
-        F.lit(None).cast("timestamp_ntz").alias("_trip"))
+        "total_cash", F.lit(None).cast("string").alias("remark"), F.lit(True).alias("is_total"))
     return _details_then_total(details, total)
 
 

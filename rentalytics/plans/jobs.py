@@ -353,8 +353,6 @@ def export_statement(spark: SparkSession, statement: DataFrame, root: str, name:
 
 
 def exported_statement(spark: SparkSession, statement: DataFrame, root: str, name: str, day) -> DataFrame:
-    """Export a statement and return its rows in order; a checkpoint keeps it from being computed twice."""
-    work_root(spark)
-    rows = statement.checkpoint()
-    export_statement(spark, rows, root, name, day)
-    return rows
+    """Export a statement and return its rows in order; as they are stored already, they aren't stored again."""
+    export_statement(spark, statement, root, name, day)
+    return statement

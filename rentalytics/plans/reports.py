@@ -317,7 +317,8 @@ def gateway_mismatch_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_statement(spark: SparkSession, base: str, **filters) -> DataFrame:
-    return statements.payment_statement(payouts.filter_payouts(ledger(spark, base), **filters))
+    rows = ledger(spark, base, *payouts.FILTERED_COLUMNS, "booking_id", "total_amount", "booking_end_date", "customer_name")
+    return statements.payment_statement(payouts.filter_payouts(rows, **filters))
 
 
 def vendor_trip_statement(spark: SparkSession, base: str, vendor=None, vendor_id: int = 1,

@@ -244,6 +244,23 @@ def test_statements_on_no_rows_and_odd_trips(spark):
     assert rows[-1]["is_total"] and rows[-1]["total_price"] == D("0.00")
 
 
+def test_statement_of_odd_payments(spark):
+    """No trip start, no trip, equal starts, and payout records without an amount or a gateway amount to compare."""
+    t = empty_catalog(
+        spark, car_bookings=frame(spark, "car_bookings", dict(id=1, start_date_time=TS(2025, 1, 2, 10), price=D("100.00")),
+                                  dict(id=2, start_date_time=TS(1969, 12, 31)), dict(id=3)),
+        payment=frame(spark, "payment", *[dict(id=i, booking_id=b, gateway_order_id=o, status="SUCCESS", row_status=0)
+                                          for i, b, o in ((5, 1, "o"), (4, 1, None), (4, 1, None), (3, None, "o"), (2, 3, None), (1, 2, "o"))]),
+        gateway_responses=frame(spark, "gateway_responses", dict(order_id="o", http_status=200, body='[{"payment_amount":9}]')),
+        payment_tracker=frame(spark, "payment_tracker", dict(id=1, payment_id=5, amount_paid=D("4.00")), dict(id=2, payment_id=4, amount_paid=D("4.00")),
+                              dict(id=3, payment_id=3)))
+    rows = statements.payment_statement(payouts.payout_ledger(t)).collect()
+    assert [(r["payment_id"], r["payment_status"], r["amount_paid"], r["profit"]) for r in rows] == [
+        (1, "Unpaid", None, None), (2, "Unpaid", None, None), (3, "Paid", None, None), (4, "Paid", D("4.00"), None),
+        (5, "Paid", D("4.00"), D("5.00")), (None, None, D("8.00"), D("5.00"))]
+    assert [r["from_date"] for r in rows[:3]] == ["31 Dec 1969, 12:00 AM", "Not set", "Not set"]
+
+
 def test_indian_grouping(spark):
     df = spark.createDataFrame([(D("12345678.50"),), (None,), (D("-1234.00"),)], "v decimal(18,2)")
     from rentalytics.functions.columns import indian_rupees

@@ -171,6 +171,15 @@ def test_statement_reads_replies_once(spark, sf0001):
     assert plan.count("MapInArrow") == 0  # details and total both read the written lines
 
 
+def test_statement_is_stored_once_before_its_texts_are_made(spark, sf0001, monkeypatch):
+    frames, kind = [], type(spark.range(0))
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append((rows, store(rows))) or frames[-1][1])
+    lines = reports.payment_statement_export(spark, sf0001)
+    assert sum(stored.count() for _, stored in frames) == lines.count()
+    assert "date_format(" not in frames[0][0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reports_without_a_table(spark, sf0001):
     t = Tables(spark, sf0001)
     found = {}
